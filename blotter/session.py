@@ -12,6 +12,7 @@ machines must see the same files, and they must outlive a lost executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,8 +30,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder
-    when one was set programmatically).  Raises when neither is set, since
-    guessing a local folder would break on a cluster.
+    when one was set programmatically).  When neither is set, a session in
+    local mode, where driver and executors share one machine, gets a fresh
+    local folder; any other session raises, since a machine-local folder
+    would not be shared by the executors of a cluster.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
@@ -40,6 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="blotter-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder that every executor shares"
     )

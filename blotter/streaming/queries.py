@@ -19,6 +19,7 @@ from blotter.plans import tables
 from blotter.plans.batch import load_codes
 from blotter.schemas import WINDOW_STATS_COLUMNS
 from blotter.session import new_run_dir, use_utc
+from blotter.sources.offense_codes import OffenseCodes
 from blotter.streaming import district_report, ingest, running_counts, sources
 
 ONCE = ingest.AVAILABLE_NOW
@@ -67,6 +68,20 @@ def ingested_stream(spark: SparkSession, run: RunFolders) -> DataFrame:
     return spark.readStream.schema(schema).parquet(run.ingest_table)
 
 
+def report_from_ingested(
+    spark: SparkSession,
+    run: RunFolders,
+    codes: OffenseCodes,
+    arrival: str,
+    usable: Column,
+    trigger: dict = ONCE,
+) -> None:
+    """Window statistics over the ingest table, published batch by batch."""
+    updates = district_report.window_updates(ingested_stream(spark, run), codes, arrival, usable)
+    query = district_report.start_district_report(updates, run.report, run.checkpoint("report"), trigger)
+    query.awaitTermination()
+
+
 def incident_message_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the topic continuously; returns the typed table once the topic is read."""
     run = _folders(spark, "message-ingest")
@@ -81,30 +96,17 @@ def incident_csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     return ingest.typed_lines(ingest.read_ingested(spark, run.ingest_table))
 
 
-def run_district_report(
-    spark: SparkSession,
-    run: RunFolders,
-    tables_dir: str,
-    arrival: str,
-    usable: Column,
-    trigger: dict = ONCE,
-) -> None:
-    """Window statistics over the ingest table, published batch by batch."""
-    codes = load_codes(spark, tables_dir, materialize=True)
-    updates = district_report.window_updates(ingested_stream(spark, run), codes, arrival, usable)
-    query = district_report.start_district_report(
-        updates, run.report, run.checkpoint("report"), trigger
-    )
-    query.awaitTermination()
-    codes.table.unpersist()
-
-
 def _topic_report(spark: SparkSession, tables_dir: str, purpose: str) -> RunFolders:
     run = _folders(spark, purpose)
-    codes = load_codes(spark, tables_dir)  # fail before any stream starts
-    del codes
-    ingest_topic(spark, sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages")), run)
-    run_district_report(spark, run, tables_dir, "broker_ts", F.col("outcome") == ingest.DECODED)
+    # The lookup is validated and kept before any stream starts; an unusable
+    # lookup fails the job here.
+    codes = load_codes(spark, tables_dir, materialize=True)
+    try:
+        topic = sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages"))
+        ingest_topic(spark, topic, run)
+        report_from_ingested(spark, run, codes, "broker_ts", F.col("outcome") == ingest.DECODED)
+    finally:
+        codes.table.unpersist()
     return run
 
 
@@ -129,20 +131,29 @@ def update_mode_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_district_report_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final statistics of every window closed by export files landing over time."""
     run = _folders(spark, "district-report-files")
-    load_codes(spark, tables_dir)
-    ingest_lines(spark, sources.stored_lines_stream(spark, tables.table_path(tables_dir, "incident_lines")), run)
-    run_district_report(spark, run, tables_dir, "file_modified", F.col("outcome") == ingest.KEPT)
+    codes = load_codes(spark, tables_dir, materialize=True)
+    try:
+        lines = sources.stored_lines_stream(spark, tables.table_path(tables_dir, "incident_lines"))
+        ingest_lines(spark, lines, run)
+        report_from_ingested(spark, run, codes, "file_modified", F.col("outcome") == ingest.KEPT)
+    finally:
+        codes.table.unpersist()
     return district_report.latest_panes(spark, run.report).select(*WINDOW_STATS_COLUMNS)
 
 
-def _topic_counts(spark: SparkSession, tables_dir: str, purpose: str, keyed) -> DataFrame:
-    run = _folders(spark, purpose)
-    ingest_topic(spark, sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages")), run)
+def counts_from_ingested(spark: SparkSession, run: RunFolders, keyed, trigger: dict = ONCE) -> None:
+    """Keep running counts of the decoded rows of the ingest table."""
     decoded = ingested_stream(spark, run).where(F.col("outcome") == ingest.DECODED)
     key, keep = keyed()
     counts = running_counts.running_counts(decoded, key, keep)
-    query = running_counts.start_running_counts(counts, run.counts, run.checkpoint("counts"), ONCE)
+    query = running_counts.start_running_counts(counts, run.counts, run.checkpoint("counts"), trigger)
     query.awaitTermination()
+
+
+def _topic_counts(spark: SparkSession, tables_dir: str, purpose: str, keyed) -> DataFrame:
+    run = _folders(spark, purpose)
+    ingest_topic(spark, sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages")), run)
+    counts_from_ingested(spark, run, keyed)
     return running_counts.latest_counts(spark, run.counts)
 
 

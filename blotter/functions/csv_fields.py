@@ -32,8 +32,10 @@ from pyspark.sql import functions as F
 SPLIT_LOOKAHEAD = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 # One field (runs of non-comma, non-quote characters or complete quoted
-# runs) and the comma that ends it.
-_FIELD_THEN_COMMA = '((?:[^",]|"[^"]*")*),'
+# runs) and the comma that ends it.  The two alternatives start with
+# different characters, so possessive quantifiers lose no match and spare
+# the regex engine its backtracking bookkeeping.
+_FIELD_THEN_COMMA = '((?:[^",]++|"[^"]*+")*+),'
 
 
 def quote_count(line: Column) -> Column:

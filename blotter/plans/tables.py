@@ -23,9 +23,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it has too few splits.
+
+    Parsing and decoding are CPU-bound and run where the rows are read.
+    Parquet splits at row groups, so a file written as one large row group
+    is read by one task however big it is.  When a scan yields fewer
+    partitions than the default parallelism, rows are dealt round-robin
+    over that many partitions before parsing.  Large inputs already have
+    more splits than cores, and are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One raw table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """One raw table, with its declared schema, spread for parsing."""
+    return spread_for_parsing(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
 
 
 def incident_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

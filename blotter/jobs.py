@@ -135,31 +135,33 @@ def _await(queries) -> None:
 
 def ingest_messages(spark: SparkSession, args: argparse.Namespace) -> None:
     run = RunFolders(args.out)
-    query = ingest.start_message_ingest(_topic(spark, args), run.ingest_table, run.checkpoint("ingest"), _trigger(args))
+    query = ingest.start_message_ingest(
+        _topic(spark, args), run.ingest_table, run.checkpoint("ingest"), _trigger(args), spread=args.spread
+    )
     _await([query])
 
 
 def ingest_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     run = RunFolders(args.out)
     lines = sources.landed_csv_stream(spark, args.landing, args.max_per_trigger)
-    query = ingest.start_csv_ingest(lines, run.ingest_table, run.checkpoint("ingest"), _trigger(args))
+    query = ingest.start_csv_ingest(lines, run.ingest_table, run.checkpoint("ingest"), _trigger(args), spread=args.spread)
     _await([query])
 
 
-def _ensure_ingest_table(spark: SparkSession, run: RunFolders, first: DataFrame, start) -> None:
-    """Run the ingest once so that the table exists before readers start."""
-    query = start(first, run.ingest_table, run.checkpoint("ingest"), ingest.AVAILABLE_NOW)
+def _ensure_ingest_table(run: RunFolders, records: DataFrame, start, spread: int | None) -> None:
+    """Run the ingest over what is available, so the table exists before readers start."""
+    query = start(records, run.ingest_table, run.checkpoint("ingest"), ingest.AVAILABLE_NOW, spread=spread)
     query.awaitTermination()
 
 
 def _run_report(spark: SparkSession, args: argparse.Namespace, records: DataFrame, start, arrival: str, usable) -> None:
     run = RunFolders(args.out)
     codes = _codes(spark, args.lookup, args.lookup_format, materialize=True)
-    _ensure_ingest_table(spark, run, records, start)
+    _ensure_ingest_table(run, records, start, args.spread)
     if args.once:
         report_from_ingested(spark, run, codes, arrival, usable)
         return
-    ingesting = start(records, run.ingest_table, run.checkpoint("ingest"), _trigger(args))
+    ingesting = start(records, run.ingest_table, run.checkpoint("ingest"), _trigger(args), spread=args.spread)
     updates = district_report.window_updates(ingested_stream(spark, run), codes, arrival, usable)
     reporting = district_report.start_district_report(updates, run.report, run.checkpoint("report"), _trigger(args))
     _await([ingesting, reporting])
@@ -179,11 +181,13 @@ def stream_district_report_from_files(spark: SparkSession, args: argparse.Namesp
 def _counts(spark: SparkSession, args: argparse.Namespace, keyed) -> None:
     run = RunFolders(args.out)
     records = _topic(spark, args)
-    _ensure_ingest_table(spark, run, records, ingest.start_message_ingest)
+    _ensure_ingest_table(run, records, ingest.start_message_ingest, args.spread)
     if args.once:
         counts_from_ingested(spark, run, keyed)
         return
-    ingesting = ingest.start_message_ingest(records, run.ingest_table, run.checkpoint("ingest"), _trigger(args))
+    ingesting = ingest.start_message_ingest(
+        records, run.ingest_table, run.checkpoint("ingest"), _trigger(args), spread=args.spread
+    )
     decoded = ingested_stream(spark, run).where(F.col("outcome") == ingest.DECODED)
     key, keep = keyed()
     counting = running_counts.start_running_counts(
@@ -227,6 +231,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--topic-dumps", help="folder where stored topic dumps land, when not reading Kafka")
     p.add_argument("--max-per-trigger", type=int, default=None, help="files (or Kafka offsets) per micro-batch")
     p.add_argument("--trigger-seconds", type=int, default=60)
+    p.add_argument(
+        "--spread", type=int, default=None, help="deal input over this many tasks before parsing (few large files)"
+    )
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     return p
 

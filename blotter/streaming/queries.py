@@ -52,13 +52,21 @@ def _folders(spark: SparkSession, purpose: str) -> RunFolders:
     return RunFolders(new_run_dir(spark, purpose))
 
 
-def ingest_topic(spark: SparkSession, topic: DataFrame, run: RunFolders, trigger: dict = ONCE) -> None:
-    query = ingest.start_message_ingest(topic, run.ingest_table, run.checkpoint("ingest"), trigger)
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def ingest_topic(
+    spark: SparkSession, topic: DataFrame, run: RunFolders, trigger: dict = ONCE, spread: int | None = None
+) -> None:
+    query = ingest.start_message_ingest(topic, run.ingest_table, run.checkpoint("ingest"), trigger, spread=spread)
     query.awaitTermination()
 
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, run: RunFolders, trigger: dict = ONCE) -> None:
-    query = ingest.start_csv_ingest(lines, run.ingest_table, run.checkpoint("ingest"), trigger)
+def ingest_lines(
+    spark: SparkSession, lines: DataFrame, run: RunFolders, trigger: dict = ONCE, spread: int | None = None
+) -> None:
+    query = ingest.start_csv_ingest(lines, run.ingest_table, run.checkpoint("ingest"), trigger, spread=spread)
     query.awaitTermination()
 
 
@@ -85,14 +93,24 @@ def report_from_ingested(
 def incident_message_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the topic continuously; returns the typed table once the topic is read."""
     run = _folders(spark, "message-ingest")
-    ingest_topic(spark, sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages")), run)
+    ingest_topic(
+        spark,
+        sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages")),
+        run,
+        spread=_cores(spark),
+    )
     return ingest.typed_messages(ingest.read_ingested(spark, run.ingest_table))
 
 
 def incident_csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest export lines continuously; returns the typed table once all are read."""
     run = _folders(spark, "csv-ingest")
-    ingest_lines(spark, sources.stored_lines_stream(spark, tables.table_path(tables_dir, "incident_lines")), run)
+    ingest_lines(
+        spark,
+        sources.stored_lines_stream(spark, tables.table_path(tables_dir, "incident_lines")),
+        run,
+        spread=_cores(spark),
+    )
     return ingest.typed_lines(ingest.read_ingested(spark, run.ingest_table))
 
 
@@ -103,7 +121,7 @@ def _topic_report(spark: SparkSession, tables_dir: str, purpose: str) -> RunFold
     codes = load_codes(spark, tables_dir, materialize=True)
     try:
         topic = sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages"))
-        ingest_topic(spark, topic, run)
+        ingest_topic(spark, topic, run, spread=_cores(spark))
         report_from_ingested(spark, run, codes, "broker_ts", F.col("outcome") == ingest.DECODED)
     finally:
         codes.table.unpersist()
@@ -134,7 +152,7 @@ def stream_district_report_from_files(spark: SparkSession, tables_dir: str) -> D
     codes = load_codes(spark, tables_dir, materialize=True)
     try:
         lines = sources.stored_lines_stream(spark, tables.table_path(tables_dir, "incident_lines"))
-        ingest_lines(spark, lines, run)
+        ingest_lines(spark, lines, run, spread=_cores(spark))
         report_from_ingested(spark, run, codes, "file_modified", F.col("outcome") == ingest.KEPT)
     finally:
         codes.table.unpersist()
@@ -152,7 +170,12 @@ def counts_from_ingested(spark: SparkSession, run: RunFolders, keyed, trigger: d
 
 def _topic_counts(spark: SparkSession, tables_dir: str, purpose: str, keyed) -> DataFrame:
     run = _folders(spark, purpose)
-    ingest_topic(spark, sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages")), run)
+    ingest_topic(
+        spark,
+        sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages")),
+        run,
+        spread=_cores(spark),
+    )
     counts_from_ingested(spark, run, keyed)
     return running_counts.latest_counts(spark, run.counts)
 

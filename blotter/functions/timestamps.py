@@ -25,38 +25,66 @@ TWENTY_FOUR_HOUR_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
 SECONDS_PER_DAY = 86400
 
 
-def _parts(text: Column, separators: str) -> Column:
-    return F.split(text, separators)
-
-
 def _int(parts: Column, i: int) -> Column:
     return F.get(parts, i).cast("int")
 
 
-def parse_12h(text: Column) -> Column:
-    """Instant of a ``M/d/y h:m:s a`` wall time read as UTC; null if invalid.
+def twelve_hour_parts(text: Column) -> Column:
+    """The seven parts of a ``M/d/y h:m:s a`` text, or null when its shape is wrong.
+
+    Parsing is split in two so that a plan can keep the parts once and read
+    them many times: in a generator, unlike a projection, a repeated
+    sub-expression is evaluated each time it appears.
+    """
+    return F.when(text.rlike(TWELVE_HOUR_SHAPE), F.split(text, "[/ :]"))
+
+
+def timestamp_from_12h_parts(parts: Column) -> Column:
+    """Instant of the parts of a 12-hour time read as UTC; null if invalid.
 
-    12 AM is midnight and 12 PM is noon.  To read the wall time in another
-    zone, pass the result to :func:`wall_time_in_zone`.
+    12 AM is midnight and 12 PM is noon; hours must be 1 to 12, minutes and
+    seconds below 60, the year at least 1 and the day a real calendar day.
     """
-    p = _parts(text, "[/ :]")
-    hour12 = _int(p, 3)
-    pm = F.upper(F.get(p, 6)) == "PM"
+    hour12 = _int(parts, 3)
+    pm = F.upper(F.get(parts, 6)) == "PM"
     hour24 = (hour12 % 12) + F.when(pm, 12).otherwise(0)
-    minute, second = _int(p, 4), _int(p, 5)
-    ok = (
-        text.rlike(TWELVE_HOUR_SHAPE)
-        & hour12.between(1, 12)
-        & (minute < 60)
-        & (second < 60)
-        & (_int(p, 2) >= 1)
+    minute, second = _int(parts, 4), _int(parts, 5)
+    ok = hour12.between(1, 12) & (minute < 60) & (second < 60) & (_int(parts, 2) >= 1)
+    built = F.try_make_timestamp(
+        _int(parts, 2), _int(parts, 0), _int(parts, 1), hour24, minute, second, F.lit("UTC")
     )
+    return F.when(ok, built)
+
+
+def parse_12h(text: Column) -> Column:
+    """Instant of a ``M/d/y h:m:s a`` wall time read as UTC; null if invalid.
+
+    To read the wall time in another zone, pass the result to
+    :func:`wall_time_in_zone`.
+    """
+    return timestamp_from_12h_parts(twelve_hour_parts(text))
+
+
+def twenty_four_hour_parts(text: Column) -> Column:
+    """The six parts of a ``y-M-d H:m:s`` text, or null when its shape is wrong."""
+    return F.when(text.rlike(TWENTY_FOUR_HOUR_SHAPE), F.split(text, "[- :]"))
+
+
+def timestamp_from_24h_parts(parts: Column) -> Column:
+    """Instant of the parts of a 24-hour UTC time; null if invalid."""
+    minute, second = _int(parts, 4), _int(parts, 5)
+    ok = (_int(parts, 3) < 24) & (minute < 60) & (second < 60)
     built = F.try_make_timestamp(
-        _int(p, 2), _int(p, 0), _int(p, 1), hour24, minute, second, F.lit("UTC")
+        _int(parts, 0), _int(parts, 1), _int(parts, 2), _int(parts, 3), minute, second, F.lit("UTC")
     )
     return F.when(ok, built)
 
 
+def parse_24h(text: Column) -> Column:
+    """Instant of a ``y-M-d H:m:s`` UTC time; null if the text is not one."""
+    return timestamp_from_24h_parts(twenty_four_hour_parts(text))
+
+
 def utc_wall_time(ts: Column) -> Column:
     """UTC wall-clock reading of an instant as a zone-less timestamp.
 
@@ -66,17 +94,6 @@ def utc_wall_time(ts: Column) -> Column:
     return ts.cast("timestamp_ntz")
 
 
-def parse_24h(text: Column) -> Column:
-    """Instant of a ``y-M-d H:m:s`` UTC time; null if the text is not one."""
-    p = _parts(text, "[- :]")
-    minute, second = _int(p, 4), _int(p, 5)
-    ok = text.rlike(TWENTY_FOUR_HOUR_SHAPE) & (_int(p, 3) < 24) & (minute < 60) & (second < 60)
-    built = F.try_make_timestamp(
-        _int(p, 0), _int(p, 1), _int(p, 2), _int(p, 3), minute, second, F.lit("UTC")
-    )
-    return F.when(ok, built)
-
-
 def wall_time_in_zone(instant_read_as_utc: Column, zone: str) -> Column:
     """The instant a wall time (stored as if UTC) denotes in ``zone``.
 

@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import field, parse_12h, split_fields, text_is_true
-from blotter.functions.timestamps import wall_time_in_zone
+from blotter.functions import field, split_fields, text_is_true
+from blotter.functions.timestamps import timestamp_from_12h_parts, twelve_hour_parts, wall_time_in_zone
 from blotter.schemas import CSV_INCIDENT_COLUMNS, INCIDENT_LINES
 
 MIN_FIELDS = 15
@@ -76,14 +76,25 @@ def parse_incident_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
         "line",
         F.explode(F.array(split_fields(F.col("line")))).alias("fields"),
     )
-    dated = split.select(
-        "*",
-        F.explode(
-            F.array(wall_time_in_zone(parse_12h(field(F.col("fields"), DATE_FIELD)), zone))
-        ).alias(
-            "occurred_at"
-        ),
+    parted = split.select(
+        "*", F.explode(F.array(twelve_hour_parts(field(F.col("fields"), DATE_FIELD)))).alias("_date_parts")
     )
+    read_as_utc = parted.select(
+        "source_file",
+        "file_modified",
+        "line",
+        "fields",
+        F.explode(F.array(timestamp_from_12h_parts(F.col("_date_parts")))).alias("occurred_at"),
+    )
+    dated = read_as_utc
+    if zone.upper() not in ("UTC", "Z", "ETC/UTC", "GMT"):
+        dated = read_as_utc.select(
+            "source_file",
+            "file_modified",
+            "line",
+            "fields",
+            F.explode(F.array(wall_time_in_zone(F.col("occurred_at"), zone))).alias("occurred_at"),
+        )
     fields = F.col("fields")
     reason = (
         F.when(F.coalesce(F.size(fields), F.lit(0)) < MIN_FIELDS, F.lit(REASON_TOO_FEW_FIELDS))

@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import parse_24h
+from blotter.functions.timestamps import timestamp_from_24h_parts, twenty_four_hour_parts
 from blotter.schemas import INCIDENT_FIELDS, INCIDENT_MESSAGES, MESSAGE_INCIDENT_COLUMNS
 
 REASON_MALFORMED = "malformed"
@@ -67,21 +67,34 @@ def _present(kind: Column) -> Column:
     return kind.isNotNull() & (kind != "VOID")
 
 
-def _boolean_value(value: Column, kind: Column) -> Column:
-    text = F.try_variant_get(value, "$", "string")
-    return (
-        F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
-        .when((kind == "STRING") & (text == "true"), F.lit(True))
-        .when((kind == "STRING") & (text == "false"), F.lit(False))
-        .when(kind.isin(_INTEGER_KINDS), F.try_variant_get(value, "$", "bigint") != 0)
-    )
+def _raw_values(value: Column, prefix: str, as_types: list[tuple[str, Column, str]]) -> list[Column]:
+    """Extract a value once per accepted JSON kind, as typed columns."""
+    return [
+        F.when(accepts, F.try_variant_get(value, "$", sql_type)).alias(f"{prefix}_{suffix}")
+        for suffix, accepts, sql_type in as_types
+    ]
+
+
+def _boolean_kinds(kind: Column) -> list[tuple[str, Column, str]]:
+    return [
+        ("bool", kind == "BOOLEAN", "boolean"),
+        ("text", kind == "STRING", "string"),
+        ("int", kind.isin(_INTEGER_KINDS), "bigint"),
+    ]
+
+
+def _date_kinds(kind: Column) -> list[tuple[str, Column, str]]:
+    return [("text", kind == "STRING", "string"), ("millis", kind.isin(_INTEGER_KINDS), "bigint")]
 
 
-def _timestamp_value(value: Column, kind: Column) -> Column:
-    return F.when(
-        kind == "STRING", parse_24h(F.try_variant_get(value, "$", "string"))
-    ).when(
-        kind.isin(_INTEGER_KINDS), F.timestamp_millis(F.try_variant_get(value, "$", "bigint"))
+def _boolean_from_raw(prefix: str) -> Column:
+    """A flag from its extracted forms: JSON boolean, ``true``/``false`` text, or integer."""
+    text = F.col(f"{prefix}_text")
+    return (
+        F.when(F.col(f"{prefix}_bool").isNotNull(), F.col(f"{prefix}_bool"))
+        .when(text == "true", F.lit(True))
+        .when(text == "false", F.lit(False))
+        .when(F.col(f"{prefix}_int").isNotNull(), F.col(f"{prefix}_int") != 0)
     )
 
 
@@ -137,22 +150,57 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     kind = {key: F.col(f"_k_{key}") for key in JSON_KEYS}
     value = {key: obj.getItem(key) for key in JSON_KEYS}
-    converted = kinded.select(
+    kind_columns = [kind[key] for key in JSON_KEYS]
+    # Each step below is its own generator, so that a value read in several
+    # places is extracted, split or parsed once per message.
+    raw = kinded.select(
         *keep,
-        *[kind[key] for key in JSON_KEYS],
+        *kind_columns,
         F.inline(
             F.array(
                 F.struct(
-                    _timestamp_value(value["Date"], kind["Date"]).alias("_date"),
-                    *[_boolean_value(value[key], kind[key]).alias(f"_flag_{key}") for key in BOOLEAN_KEYS],
+                    *_raw_values(value["Date"], "_date", _date_kinds(kind["Date"])),
+                    *[
+                        column
+                        for key in BOOLEAN_KEYS
+                        for column in _raw_values(value[key], f"_raw_{key}", _boolean_kinds(kind[key]))
+                    ],
                 )
             )
         ),
     )
+    parted = raw.select(
+        *keep,
+        *kind_columns,
+        "_date_millis",
+        F.inline(
+            F.array(
+                F.struct(
+                    twenty_four_hour_parts(F.col("_date_text")).alias("_date_parts"),
+                    *[_boolean_from_raw(f"_raw_{key}").alias(f"_flag_{key}") for key in BOOLEAN_KEYS],
+                )
+            )
+        ),
+    )
+    converted = parted.select(
+        *keep,
+        *kind_columns,
+        *[F.col(f"_flag_{key}") for key in BOOLEAN_KEYS],
+        F.explode(
+            F.array(
+                F.when(F.col("_date_parts").isNotNull(), timestamp_from_24h_parts(F.col("_date_parts"))).when(
+                    F.col("_date_millis").isNotNull(), F.timestamp_millis(F.col("_date_millis"))
+                )
+            )
+        ).alias("_date"),
+    )
     occurred_at = F.col("_date")
     flags = {key: F.col(f"_flag_{key}") for key in BOOLEAN_KEYS}
 
-    unknown = F.exists(F.map_keys(obj), lambda k: ~k.isin(JSON_KEYS))
+    # A key outside the fifteen exists when the object has more keys than
+    # the known ones it holds (an object's keys are unique).
+    known_keys = sum(F.when(kind[key].isNotNull(), 1).otherwise(0) for key in JSON_KEYS)
+    unknown = F.size(obj) > known_keys
     container = F.lit(False)
     for key in JSON_KEYS:
         container = container | F.coalesce(_is_container(kind[key]), F.lit(False))

@@ -83,17 +83,10 @@ def report_from_ingested(
     arrival: str,
     usable: Column,
     trigger: dict = ONCE,
-    keep_table: bool = True,
 ) -> None:
-    """Window statistics over the ingest table, published batch by batch.
-
-    With ``keep_table`` the stream also keeps the upserted table of the
-    latest statistics of every window and district.
-    """
+    """Window statistics over the ingest table, published batch by batch."""
     updates = district_report.window_updates(ingested_stream(spark, run), codes, arrival, usable)
-    query = district_report.start_district_report(
-        updates, run.report, run.checkpoint("report"), trigger, keep_table=keep_table
-    )
+    query = district_report.start_district_report(updates, run.report, run.checkpoint("report"), trigger)
     query.awaitTermination()
 
 
@@ -121,7 +114,7 @@ def incident_csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     return ingest.typed_lines(ingest.read_ingested(spark, run.ingest_table))
 
 
-def _topic_report(spark: SparkSession, tables_dir: str, purpose: str, keep_table: bool = False) -> RunFolders:
+def _topic_report(spark: SparkSession, tables_dir: str, purpose: str) -> RunFolders:
     run = _folders(spark, purpose)
     # The lookup is validated and kept before any stream starts; an unusable
     # lookup fails the job here.
@@ -130,7 +123,7 @@ def _topic_report(spark: SparkSession, tables_dir: str, purpose: str, keep_table
         topic = sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages"))
         ingest_topic(spark, topic, run, spread=_cores(spark))
         usable = F.col("outcome") == ingest.DECODED
-        report_from_ingested(spark, run, codes, "broker_ts", usable, keep_table=keep_table)
+        report_from_ingested(spark, run, codes, "broker_ts", usable)
     finally:
         codes.table.unpersist()
     return run
@@ -144,7 +137,7 @@ def stream_district_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_window_report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The upserted statistics table after the whole topic, open windows included."""
-    run = _topic_report(spark, tables_dir, "district-table", keep_table=True)
+    run = _topic_report(spark, tables_dir, "district-table")
     return district_report.current_table(spark, run.report).select(*WINDOW_STATS_COLUMNS)
 
 
@@ -162,7 +155,7 @@ def stream_district_report_from_files(spark: SparkSession, tables_dir: str) -> D
         lines = sources.stored_lines_stream(spark, tables.table_path(tables_dir, "incident_lines"))
         ingest_lines(spark, lines, run, spread=_cores(spark))
         usable = F.col("outcome") == ingest.KEPT
-        report_from_ingested(spark, run, codes, "file_modified", usable, keep_table=False)
+        report_from_ingested(spark, run, codes, "file_modified", usable)
     finally:
         codes.table.unpersist()
     return district_report.latest_panes(spark, run.report).select(*WINDOW_STATS_COLUMNS)

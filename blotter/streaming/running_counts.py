@@ -58,8 +58,21 @@ def start_running_counts(
     return writer.start()
 
 
+def newest_snapshot(spark: SparkSession, path: str) -> str:
+    """Folder of the newest snapshot, found from folder names alone."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [
+        int(status.getPath().getName().split("=", 1)[1])
+        for status in fs.listStatus(root)
+        if status.isDirectory() and status.getPath().getName().startswith("batch_id=")
+    ]
+    if not ids:
+        raise FileNotFoundError(f"no snapshot under {path}")
+    return f"{path}/batch_id={max(ids)}"
+
+
 def latest_counts(spark: SparkSession, path: str) -> DataFrame:
     """The newest snapshot of a running count."""
-    snapshots = spark.read.parquet(path)
-    newest = snapshots.agg(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+    return spark.read.parquet(newest_snapshot(spark, path))

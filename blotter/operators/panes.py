@@ -23,8 +23,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.counters import counter_aggregates
-from blotter.operators.windows import ALLOWED_LATENESS, WINDOW_SIZE, assign_windows, counted_in_window
+from blotter.functions import utc_day
+from blotter.operators.counters import counter_aggregates, summed_counters
+from blotter.operators.windows import (
+    ALLOWED_LATENESS,
+    WINDOW_SIZE,
+    assign_windows,
+    counted_in_window,
+    spread_days_over_windows,
+    whole_days,
+)
 from blotter.schemas import COUNTER_COLUMNS
 
 ON_TIME = "ON_TIME"
@@ -45,8 +53,44 @@ def pane_increments(
     (``window_end`` for the on-time pane, the arrival instant for a late
     one).  Incidents arriving after ``window_end + lateness`` are dropped
     from that window only.
+
+    Every window ends at a UTC midnight after the incident's own day, so an
+    incident that arrives by the end of its own day is on time in all of its
+    windows.  Such incidents are first counted per day and district; only
+    later arrivals keep their exact arrival time.  The spread over windows
+    then works on those counts, not on every incident.
     """
-    assigned = assign_windows(enriched.select("occurred_at", "district", arrival, *_counter_inputs()), "occurred_at", size)
+    size_days = whole_days(size)
+    if not size_days:
+        return _pane_increments_per_incident(enriched, arrival, size, lateness)
+    day = utc_day(F.col("occurred_at"))
+    arrived = F.col(arrival)
+    late_arrival = F.when(utc_day(arrived) > day, arrived)
+    days = enriched.groupBy(day.alias("day"), "district", late_arrival.alias("_arrival")).agg(
+        *counter_aggregates()
+    )
+    spread = spread_days_over_windows(days, size_days)
+    late_time = F.col("_arrival")
+    on_time = late_time.isNull() | (late_time < F.col("window_end"))
+    timely = spread.where(
+        late_time.isNull() | counted_in_window(late_time, F.col("window_end"), lateness)
+    )
+    keyed = timely.select(
+        *PANE_KEY,
+        (~on_time).alias("is_late"),
+        F.when(on_time, F.col("window_end")).otherwise(late_time).alias("pane_time"),
+        *COUNTER_COLUMNS,
+    )
+    return keyed.groupBy(*PANE_KEY, "is_late", "pane_time").agg(*summed_counters())
+
+
+def _pane_increments_per_incident(
+    enriched: DataFrame, arrival: str, size: timedelta, lateness: timedelta
+) -> DataFrame:
+    """Pane increments for windows that are not whole days: each incident in each window."""
+    assigned = assign_windows(
+        enriched.select("occurred_at", "district", arrival, *_counter_inputs()), "occurred_at", size
+    )
     arrived = F.col(arrival)
     timely = assigned.where(counted_in_window(arrived, F.col("window_end"), lateness))
     is_late = arrived >= F.col("window_end")
@@ -59,10 +103,6 @@ def pane_increments(
     return keyed.groupBy(*PANE_KEY, "is_late", "pane_time").agg(*counter_aggregates())
 
 
-def _counter_inputs() -> list[str]:
-    return ["arrest", "domestic", "index_code", "primary_type"]
-
-
 def accumulate_panes(increments: DataFrame, bucket: str = "minute") -> DataFrame:
     """Running totals of pane increments per (window, district), in pane order.
 

@@ -16,6 +16,7 @@ from blotter.functions import hour_of_day, in_dst_gap, utc_wall_time
 from blotter.functions.values import contains_text
 from blotter.operators import counters, enrich, panes, windows
 from blotter.plans import reports, tables
+from blotter.schemas import CSV_INCIDENT_COLUMNS
 from blotter.session import use_utc
 from blotter.sources import incident_csv, incident_messages, offense_codes
 
@@ -421,6 +422,66 @@ def final_stream_stats(
     return counters.rates(closed, "window_start", "window_end", "district")
 
 
+# --- Incident versions -------------------------------------------------------------
+
+
+def latest_incident_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest version of every incident ID among the kept export lines.
+
+    Export files re-issue incidents (a later month's file may carry the same
+    ID with its arrest flag changed) and lines repeat within a file, so
+    analytics that count each incident once take the version from the most
+    recently modified file; equal file times resolve to the greatest line
+    text, which makes the choice deterministic.  ``versions`` counts the
+    kept lines of that ID.  Lines without an ID are not incidents to merge
+    and are left out.
+    """
+    parsed = parsed_lines(spark, tables_dir)
+    kept = parsed.where(F.col("reason").isNull() & (F.col("id") != ""))
+    latest = kept.groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.max_by(
+            F.struct(*[c for c in CSV_INCIDENT_COLUMNS if c != "id"], "file_modified"),
+            F.struct("file_modified", "line"),
+        ).alias("_newest"),
+    )
+    return latest.select(
+        *[F.col(c) if c == "id" else F.col(f"_newest.{c}") for c in CSV_INCIDENT_COLUMNS],
+        F.col("_newest.file_modified").alias("file_modified"),
+        "versions",
+    )
+
+
+def incident_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident IDs whose arrest or domestic flag differs between their messages.
+
+    Corrections arrive as new messages for the same ID, days to months
+    later.  One row per such ID: how many messages it has, and the flags
+    and arrival times of its first and last message in arrival order
+    (ties by partition and offset).  Messages without an ID are left out.
+    """
+    decoded = incident_message_decode(spark, tables_dir).where(F.col("id").isNotNull())
+    order = F.struct("broker_ts", "kafka_partition", "kafka_offset")
+    version = F.struct("broker_ts", "arrest", "domestic")
+    per_id = decoded.groupBy("id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min_by(version, order).alias("_first"),
+        F.max_by(version, order).alias("_last"),
+        (F.max("arrest") != F.min("arrest")).alias("_arrest_changed"),
+        (F.max("domestic") != F.min("domestic")).alias("_domestic_changed"),
+    )
+    return per_id.where(F.col("_arrest_changed") | F.col("_domestic_changed")).select(
+        "id",
+        "messages",
+        F.col("_first.broker_ts").alias("first_broker_ts"),
+        F.col("_last.broker_ts").alias("last_broker_ts"),
+        F.col("_first.arrest").alias("first_arrest"),
+        F.col("_last.arrest").alias("last_arrest"),
+        F.col("_first.domestic").alias("first_domestic"),
+        F.col("_last.domestic").alias("last_domestic"),
+    )
+
+
 # --- Data quality --------------------------------------------------------------
 
 

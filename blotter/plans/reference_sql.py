@@ -431,6 +431,34 @@ SELECT window_start, district, pane_index, strftime(window_start, '%Y-%m-%d') AS
 FROM panes"""
 
 
+LATEST_INCIDENT_VERSIONS_SQL = f"""WITH {_CSV_PARSED},
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS versions,
+         row_number() OVER (PARTITION BY id ORDER BY file_modified DESC, line DESC) AS newest
+  FROM csv_kept WHERE id <> ''
+)
+SELECT source_file, id, case_number, occurred_at, block, iucr, primary_type, description, location_description,
+       arrest, domestic, beat, district, ward, community_area, fbi_code,
+       timezone('UTC', file_modified) AS file_modified, versions
+FROM ranked WHERE newest = 1"""
+
+INCIDENT_CORRECTIONS_SQL = f"""WITH {_MESSAGES_DECODED},
+ordered AS (
+  SELECT id, broker_ts, arrest, domestic,
+         count(*) OVER w AS messages,
+         first_value(broker_ts) OVER w AS first_broker_ts, last_value(broker_ts) OVER w AS last_broker_ts,
+         first_value(arrest) OVER w AS first_arrest, last_value(arrest) OVER w AS last_arrest,
+         first_value(domestic) OVER w AS first_domestic, last_value(domestic) OVER w AS last_domestic,
+         count(DISTINCT arrest) OVER (PARTITION BY id) AS arrest_values,
+         count(DISTINCT domestic) OVER (PARTITION BY id) AS domestic_values
+  FROM msg_ok WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY broker_ts, kafka_partition, kafka_offset
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT DISTINCT id, messages, first_broker_ts, last_broker_ts, first_arrest, last_arrest, first_domestic, last_domestic
+FROM ordered WHERE arrest_values > 1 OR domestic_values > 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name, for queries whose result SQL can state."""
     return {
@@ -472,4 +500,6 @@ def reference_sql() -> dict[str, str]:
         "as_of_district_stats": AS_OF_DISTRICT_STATS_SQL,
         "closed_window_panes": CLOSED_WINDOW_PANES_SQL,
         "window_report_pane_lines": WINDOW_REPORT_PANE_LINES_SQL,
+        "latest_incident_versions": LATEST_INCIDENT_VERSIONS_SQL,
+        "incident_corrections": INCIDENT_CORRECTIONS_SQL,
     }

@@ -105,6 +105,29 @@ def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_hours(incident_csv_ingest(spark, tables_dir))
 
 
+# The hourly report as one SQL statement over the parsed incidents, which are
+# bound to the statement as a DataFrame parameter.
+HOURLY_REPORT_STATEMENT = """
+SELECT hour(occurred_at) AS hour, count(*) AS total
+FROM {incidents}
+GROUP BY hour(occurred_at)
+ORDER BY total DESC, hour
+LIMIT 24
+"""
+
+
+def hourly_counts_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept CSV incidents per UTC hour of day, written as a SQL statement.
+
+    The same counts as :func:`hourly_counts`, for users who keep their
+    reports in SQL: the parsed incidents are passed to ``spark.sql`` as a
+    named DataFrame argument, so the statement runs through the same
+    optimizer and the same plan.  Limiting to 24 rows never drops an hour.
+    """
+    incidents = incident_csv_ingest(spark, tables_dir)
+    return spark.sql(HOURLY_REPORT_STATEMENT, incidents=incidents)
+
+
 def top_hours(spark: SparkSession, tables_dir: str, k: int = 24) -> DataFrame:
     """The ``k`` busiest hours of day, with their rank."""
     if k < 1:

@@ -467,6 +467,7 @@ def reference_sql() -> dict[str, str]:
         "csv_reject_reasons": CSV_REJECT_REASONS_SQL,
         "file_ingest_summary": FILE_INGEST_SUMMARY_SQL,
         "hourly_counts": HOURLY_COUNTS_SQL,
+        "hourly_counts_sql": HOURLY_COUNTS_SQL,
         "top_hours": TOP_HOURS_SQL,
         "hourly_report": HOURLY_REPORT_SQL,
         "school_incidents": SCHOOL_INCIDENTS_SQL,

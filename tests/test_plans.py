@@ -15,7 +15,7 @@ BATCH_QUERIES = [
     "district_counts", "district_rates", "daily_district_counts", "merge_daily_counts",
     "sliding_window_assignment", "batch_district_report", "format_window_report", "district_window_stats",
     "late_dropped_assignments", "as_of_district_stats", "closed_window_panes", "window_report_pane_lines",
-    "reject_summary", "latest_incident_versions", "incident_corrections",
+    "reject_summary", "latest_incident_versions", "incident_corrections", "hourly_counts_sql",
 ]
 
 

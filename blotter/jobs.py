@@ -30,14 +30,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import hour_of_day
 from blotter.operators import counters, enrich, windows
 from blotter.plans import reports
-from blotter.plans.batch import is_school, school_type
+from blotter.plans.batch import PRIVATE, PUBLIC, is_school, rank_hours, school_type
+from blotter.plans.tables import spread_for_parsing
 from blotter.session import use_utc
 from blotter.sources import incident_csv, incident_messages, offense_codes
 from blotter.streaming import district_report, ingest, running_counts, sources
@@ -51,8 +51,8 @@ def _session(name: str) -> SparkSession:
 
 def _lines(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "table":
-        return incident_csv.line_table(spark, path)
-    return incident_csv.text_lines(spark, path)
+        return spread_for_parsing(incident_csv.line_table(spark, path))
+    return spread_for_parsing(incident_csv.text_lines(spark, path))
 
 
 def _codes(spark: SparkSession, path: str, fmt: str, materialize: bool = False) -> offense_codes.OffenseCodes:
@@ -69,49 +69,53 @@ def _trigger(args: argparse.Namespace) -> dict:
 def batch_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Hourly and school reports plus the quarantine, from one reading of the exports.
 
-    Only a narrow projection of each parsed line is kept between the two
-    outputs: its reject reason, hour and school type, and the raw line for
-    rejected lines alone.
+    The single pass over the exports writes the quarantine; the 24 hourly
+    counts and two school counts are gathered along the way as observed
+    metrics of that same pass, so nothing is cached or shuffled and the
+    reports are built from 26 numbers.
     """
     parsed = incident_csv.parse_incident_lines(_lines(spark, args.lines, args.lines_format))
     kept = F.col("reason").isNull()
+    hour = hour_of_day(F.col("occurred_at"))
     location = F.col("location_description")
-    narrow = parsed.select(
-        "reason",
-        F.when(~kept, F.col("source_file")).alias("source_file"),
-        F.when(~kept, F.col("line")).alias("line"),
-        F.when(kept, hour_of_day(F.col("occurred_at"))).alias("hour"),
-        F.when(kept & is_school(location), school_type(location)).alias("school_type"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        narrow.where(~kept).select("source_file", "line", "reason").write.mode("overwrite").parquet(
-            f"{args.out}/quarantine"
-        )
-        grouped = narrow.where(kept).groupingSets([["hour"], ["school_type"]], "hour", "school_type").agg(
-            F.count(F.lit(1)).alias("total"), F.grouping_id().alias("_set")
-        )
-        counts = grouped.where((F.col("_set") == 1) | F.col("school_type").isNotNull()).persist()
-        hours = counts.where(F.col("_set") == 1).select(
-            "total", "hour", reports.hourly_line(F.col("hour"), F.col("total")).alias("line")
-        )
-        reports.write_single_text_file(hours, f"{args.out}/hourly_report", F.col("total").desc(), F.col("hour"))
-        schools = counts.where(F.col("_set") == 2).select(
-            "school_type", reports.school_line(F.col("school_type"), F.col("total")).alias("line")
-        )
-        reports.write_single_text_file(schools, f"{args.out}/school_report", "school_type")
-        counts.unpersist()
-    finally:
-        narrow.unpersist()
+    school = kept & is_school(location)
+    metrics = [F.count_if(kept & (hour == h)).alias(f"hour_{h}") for h in range(24)]
+    metrics += [
+        F.count_if(school & (school_type(location) == label)).alias(label) for label in (PRIVATE, PUBLIC)
+    ]
+    counts = Observation("report counts")
+    observed = parsed.observe(counts, *metrics)
+    observed.where(~kept).select("source_file", "line", "reason").write.mode("overwrite").parquet(
+        f"{args.out}/quarantine"
+    )
+    totals = counts.get
+    hours = spark.createDataFrame(
+        [(h, totals[f"hour_{h}"]) for h in range(24) if totals[f"hour_{h}"]], "hour int, total bigint"
+    )
+    ranked = rank_hours(hours).select("rank", reports.hourly_line(F.col("hour"), F.col("total")).alias("line"))
+    reports.write_single_text_file(ranked, f"{args.out}/hourly_report", "rank")
+    schools = spark.createDataFrame(
+        [(label, totals[label]) for label in (PRIVATE, PUBLIC) if totals[label]], "school_type string, total bigint"
+    )
+    lines = schools.select("school_type", reports.school_line(F.col("school_type"), F.col("total")).alias("line"))
+    reports.write_single_text_file(lines, f"{args.out}/school_report", "school_type")
 
 
 def batch_district_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Window statistics over a whole topic dump, every message on time."""
+    """Window statistics over a whole topic dump, every message on time.
+
+    Messages are decoded once into a typed table with the quarantine beside
+    it (partitioned by outcome); the statistics then read only the columns
+    they need from that table.
+    """
     codes = _codes(spark, args.lookup, args.lookup_format)
-    decoded = incident_messages.decode_messages(incident_messages.message_table(spark, args.messages))
-    decoded.where(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "broker_ts", "reason", "msg_key", "msg_value"
-    ).write.mode("overwrite").parquet(f"{args.out}/quarantine")
-    enriched = enrich.attach_index_code(incident_messages.decoded_incidents(decoded), codes)
+    decoded_table = f"{args.out}/ingested"
+    messages = spread_for_parsing(incident_messages.message_table(spark, args.messages))
+    ingest.ingested_messages(messages).write.mode(
+        "overwrite"
+    ).partitionBy("outcome").parquet(decoded_table)
+    decoded = ingest.typed_messages(spark.read.parquet(decoded_table))
+    enriched = enrich.attach_index_code(decoded, codes)
     stats = counters.rates(windows.window_counters(enriched), "window_start", "window_end", "district")
     lines = stats.select(
         reports.window_line().alias("line"),

@@ -128,7 +128,9 @@ def batch_district_report(spark: SparkSession, args: argparse.Namespace) -> None
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.kafka_servers:
-        return sources.kafka_topic_stream(spark, args.kafka_servers, args.topic, args.max_per_trigger)
+        return sources.kafka_topic_stream(
+            spark, args.kafka_servers, args.topic, args.max_per_trigger, args.kafka_min_partitions
+        )
     return sources.stored_topic_stream(spark, args.topic_dumps, args.max_per_trigger)
 
 
@@ -232,6 +234,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--landing", help="folder where export files land")
     p.add_argument("--kafka-servers", help="Kafka bootstrap servers; reads the topic with Spark's Kafka source")
     p.add_argument("--topic", default="crimes")
+    p.add_argument("--kafka-min-partitions", type=int, default=None, help="split topic partitions over more tasks")
     p.add_argument("--topic-dumps", help="folder where stored topic dumps land, when not reading Kafka")
     p.add_argument("--max-per-trigger", type=int, default=None, help="files (or Kafka offsets) per micro-batch")
     p.add_argument("--trigger-seconds", type=int, default=60)

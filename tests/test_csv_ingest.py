@@ -49,6 +49,7 @@ def test_split_matches_lookahead_definition(spark, lines):
 
 
 def test_split_odd_lines(spark):
+    # Made-up lines with unbalanced and doubled quotes.
     odd = ['a,"b,c', '"', ",,", "", 'x,"y,z",w,', '"a,b"",c",d', 'a"b,c"d,e', '""",",']
     df = spark.createDataFrame([(s,) for s in odd], "line string")
     got = [r["f"] for r in df.select(split_fields(F.col("line")).alias("f")).collect()]

@@ -44,7 +44,7 @@ def test_district_jobs_batch_and_stream(spark, scratch):
         (0, datetime(2022, 1, 10, 13), message(datetime(2022, 1, 10, 12))),
         (1, datetime(2022, 1, 11, 9), message(datetime(2022, 1, 11, 8), district="002", arrest=True)),
         (2, datetime(2022, 1, 30), message(datetime(2022, 1, 29))),
-        (3, datetime(2022, 1, 30, 1), b"not json"),
+        (3, datetime(2022, 1, 30, 1), b"not json"),  # made-up undecodable message
     ]
     land_topic_file(f"{scratch}/topic", "part0", records)
 

@@ -78,6 +78,7 @@ def test_accepted_forms_and_coercions(spark):
 
 def test_reject_reasons_in_order(spark):
     valid = variant()
+    # Made-up corrupted values: truncated, single-quoted, trailing text, invalid UTF-8, wrong kinds.
     cases = [
         (None, "malformed"),
         ("", "malformed"),

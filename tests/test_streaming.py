@@ -123,7 +123,7 @@ def test_stream_final_equals_batch(spark, scratch):
         occurred = start + timedelta(hours=7 * n)
         delay = timedelta(minutes=5) if n % 5 else timedelta(days=30 + n % 400)
         records.append((n, occurred + delay, message(occurred, district=["001", "002", "11"][n % 3], arrest=n % 4 == 0)))
-    records.append((200, start + timedelta(days=10), b"{broken"))
+    records.append((200, start + timedelta(days=10), b"{broken"))  # made-up truncated message
     records.sort(key=lambda r: r[1])
     for part in range(4):
         land_topic_file(topic, f"part{part}", records[part::4])
@@ -144,6 +144,13 @@ def test_stream_final_equals_batch(spark, scratch):
     everything = counters.rates(windows.window_counters_with_lateness(enriched), "window_start", "window_end", "district")
     assert table.exceptAll(everything).count() == 0 and everything.exceptAll(table).count() == 0
 
+    changes = district_report.change_log(spark, run.report)
+    assert changes.select("batch_id").distinct().count() == 4
+    newest = changes.groupBy("window_start", "window_end", "district").agg(
+        F.max_by(F.struct("total", "pct_arrests", "pct_domestic", "pct_index", "pct_narcotics"), "batch_id").alias("s")
+    ).select("window_start", "window_end", "district", "s.*")
+    assert newest.exceptAll(table).count() == 0 and table.exceptAll(newest).count() == 0
+
     typed = ingest.typed_messages(ingest.read_ingested(spark, run.ingest_table))
     assert typed.count() == 120
     assert typed.select("kafka_offset").distinct().count() == 120

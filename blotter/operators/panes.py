@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import utc_day
@@ -143,17 +143,16 @@ def accumulate_panes(increments: DataFrame, bucket: str = "minute") -> DataFrame
 
 def closed_window_panes(
     enriched: DataFrame,
-    clock: DataFrame,
+    clock: Column,
     arrival: str = "broker_ts",
     size: timedelta = WINDOW_SIZE,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> DataFrame:
     """Every pane that has fired by the time of the arrival ``clock``.
 
-    ``clock`` is a one-row, one-column frame holding the latest arrival
-    time seen (of any message, decodable or not); panes after it have not
-    fired yet.
+    ``clock`` is the latest arrival time seen (of any message, decodable or
+    not); panes after it have not fired yet.
     """
     increments = pane_increments(enriched, arrival, size, lateness)
-    fired = increments.where(F.col("pane_time") <= clock.scalar())
+    fired = increments.where(F.col("pane_time") <= clock)
     return accumulate_panes(fired)

@@ -254,8 +254,27 @@ def school_counts_from_messages(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def arrival_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row, one column: the latest arrival time of any message."""
-    return tables.incident_messages(spark, tables_dir).agg(F.max("broker_ts").alias("clock"))
+    """One row, one column: the latest arrival time of any message.
+
+    A ``max`` over one column is aggregated where the column is read, so
+    the scan is not spread over the cores first as parsing scans are.
+    """
+    raw = spark.read.schema(tables.SCHEMAS["incident_messages"]).parquet(
+        tables.table_path(tables_dir, "incident_messages")
+    )
+    return raw.agg(F.max("broker_ts").alias("clock"))
+
+
+def latest_arrival(spark: SparkSession, tables_dir: str) -> Column:
+    """The latest arrival time of any message, computed once, as a literal.
+
+    One scan of one column yields one value; as a literal it can be used in
+    several conditions and pushed into scans as a filter.
+    """
+    micros = arrival_clock(spark, tables_dir).select(F.unix_micros("clock")).first()[0]
+    if micros is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(micros))
 
 
 def future_dated_messages(
@@ -397,11 +416,7 @@ def as_of_district_stats(
     ``lateness`` before.  ``as_of`` defaults to the latest arrival.
     """
     enriched = enriched_messages(spark, tables_dir)
-    clock = (
-        F.lit(as_of).cast("timestamp")
-        if as_of is not None
-        else arrival_clock(spark, tables_dir).scalar()
-    )
+    clock = F.lit(as_of).cast("timestamp") if as_of is not None else latest_arrival(spark, tables_dir)
     arrived = enriched.where(F.col("broker_ts") <= clock)
     counted = windows.roll_up_windows(windows.daily_counters(arrived))
     reportable = (F.col("window_end") <= clock) & windows.counted_in_window(
@@ -413,7 +428,7 @@ def as_of_district_stats(
 def closed_window_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pane the windows have emitted by the latest arrival."""
     enriched = enriched_messages(spark, tables_dir)
-    fired = panes.closed_window_panes(enriched, arrival_clock(spark, tables_dir))
+    fired = panes.closed_window_panes(enriched, latest_arrival(spark, tables_dir))
     return counters.rates(
         fired, "window_start", "window_end", "district", "pane_index", "pane_time", "timing"
     )
@@ -441,7 +456,7 @@ def final_stream_stats(
     """
     enriched = enriched_messages(spark, tables_dir)
     counted = windows.window_counters_with_lateness(enriched, "broker_ts", lateness=lateness)
-    closed = counted.where(F.col("window_end") <= arrival_clock(spark, tables_dir).scalar())
+    closed = counted.where(F.col("window_end") <= latest_arrival(spark, tables_dir))
     return counters.rates(closed, "window_start", "window_end", "district")
 
 

@@ -168,8 +168,7 @@ def test_closed_window_panes_match_definition(spark):
     rows = random_incidents(3, 500)
     clock = max(r[6] for r in rows) - timedelta(days=200)
     df = spark.createDataFrame(rows, ENRICHED)
-    clock_df = spark.createDataFrame([(clock,)], "clock timestamp")
-    fired = panes.closed_window_panes(df, clock_df)
+    fired = panes.closed_window_panes(df, F.lit(clock).cast("timestamp"))
     got = {
         (r["window_start"], r["district"], r["pane_index"]): (
             r["pane_time"], r["timing"], r["total"], r["pct_arrests"], r["pct_domestic"], r["pct_index"], r["pct_narcotics"]
@@ -185,7 +184,6 @@ def test_panes_split_across_minute_buckets(spark):
     arrivals = [end + timedelta(minutes=m, seconds=s) for m in range(3) for s in (0, 30)] + [end - timedelta(hours=1)]
     rows = [("001", "THEFT", False, False, "N", base, a) for a in arrivals]
     df = spark.createDataFrame(rows, ENRICHED)
-    clock_df = spark.createDataFrame([(max(arrivals),)], "clock timestamp")
-    fired = panes.closed_window_panes(df, clock_df).where(F.col("window_end") == end)
+    fired = panes.closed_window_panes(df, F.lit(max(arrivals)).cast("timestamp")).where(F.col("window_end") == end)
     got = [(r["pane_index"], r["timing"], r["total"]) for r in fired.orderBy("pane_index").collect()]
     assert got == [(0, "ON_TIME", 1)] + [(i, "LATE", i + 1) for i in range(1, 7)]

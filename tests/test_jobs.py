@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
 from blotter import jobs
 from tests.test_csv_ingest import GOLDEN_LINES
@@ -65,3 +65,38 @@ def test_district_jobs_batch_and_stream(spark, scratch):
     # the first two incidents, and the third's window ending 2022-01-30 00:00.
     assert len(stream_lines) == 15
     assert set(stream_lines) <= set(batch_lines)
+
+
+def test_file_fed_report_ingest_and_counts_jobs(spark, scratch):
+    _write(f"{scratch}/codes.csv", LOOKUP)
+    _write(f"{scratch}/landing/a.csv", GOLDEN_LINES)
+    landed = datetime(2022, 2, 1, tzinfo=timezone.utc).timestamp()
+    os.utime(f"{scratch}/landing/a.csv", (landed, landed))
+    jobs.main([
+        "stream-district-report-from-files", "--landing", f"{scratch}/landing", "--lookup", f"{scratch}/codes.csv",
+        "--out", f"{scratch}/files", "--once",
+    ])
+    # The export file landed on 2022-02-01, after every window of the made-up incidents ended
+    # and well within the allowed lateness.
+    lines = _text(f"{scratch}/files/report/lines")
+    assert len(lines) == 15
+    assert any(line.startswith("[2022-01-04T00:00:00.000Z : 2022-01-11T00:00:00.000Z] 001 :") for line in lines)
+
+    jobs.main(["ingest-csv", "--landing", f"{scratch}/landing", "--out", f"{scratch}/csv", "--once"])
+    table = spark.read.parquet(f"{scratch}/csv/ingested")
+    assert table.where("outcome = 'kept'").count() == 6 and table.where("outcome = 'rejected'").count() == 5
+
+    records = [
+        (0, datetime(2022, 1, 10, 13), message(datetime(2022, 1, 10, 12))),
+        (1, datetime(2022, 1, 11, 9), message(datetime(2022, 1, 11, 8))),
+        (2, datetime(2022, 1, 11, 10), b"{"),  # made-up truncated message
+    ]
+    land_topic_file(f"{scratch}/topic", "part0", records)
+    jobs.main(["ingest-messages", "--topic-dumps", f"{scratch}/topic", "--out", f"{scratch}/msgs", "--once"])
+    ingested = spark.read.parquet(f"{scratch}/msgs/ingested")
+    assert ingested.where("outcome = 'decoded'").count() == 2 and ingested.where("outcome = 'rejected'").count() == 1
+
+    jobs.main(["stream-hourly-counts", "--topic-dumps", f"{scratch}/topic", "--out", f"{scratch}/hours", "--once"])
+    snapshots = glob.glob(f"{scratch}/hours/counts/batch_id=*")
+    newest = max(snapshots, key=lambda path: int(path.rsplit("=", 1)[1]))
+    assert sorted(tuple(r) for r in spark.read.parquet(newest).collect()) == [(8, 1), (12, 1)]

@@ -16,7 +16,7 @@ from blotter.functions import hour_of_day, in_dst_gap, utc_wall_time
 from blotter.functions.values import contains_text
 from blotter.operators import counters, enrich, panes, windows
 from blotter.plans import reports, tables
-from blotter.schemas import CSV_INCIDENT_COLUMNS
+from blotter.schemas import CSV_INCIDENT_COLUMNS, MESSAGE_INCIDENT_COLUMNS
 from blotter.session import use_utc
 from blotter.sources import incident_csv, incident_messages, offense_codes
 
@@ -490,6 +490,25 @@ def latest_incident_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def latest_message_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest decoded message of every incident ID.
+
+    Producers retry and correct incidents by sending them again, so
+    analytics that count each incident once take its latest message in
+    arrival order (ties by partition and offset).  ``messages`` counts the
+    decoded messages of that ID.  Messages without an ID are left out.
+    """
+    decoded = incident_message_decode(spark, tables_dir).where(F.col("id").isNotNull())
+    others = [c for c in MESSAGE_INCIDENT_COLUMNS if c != "id"]
+    newest = decoded.groupBy("id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.max_by(F.struct(*others), F.struct("broker_ts", "kafka_partition", "kafka_offset")).alias("_newest"),
+    )
+    return newest.select(
+        *[F.col(c) if c == "id" else F.col(f"_newest.{c}") for c in MESSAGE_INCIDENT_COLUMNS], "messages"
+    )
+
+
 def incident_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident IDs whose arrest or domestic flag differs between their messages.
 

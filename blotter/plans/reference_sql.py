@@ -442,6 +442,16 @@ SELECT source_file, id, case_number, occurred_at, block, iucr, primary_type, des
        timezone('UTC', file_modified) AS file_modified, versions
 FROM ranked WHERE newest = 1"""
 
+LATEST_MESSAGE_VERSIONS_SQL = f"""WITH {_MESSAGES_DECODED},
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS messages,
+         row_number() OVER (PARTITION BY id ORDER BY broker_ts DESC, kafka_partition DESC, kafka_offset DESC) AS newest
+  FROM msg_ok WHERE id IS NOT NULL
+)
+SELECT kafka_partition, kafka_offset, broker_ts, id, case_number, occurred_at, block, iucr, primary_type,
+       description, location_description, arrest, domestic, beat, district, ward, community_area, fbi_code, messages
+FROM ranked WHERE newest = 1"""
+
 INCIDENT_CORRECTIONS_SQL = f"""WITH {_MESSAGES_DECODED},
 ordered AS (
   SELECT id, broker_ts, arrest, domestic,
@@ -503,4 +513,5 @@ def reference_sql() -> dict[str, str]:
         "window_report_pane_lines": WINDOW_REPORT_PANE_LINES_SQL,
         "latest_incident_versions": LATEST_INCIDENT_VERSIONS_SQL,
         "incident_corrections": INCIDENT_CORRECTIONS_SQL,
+        "latest_message_versions": LATEST_MESSAGE_VERSIONS_SQL,
     }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -56,3 +57,7 @@ def test_odd_tables_match_reference_sql(spark, data_dir, name):
 def test_odd_lookup_with_repeated_codes_fails(spark, data_dir):
     with pytest.raises(InvalidLookup):
         batch.district_counts(spark, f"{data_dir}/odd")
+
+
+def test_as_of_far_after_the_data_reports_nothing(spark, small):
+    assert batch.as_of_district_stats(spark, small, as_of=datetime(2040, 1, 1)).count() == 0

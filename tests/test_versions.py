@@ -87,3 +87,8 @@ def test_newest_version_and_corrections(spark, scratch):
         "7": (3, datetime(2022, 1, 10, 1), datetime(2022, 2, 10), False, True, False, False),
         "9": (2, datetime(2022, 1, 12), datetime(2022, 1, 13), False, False, False, True),
     }
+
+    newest = {r["id"]: r for r in batch.latest_message_versions(spark, scratch).collect()}
+    assert sorted(newest) == ["7", "8", "9"]
+    assert newest["7"]["messages"] == 3 and newest["7"]["arrest"] is True and newest["7"]["kafka_offset"] == 2
+    assert newest["9"]["kafka_offset"] == 5 and newest["9"]["domestic"] is True

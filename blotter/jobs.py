@@ -74,7 +74,7 @@ def batch_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     metrics of that same pass, so nothing is cached or shuffled and the
     reports are built from 26 numbers.
     """
-    parsed = incident_csv.parse_incident_lines(_lines(spark, args.lines, args.lines_format))
+    parsed = incident_csv.parse_incident_lines(_lines(spark, args.lines, args.lines_format), args.source_zone)
     kept = F.col("reason").isNull()
     hour = hour_of_day(F.col("occurred_at"))
     location = F.col("location_description")
@@ -228,6 +228,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--out", required=True, help="output folder (shared by all executors)")
     p.add_argument("--lines", help="export files (folder or glob), or a stored line table")
     p.add_argument("--lines-format", choices=["text", "table"], default="text")
+    p.add_argument(
+        "--source-zone",
+        default="UTC",
+        help="time zone the export times are written in; hours are reported in UTC",
+    )
     p.add_argument("--messages", help="stored topic dump (parquet) for batch jobs")
     p.add_argument("--lookup", help="offense-code lookup file, or a stored table of its lines")
     p.add_argument("--lookup-format", choices=["text", "table"], default="text")

@@ -105,10 +105,9 @@ def _text_value(value: Column, kind: Column) -> Column:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode every message; rejected ones get a ``reason``, decoded ones a null one.
 
-    ``messages`` has the topic columns ``kafka_partition``, ``kafka_offset``,
-    ``broker_ts`` and ``msg_value`` (others are carried along untouched).
-    The result has the position columns, ``msg_key``, ``msg_value``,
-    ``reason`` and the typed incident columns.
+    ``messages`` has the topic-table columns ``kafka_partition``,
+    ``kafka_offset``, ``broker_ts``, ``msg_key`` and ``msg_value``.  The
+    result keeps them and adds ``reason`` and the typed incident columns.
     """
     text = F.col("msg_value").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.lit(_SENTINEL_JSON), F.lit("]")))

@@ -100,3 +100,10 @@ def test_file_fed_report_ingest_and_counts_jobs(spark, scratch):
     snapshots = glob.glob(f"{scratch}/hours/counts/batch_id=*")
     newest = max(snapshots, key=lambda path: int(path.rsplit("=", 1)[1]))
     assert sorted(tuple(r) for r in spark.read.parquet(newest).collect()) == [(8, 1), (12, 1)]
+
+
+def test_batch_reports_in_a_source_zone(spark, scratch):
+    _write(f"{scratch}/exports/a.csv", GOLDEN_LINES)
+    jobs.main(["batch-reports", "--lines", f"{scratch}/exports", "--out", f"{scratch}/out", "--source-zone", "America/Chicago"])
+    # Chicago is six hours behind UTC in January: noon becomes 18:00 UTC, 11 PM becomes 05:00.
+    assert _text(f"{scratch}/out/hourly_report") == ["Hour:18 Count:3", "Hour:5 Count:2", "Hour:6 Count:1"]

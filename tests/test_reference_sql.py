@@ -61,3 +61,10 @@ def test_odd_lookup_with_repeated_codes_fails(spark, data_dir):
 
 def test_as_of_far_after_the_data_reports_nothing(spark, small):
     assert batch.as_of_district_stats(spark, small, as_of=datetime(2040, 1, 1)).count() == 0
+
+
+def test_enrichment_keeps_one_row_per_decoded_message(spark, small):
+    decoded = batch.incident_message_decode(spark, small)
+    enriched = batch.enrich_index_code(spark, small)
+    assert enriched.count() == decoded.count()
+    assert enriched.select("kafka_partition", "kafka_offset").distinct().count() == decoded.count()

@@ -194,3 +194,68 @@ def test_landed_csv_files_read_once(spark, scratch):
     assert typed["1"]["source_file"].endswith("a.csv")
     reasons = sorted(r["reason"] for r in ingest.quarantined_lines(table).collect())
     assert reasons == ["bad_date", "bad_date", "too_few_fields"]
+
+
+class _FailOnce(district_report.PanePublisher):
+    """Publisher that fails one batch after upserting the table, as a crash would."""
+
+    def __init__(self, paths, fail_batch: int):
+        super().__init__(paths)
+        self.fail_batch = fail_batch
+        self.failed = False
+
+    def write_panes(self, panes, batch_id):
+        if batch_id == self.fail_batch and not self.failed:
+            self.failed = True
+            raise RuntimeError("made-up failure after the table upsert")
+        super().write_panes(panes, batch_id)
+
+
+def _outputs(spark, paths):
+    table = sorted(tuple(r) for r in district_report.current_table(spark, paths).collect())
+    panes = sorted(tuple(r) for r in spark.read.schema(district_report.PANES_SCHEMA).parquet(paths.panes).collect())
+    lines = sorted(tuple(r) for r in spark.read.text(paths.lines).collect())
+    return table, panes, lines
+
+
+def test_replayed_batch_leaves_the_same_outputs(spark, scratch):
+    codes = load_offense_codes(code_lines_frame(spark, LOOKUP))
+    topic = f"{scratch}/topic"
+    start = datetime(2022, 6, 1)
+    for part in range(3):
+        records = [
+            (part * 20 + n, start + timedelta(days=3 * part, hours=n), message(start + timedelta(days=3 * part, hours=n - 30)))
+            for n in range(20)
+        ]
+        land_topic_file(topic, f"p{part}", records)
+
+    results = []
+    for label, fail_batch in (("clean", None), ("crash", 1)):
+        run = RunFolders(f"{scratch}/{label}")
+        ingest_topic(spark, sources.stored_topic_stream(spark, topic, max_files_per_trigger=1), run)
+        schema = spark.read.parquet(run.ingest_table).schema
+        records = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(run.ingest_table)
+        updates = district_report.window_updates(records, codes, "broker_ts", F.col("outcome") == ingest.DECODED)
+        publisher = _FailOnce(run.report, fail_batch if fail_batch is not None else -1)
+
+        def start_query():
+            return (
+                updates.writeStream.outputMode("update")
+                .foreachBatch(publisher)
+                .option("checkpointLocation", run.checkpoint("report"))
+                .trigger(availableNow=True)
+                .start()
+            )
+
+        try:
+            start_query().awaitTermination()
+        except Exception:
+            assert fail_batch is not None and publisher.failed
+            start_query().awaitTermination()
+        assert publisher.failed == (fail_batch is not None)
+        assert spark.read.schema(district_report.CLOCK_SCHEMA).parquet(run.report.clock).count() == 3
+        results.append(_outputs(spark, run.report))
+
+    clean, crashed = results
+    assert clean[0] and clean[1] and clean[2]
+    assert crashed == clean

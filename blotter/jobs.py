@@ -21,7 +21,7 @@ Jobs
     Running counts kept current from the topic.
 
 Outputs and checkpoints go under ``--out``, which must be a folder every
-executor can reach.  Streaming jobs run until stopped, or with ``--once``
+executor can reach.  Batch jobs refuse to write over existing outputs.  Streaming jobs run until stopped, or with ``--once``
 until everything available has been processed.
 """
 
@@ -85,9 +85,7 @@ def batch_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     ]
     counts = Observation("report counts")
     observed = parsed.observe(counts, *metrics)
-    observed.where(~kept).select("source_file", "line", "reason").write.mode("overwrite").parquet(
-        f"{args.out}/quarantine"
-    )
+    observed.where(~kept).select("source_file", "line", "reason").write.parquet(f"{args.out}/quarantine")
     totals = counts.get
     hours = spark.createDataFrame(
         [(h, totals[f"hour_{h}"]) for h in range(24) if totals[f"hour_{h}"]], "hour int, total bigint"
@@ -111,9 +109,7 @@ def batch_district_report(spark: SparkSession, args: argparse.Namespace) -> None
     codes = _codes(spark, args.lookup, args.lookup_format)
     decoded_table = f"{args.out}/ingested"
     messages = spread_for_parsing(incident_messages.message_table(spark, args.messages))
-    ingest.ingested_messages(messages).write.mode(
-        "overwrite"
-    ).partitionBy("outcome").parquet(decoded_table)
+    ingest.ingested_messages(messages).write.partitionBy("outcome").parquet(decoded_table)
     decoded = ingest.typed_messages(spark.read.parquet(decoded_table))
     enriched = enrich.attach_index_code(decoded, codes)
     stats = counters.rates(windows.window_counters(enriched), "window_start", "window_end", "district")
@@ -121,9 +117,7 @@ def batch_district_report(spark: SparkSession, args: argparse.Namespace) -> None
         reports.window_line().alias("line"),
         reports.window_folder(F.col("window_start")).alias("window_start_date"),
     )
-    lines.repartition("window_start_date").write.mode("overwrite").partitionBy("window_start_date").text(
-        f"{args.out}/report"
-    )
+    lines.repartition("window_start_date").write.partitionBy("window_start_date").text(f"{args.out}/report")
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -63,9 +63,10 @@ def write_single_text_file(lines: DataFrame, path: str, *order: Column | str) ->
     """Write a small, already aggregated report as one text file, in order.
 
     Only for results whose size is bounded by construction (24 hours, two
-    school types): everything passes through a single task.
+    school types): everything passes through a single task.  An existing
+    ``path`` is an error, never overwritten.
     """
     single = lines.repartition(1)
     if order:
         single = single.sortWithinPartitions(*order)
-    single.select("line").write.mode("overwrite").text(path)
+    single.select("line").write.text(path)

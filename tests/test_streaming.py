@@ -259,3 +259,43 @@ def test_replayed_batch_leaves_the_same_outputs(spark, scratch):
     clean, crashed = results
     assert clean[0] and clean[1] and clean[2]
     assert crashed == clean
+
+
+def test_file_fed_report_over_landing_files(spark, scratch):
+    codes = load_offense_codes(code_lines_frame(spark, LOOKUP))
+    landing, run = f"{scratch}/landing", RunFolders(f"{scratch}/run")
+    os.makedirs(landing)
+    header = "ID,Case Number,Date,Block,IUCR,Primary Type,Description,Location Description,Arrest,Domestic,Beat,District,Ward,Community Area,FBI Code"
+
+    def export(day: int, month: int, district: str, arrest: str) -> str:
+        """A made-up export line."""
+        return f"{day},C,{month:02d}/{day:02d}/2022 03:00:00 PM,B,0110,NARCOTICS,D,S,{arrest},false,0111,{district},1,1,06"
+
+    files = [
+        ("jan.csv", datetime(2022, 2, 1), [export(d, 1, "001", "true") for d in (3, 4, 9)]),
+        ("feb.csv", datetime(2022, 3, 1), [export(d, 2, "002", "false") for d in (1, 2)] + [export(20, 1, "001", "false")]),
+        ("late.csv", datetime(2023, 1, 20), [export(5, 1, "001", "true"), export(1, 3, "002", "true")]),
+    ]
+    for name, landed, rows in files:
+        path = f"{landing}/{name}"
+        with open(path, "w") as handle:
+            handle.write("\n".join([header, *rows]) + "\n")
+        stamp = landed.replace(tzinfo=timezone.utc).timestamp()
+        os.utime(path, (stamp, stamp))
+        ingest_lines(spark, sources.landed_csv_stream(spark, landing), run)
+        report_from_ingested(spark, run, codes, "file_modified", F.col("outcome") == ingest.KEPT)
+
+    table = ingest.read_ingested(spark, run.ingest_table)
+    kept = table.where(F.col("outcome") == ingest.KEPT)
+    enriched = enrich.attach_index_code(kept, codes)
+    clock = table.agg(F.max("file_modified")).scalar()
+    expected = counters.rates(
+        windows.window_counters_with_lateness(enriched, "file_modified").where(F.col("window_end") <= clock),
+        "window_start", "window_end", "district",
+    )
+    got = district_report.latest_panes(spark, run.report)
+    assert expected.count() > 0
+    assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
+    # The line landing on 2023-01-20 for 2022-01-05 is too late for windows ending before 2022-01-20.
+    late_window = got.where((F.col("district") == "001") & (F.col("window_start") == datetime(2022, 1, 5))).first()
+    assert late_window["total"] == 1

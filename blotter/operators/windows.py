@@ -47,7 +47,7 @@ def assign_windows(
     size: timedelta = WINDOW_SIZE,
     slide: timedelta = WINDOW_SLIDE,
 ) -> DataFrame:
-    """One row per input row and window containing ``ts``.
+    """One row per input row and window containing ``ts``, using Spark's sliding ``window``.
 
     Adds ``window_start`` and ``window_end``.  Rows with a null ``ts`` get
     no window.
@@ -55,17 +55,12 @@ def assign_windows(
     size_us, slide_us = micros(size), micros(slide)
     if size_us <= 0 or slide_us <= 0:
         raise ValueError("window size and slide must be positive")
-    candidates = -(-size_us // slide_us)
-    us = F.unix_micros(F.col(ts))
-    latest_start = us - F.pmod(us, F.lit(slide_us))
-    spread = df.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(candidates - 1))).alias("_k")
-    ).withColumn("_start", latest_start - F.col("_k") * F.lit(slide_us))
-    inside = spread.where(F.col("_start") + F.lit(size_us) > us)
-    return inside.select(
+    window = F.window(F.col(ts), f"{size_us} microseconds", f"{slide_us} microseconds")
+    spread = df.select("*", window.alias("_window"))
+    return spread.select(
         *df.columns,
-        F.timestamp_micros(F.col("_start")).alias("window_start"),
-        F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
+        F.col("_window.start").alias("window_start"),
+        F.col("_window.end").alias("window_end"),
     )
 
 

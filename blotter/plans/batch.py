@@ -369,6 +369,44 @@ def batch_district_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counters.rates(counted, "window_start", "window_end", "district")
 
 
+def district_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district and window, how each rate moved since the window a day earlier.
+
+    Each row of the window statistics is joined to the same district's
+    window that started one day before; ``previous_total`` and the four
+    ``change_*`` columns are null when that window had no incident.
+    Changes are taken in whole hundredths of a percent, so they are exact
+    (66.67 - 33.33 gives 33.34).  A district has one row per window, so the
+    join grows with the calendar, not with the data.
+    """
+    stats = batch_district_report(spark, tables_dir)
+    rates = ["pct_arrests", "pct_domestic", "pct_index", "pct_narcotics"]
+    previous = stats.select(
+        (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_start"),
+        "district",
+        F.col("total").alias("previous_total"),
+        *[F.col(rate).alias(f"_previous_{rate}") for rate in rates],
+    )
+    joined = stats.join(previous, on=["window_start", "district"], how="left")
+
+    def hundredths(column: Column) -> Column:
+        return F.round(column * 100).cast("bigint")
+
+    return joined.select(
+        "window_start",
+        "window_end",
+        "district",
+        "total",
+        "previous_total",
+        *[
+            ((hundredths(F.col(rate)) - hundredths(F.col(f"_previous_{rate}"))) / F.lit(100.0)).alias(
+                "change_" + rate.removeprefix("pct_")
+            )
+            for rate in rates
+        ],
+    )
+
+
 def format_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report lines of the batch window statistics."""
     stats = batch_district_report(spark, tables_dir)

@@ -364,6 +364,17 @@ counted AS (SELECT window_start, window_end, district, {_COUNTERS} FROM windowed
 rated AS (SELECT window_start, window_end, district, total, {_RATES} FROM counted)
 SELECT window_start, district, {_WINDOW_LINE} AS line FROM rated"""
 
+DISTRICT_TREND_SQL = f"""WITH {_ENRICHED},
+{_WINDOWED.format(source="enriched")},
+counted AS (SELECT window_start, window_end, district, {_COUNTERS} FROM windowed GROUP BY 1, 2, 3),
+rated AS (SELECT window_start, window_end, district, total, {_RATES} FROM counted)
+SELECT c.window_start, c.window_end, c.district, c.total, p.total AS previous_total,
+       (round(c.pct_arrests * 100)::BIGINT - round(p.pct_arrests * 100)::BIGINT) / 100.0 AS change_arrests,
+       (round(c.pct_domestic * 100)::BIGINT - round(p.pct_domestic * 100)::BIGINT) / 100.0 AS change_domestic,
+       (round(c.pct_index * 100)::BIGINT - round(p.pct_index * 100)::BIGINT) / 100.0 AS change_index,
+       (round(c.pct_narcotics * 100)::BIGINT - round(p.pct_narcotics * 100)::BIGINT) / 100.0 AS change_narcotics
+FROM rated c LEFT JOIN rated p ON p.district = c.district AND p.window_start + INTERVAL 1 DAY = c.window_start"""
+
 LATE_DROPPED_ASSIGNMENTS_SQL = f"""WITH {_ENRICHED},
 {_WINDOWED.format(source="enriched")}
 SELECT kafka_partition, kafka_offset, district, occurred_at, broker_ts, window_start, window_end FROM windowed
@@ -514,4 +525,5 @@ def reference_sql() -> dict[str, str]:
         "latest_incident_versions": LATEST_INCIDENT_VERSIONS_SQL,
         "incident_corrections": INCIDENT_CORRECTIONS_SQL,
         "latest_message_versions": LATEST_MESSAGE_VERSIONS_SQL,
+        "district_trend": DISTRICT_TREND_SQL,
     }

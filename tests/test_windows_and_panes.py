@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from blotter.operators import counters, enrich, panes, windows
+from blotter.plans import reports
 from blotter.sources.incident_csv import kept_incidents, parse_incident_lines
 from blotter.sources.offense_codes import load_offense_codes
 from blotter.streaming.district_report import _window_slots
@@ -199,3 +200,18 @@ def test_stream_window_slots_match_spark_windows(spark):
         spark_windows = df.select("i", F.window("occurred_at", *text).alias("w"))
         theirs = sorted((r["i"], r["w"]["start"], r["w"]["end"]) for r in spark_windows.collect())
         assert ours == theirs
+
+
+def test_golden_report_line(spark):
+    kept = kept_incidents(parse_incident_lines(lines_frame(spark, GOLDEN_LINES)))
+    codes = load_offense_codes(code_lines_frame(spark, LOOKUP))
+    stats = counters.rates(
+        windows.window_counters(enrich.attach_index_code(kept, codes)), "window_start", "window_end", "district"
+    )
+    first = stats.where((F.col("district") == "001") & (F.col("window_start") == datetime(2022, 1, 4)))
+    line = first.select(reports.window_line().alias("line")).first()["line"]
+    assert line == (
+        "[2022-01-04T00:00:00.000Z : 2022-01-11T00:00:00.000Z] 001 : CrimeCombine.CrimeFinal(totalCrimes=2, "
+        "percentageArrests=100.0, percentageDomestic=50.0, percentageFBI=50.0, percentageNarcotics=50.0)"
+    )
+    assert first.select(reports.window_folder(F.col("window_start"))).first()[0] == "2022-01-04"

@@ -68,3 +68,22 @@ def test_enrichment_keeps_one_row_per_decoded_message(spark, small):
     enriched = batch.enrich_index_code(spark, small)
     assert enriched.count() == decoded.count()
     assert enriched.select("kafka_partition", "kafka_offset").distinct().count() == decoded.count()
+
+
+def test_reject_summary_adds_up_to_each_table(spark, small):
+    summary = {(r["source"], r["reason"]): r["row_count"] for r in batch.reject_summary(spark, small).collect()}
+    lines = spark.read.parquet(f"{small}/incident_lines.parquet").count()
+    messages = spark.read.parquet(f"{small}/incident_messages.parquet").count()
+    assert sum(n for (source, _), n in summary.items() if source == "incident_lines") == lines
+    assert sum(n for (source, _), n in summary.items() if source == "incident_messages") == messages
+
+
+def test_file_summary_adds_up_per_file(spark, small):
+    for row in batch.file_ingest_summary(spark, small).collect():
+        assert row["kept"] + row["too_few_fields"] + row["bad_date"] == row["lines"]
+
+
+def test_window_totals_are_seven_per_message(spark, small):
+    decoded = batch.incident_message_decode(spark, small).count()
+    totals = batch.merge_daily_counts(spark, small).agg({"total": "sum"}).first()[0]
+    assert totals == 7 * decoded

@@ -33,8 +33,14 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     over that many partitions before parsing.  Large inputs already have
     more splits than cores, and are left as they are.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD (Spark Connect)
+        # keep the scan as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 

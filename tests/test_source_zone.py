@@ -1,4 +1,4 @@
-"""Daylight-saving rules against Python's time-zone database, on made-up lines."""
+"""Daylight-saving rules against Python's time-zone database, on made-up lines and on stored tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,6 @@
-"""Submittable jobs: ``spark-submit blotter/jobs.py <job> [options]``.
+"""Submittable jobs: ``spark-submit --py-files blotter.zip blotter/jobs.py <job> [options]``.
+
+Locally, ``python -m blotter.jobs <job> [options]`` runs the same jobs.
 
 Jobs
 ----

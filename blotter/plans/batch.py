@@ -293,6 +293,33 @@ def future_dated_messages(
     )
 
 
+# Arrival-delay bands, upper bounds exclusive, in the order a report lists them.
+DELAY_BANDS = [
+    ("within_hour", timedelta(hours=1)),
+    ("within_day", timedelta(days=1)),
+    ("within_week", timedelta(days=7)),
+    ("within_year", timedelta(days=365)),
+]
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages per district and band of arrival delay.
+
+    The delay is arrival time minus event time.  Bands: ``before_event``
+    (arrived before the event time, from clock skew or mistyped dates),
+    ``within_hour``, ``within_day``, ``within_week``, ``within_year`` and
+    ``later``; each upper bound is exclusive.  Sizing the allowed lateness
+    starts from this profile.
+    """
+    decoded = incident_message_decode(spark, tables_dir)
+    delay = F.unix_micros(F.col("broker_ts")) - F.unix_micros(F.col("occurred_at"))
+    band = F.when(delay < 0, F.lit("before_event"))
+    for name, bound in DELAY_BANDS:
+        band = band.when(delay < F.lit(windows.micros(bound)), F.lit(name))
+    band = band.otherwise(F.lit("later"))
+    return decoded.groupBy("district", band.alias("delay_band")).agg(F.count(F.lit(1)).alias("incidents"))
+
+
 # --- Code lookup and enrichment ------------------------------------------------
 
 

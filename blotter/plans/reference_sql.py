@@ -375,6 +375,18 @@ SELECT c.window_start, c.window_end, c.district, c.total, p.total AS previous_to
        (round(c.pct_narcotics * 100)::BIGINT - round(p.pct_narcotics * 100)::BIGINT) / 100.0 AS change_narcotics
 FROM rated c LEFT JOIN rated p ON p.district = c.district AND p.window_start + INTERVAL 1 DAY = c.window_start"""
 
+LATE_ARRIVAL_PROFILE_SQL = f"""WITH {_MESSAGES_DECODED},
+delays AS (SELECT district, epoch_us(broker_ts) - epoch_us(occurred_at) AS delay FROM msg_ok)
+SELECT district,
+       CASE WHEN delay < 0 THEN 'before_event'
+            WHEN delay < 3600 * 1000000::BIGINT THEN 'within_hour'
+            WHEN delay < 86400 * 1000000::BIGINT THEN 'within_day'
+            WHEN delay < 7 * 86400 * 1000000::BIGINT THEN 'within_week'
+            WHEN delay < 365 * 86400 * 1000000::BIGINT THEN 'within_year'
+            ELSE 'later' END AS delay_band,
+       count(*) AS incidents
+FROM delays GROUP BY 1, 2"""
+
 LATE_DROPPED_ASSIGNMENTS_SQL = f"""WITH {_ENRICHED},
 {_WINDOWED.format(source="enriched")}
 SELECT kafka_partition, kafka_offset, district, occurred_at, broker_ts, window_start, window_end FROM windowed
@@ -526,4 +538,5 @@ def reference_sql() -> dict[str, str]:
         "incident_corrections": INCIDENT_CORRECTIONS_SQL,
         "latest_message_versions": LATEST_MESSAGE_VERSIONS_SQL,
         "district_trend": DISTRICT_TREND_SQL,
+        "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
     }

@@ -16,7 +16,7 @@ BATCH_QUERIES = [
     "sliding_window_assignment", "batch_district_report", "format_window_report", "district_window_stats",
     "late_dropped_assignments", "as_of_district_stats", "closed_window_panes", "window_report_pane_lines",
     "reject_summary", "latest_incident_versions", "incident_corrections", "hourly_counts_sql",
-    "latest_message_versions", "district_trend",
+    "latest_message_versions", "district_trend", "late_arrival_profile",
 ]
 
 

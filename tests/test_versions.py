@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -92,3 +92,25 @@ def test_newest_version_and_corrections(spark, scratch):
     assert sorted(newest) == ["7", "8", "9"]
     assert newest["7"]["messages"] == 3 and newest["7"]["arrest"] is True and newest["7"]["kafka_offset"] == 2
     assert newest["9"]["kafka_offset"] == 5 and newest["9"]["domestic"] is True
+
+
+def test_late_arrival_bands_have_exclusive_upper_bounds(spark, scratch):
+    event = datetime(2022, 1, 10)
+    delays = [
+        timedelta(seconds=-1), timedelta(0), timedelta(minutes=59, seconds=59), timedelta(hours=1),
+        timedelta(days=1), timedelta(days=7), timedelta(days=365), timedelta(days=400),
+    ]
+    messages = [(i, event + d, message_at(event)) for i, d in enumerate(delays)]
+    write_tables(scratch, [("a.csv", event, export_line("1", "true", 5))], messages)
+    got = {r["delay_band"]: r["incidents"] for r in batch.late_arrival_profile(spark, scratch).collect()}
+    assert got == {
+        "before_event": 1, "within_hour": 2, "within_day": 1, "within_week": 1, "within_year": 1, "later": 2,
+    }
+
+
+def message_at(occurred: datetime) -> bytes:
+    """A made-up incident message at the given event time."""
+    return json.dumps(
+        {"ID": "1", "Date": occurred.strftime("%Y-%m-%d %H:%M:%S"), "Primary_Type": "THEFT", "District": "001",
+         "Arrest": False, "Domestic": False}
+    ).encode()

@@ -136,6 +136,7 @@ def _await(queries) -> None:
 
 
 def ingest_messages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decode the topic into the typed table and quarantine under ``--out``."""
     run = RunFolders(args.out)
     query = ingest.start_message_ingest(
         _topic(spark, args), run.ingest_table, run.checkpoint("ingest"), _trigger(args), spread=args.spread
@@ -144,6 +145,7 @@ def ingest_messages(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def ingest_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Parse export files landing in ``--landing`` into the typed table and quarantine."""
     run = RunFolders(args.out)
     lines = sources.landed_csv_stream(spark, args.landing, args.max_per_trigger)
     query = ingest.start_csv_ingest(lines, run.ingest_table, run.checkpoint("ingest"), _trigger(args), spread=args.spread)
@@ -170,12 +172,14 @@ def _run_report(spark: SparkSession, args: argparse.Namespace, records: DataFram
 
 
 def stream_district_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Window statistics from the topic, published as windows close and on late data."""
     _run_report(
         spark, args, _topic(spark, args), ingest.start_message_ingest, "broker_ts", F.col("outcome") == ingest.DECODED
     )
 
 
 def stream_district_report_from_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Window statistics from export files landing in a folder, by file time."""
     lines = sources.landed_csv_stream(spark, args.landing, args.max_per_trigger)
     _run_report(spark, args, lines, ingest.start_csv_ingest, "file_modified", F.col("outcome") == ingest.KEPT)
 
@@ -199,10 +203,12 @@ def _counts(spark: SparkSession, args: argparse.Namespace, keyed) -> None:
 
 
 def stream_hourly_counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hour-of-day counts kept current from the topic."""
     _counts(spark, args, running_counts.hour_key)
 
 
 def stream_school_counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """School-type counts kept current from the topic."""
     _counts(spark, args, running_counts.school_key)
 
 
@@ -219,6 +225,7 @@ JOBS = {
 
 
 def parser() -> argparse.ArgumentParser:
+    """Command-line options shared by all jobs."""
     p = argparse.ArgumentParser(prog="blotter.jobs", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("--out", required=True, help="output folder (shared by all executors)")
@@ -247,6 +254,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job from the command line."""
     args = parser().parse_args(argv)
     spark = _session(f"blotter-{args.job}")
     JOBS[args.job](spark, args)

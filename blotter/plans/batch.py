@@ -94,6 +94,7 @@ def is_school(location: Column) -> Column:
 
 
 def count_school_types(incidents: DataFrame) -> DataFrame:
+    """School incidents (location mentions SCHOOL) per school type."""
     schools = incidents.where(is_school(F.col("location_description")))
     return schools.groupBy(school_type(F.col("location_description")).alias("school_type")).agg(
         F.count(F.lit(1)).alias("total")

@@ -20,6 +20,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a stored table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -51,12 +52,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def incident_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored export lines."""
     return read_table(spark, tables_dir, "incident_lines")
 
 
 def incident_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored topic records."""
     return read_table(spark, tables_dir, "incident_messages")
 
 
 def offense_code_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored lines of the offense-code lookup file."""
     return read_table(spark, tables_dir, "offense_code_lines")

@@ -59,6 +59,7 @@ def _cores(spark: SparkSession) -> int:
 def ingest_topic(
     spark: SparkSession, topic: DataFrame, run: RunFolders, trigger: dict = ONCE, spread: int | None = None
 ) -> None:
+    """Run the topic ingest into the run's ingest table until it stops."""
     query = ingest.start_message_ingest(topic, run.ingest_table, run.checkpoint("ingest"), trigger, spread=spread)
     query.awaitTermination()
 
@@ -66,6 +67,7 @@ def ingest_topic(
 def ingest_lines(
     spark: SparkSession, lines: DataFrame, run: RunFolders, trigger: dict = ONCE, spread: int | None = None
 ) -> None:
+    """Run the export-line ingest into the run's ingest table until it stops."""
     query = ingest.start_csv_ingest(lines, run.ingest_table, run.checkpoint("ingest"), trigger, spread=spread)
     query.awaitTermination()
 

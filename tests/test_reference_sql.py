@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import collections
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
@@ -87,3 +87,17 @@ def test_window_totals_are_seven_per_message(spark, small):
     decoded = batch.incident_message_decode(spark, small).count()
     totals = batch.merge_daily_counts(spark, small).agg({"total": "sum"}).first()[0]
     assert totals == 7 * decoded
+
+
+def test_top_hours_keeps_the_k_busiest(spark, small):
+    everything = [(r["hour"], r["total"]) for r in batch.top_hours(spark, small).orderBy("rank").collect()]
+    top = [(r["hour"], r["total"], r["rank"]) for r in batch.top_hours(spark, small, k=5).orderBy("rank").collect()]
+    assert [(h, t) for h, t, _ in top] == everything[:5]
+    assert [rank for _, _, rank in top] == [1, 2, 3, 4, 5]
+
+
+def test_future_bound_is_a_parameter(spark, small):
+    default = batch.future_dated_messages(spark, small).count()
+    wide = batch.future_dated_messages(spark, small, bound=timedelta(days=3650)).count()
+    narrow = batch.future_dated_messages(spark, small, bound=timedelta(0)).count()
+    assert wide <= default <= narrow

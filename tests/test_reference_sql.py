@@ -101,3 +101,10 @@ def test_future_bound_is_a_parameter(spark, small):
     wide = batch.future_dated_messages(spark, small, bound=timedelta(days=3650)).count()
     narrow = batch.future_dated_messages(spark, small, bound=timedelta(0)).count()
     assert wide <= default <= narrow
+
+
+def test_batch_analysis_holds_both_reports(spark, small):
+    both = sorted((r["report"], r["line"]) for r in batch.batch_crime_analysis(spark, small).collect())
+    hours = [("hours", r["line"]) for r in batch.hourly_report(spark, small).collect()]
+    schools = [("schools", r["line"]) for r in batch.school_report(spark, small).collect()]
+    assert both == sorted(hours + schools)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm import language_model
 from blotter.llm.decontaminate import find_items
 from blotter.llm.frames import table
 from blotter.llm.inner_products import greatest_products
 from blotter.llm.licenses import find_licenses
+from blotter.llm.main_text import extract_main_text
+from blotter.llm.near_duplicates import near_duplicates
 from blotter.llm.packing import pack_documents
+from blotter.llm.repeated_passages import remove_repeats
 from blotter.llm.token_counts import count_tokens
+from blotter.llm.toxicity import score_toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -42,6 +47,48 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return greatest_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
+def _remainder(parts: int) -> Column:
+    """Deals documents out by their id, for holding some of them out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    labels = table(spark, tables_dir, "labels").where(_remainder(4) != 2)
+    scores = score_toxicity(table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates(table(spark, tables_dir, "documents"), threshold=0.8)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stand earlier in the corpus."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["past"] - run["start"])
+    return remove_repeats(table(spark, tables_dir, "documents"), length=100).select(
+        "doc_id",
+        (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a word model of six sevenths of them."""
+    documents = table(spark, tables_dir, "documents")
+    model = language_model.fit(documents.where(_remainder(7) != 2))
+    scores = language_model.score(documents, model)
+    return scores.select("doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of at most 2048 tokens, each with its place."""
     return pack_documents(table(spark, tables_dir, "documents"), tokenizer_path(), 2048)

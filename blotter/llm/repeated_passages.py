@@ -133,14 +133,16 @@ def _firsts(contents: DataFrame, length: int) -> DataFrame:
     return contents.mapInArrow(searched, "doc_id long, first long, past long")
 
 
-def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
     """Cut every byte that a string of ``length`` bytes covers which also starts earlier in the corpus.
 
     Earlier means in a document of a smaller id, or before in the same one.
     Texts are judged as given, not on what is left, and matches don't cross
     documents.  Returns ``doc_id``, ``kept`` (the bytes left, end to end) and
     ``removed`` (the maximal runs cut, each with ``start`` and ``past``).
-    Null texts count as empty.  Ids must be distinct.
+    Null texts count as empty.  Ids must be distinct.  With
+    ``whole_characters``, a character that would lose some of its bytes goes
+    whole, so that what is kept is text.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     anchors = _anchors(documents, length)
@@ -156,6 +158,9 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
             kept, removed = [], []
             for text, runs, firsts in zip(_texts(batch, 1), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 gone = _removed(len(text), runs or [], firsts or [], length)
+                if whole_characters and gone.any():
+                    character = np.cumsum((text & 0xC0) != 0x80) - 1
+                    gone = np.bincount(character, gone)[character] > 0
                 kept.append(text[~gone].tobytes() if gone.any() else text.tobytes())
                 edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).tolist()
                 removed.append([{"start": a, "past": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])

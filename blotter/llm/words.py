@@ -6,6 +6,7 @@ upper-case ASCII letters count as lower-case ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,15 +23,18 @@ NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BASE, _STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
-def _letters() -> np.ndarray:
-    """Maps each byte to itself in lower case, or to 0 outside words."""
-    kept = np.arange(256, dtype=np.uint8)
-    kept[65:91] += 32
-    kept[: ord("0")] = kept[ord("9") + 1 : ord("A")] = kept[ord("Z") + 1 : ord("a")] = kept[ord("z") + 1 : 128] = 0
-    return kept
+def _lower() -> np.ndarray:
+    """Every byte, upper-case ASCII letters as lower-case ones."""
+    table = np.arange(256, dtype=np.uint8)
+    table[ord("A") : ord("Z") + 1] += 32
+    return table
 
 
-LETTERS = _letters()
+LOWER = _lower()
+#: Bytes of words: digits, letters and all beyond ASCII.
+LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: Bytes of words that only white space separates.
+NOT_BLANK = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
 
 
 @lru_cache(maxsize=2)
@@ -46,6 +50,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _prints(sums: np.ndarray, down: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mixed((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+
+
 @dataclass
 class Words:
     """Every word's fingerprint, text number and place in the bytes; ``first[i]`` is the first word of text i."""
@@ -55,6 +63,13 @@ class Words:
     begin: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    between: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+
+    def prefixes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Fingerprints of the first ``size`` bytes of all longer words, and their texts."""
+        longer = self.end - self.begin > size
+        begin = self.begin[longer]
+        return (self.between(begin, begin + size) if len(begin) else begin.astype(np.uint64)), self.text[longer]
 
     def shingles(self, size: int = SHINGLE) -> np.ndarray:
         """Fingerprint of the ``size`` words from each word on; ``NONE`` where the text ends before."""
@@ -69,11 +84,10 @@ class Words:
         return out
 
 
-def words_of(column: pa.Array) -> Words:
-    """The words of a text column; null counts as empty."""
+def words_of(column: pa.Array, of: np.ndarray = LETTERS) -> Words:
+    """The words of a text column, runs of the bytes in ``of``; null counts as empty."""
     data, starts = packed_text(column)
-    letters = LETTERS[data]
-    inside = letters != 0
+    letters, inside = LOWER[data], of[data]
     edge = np.empty(len(data) + 1, bool)
     edge[0], edge[-1] = len(data) > 0 and inside[0], len(data) > 0 and inside[-1]
     edge[1:-1] = inside[1:] != inside[:-1]
@@ -88,8 +102,8 @@ def words_of(column: pa.Array) -> Words:
         return Words(none.astype(np.uint64), none, none, none, np.zeros(len(starts), np.int64))
     size = 1 << max(20, int(len(data)).bit_length())
     up, down = _powers(size)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters.astype(np.uint64) * up[: len(data)], dtype=np.uint64)])
-    hashes = mixed((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * up[: len(data)], dtype=np.uint64)])
+    hashes = _prints(sums, down, begin, end)
     first = np.searchsorted(begin, starts)
     text = np.searchsorted(starts, begin, "right") - 1
-    return Words(hashes, text, begin, end, first)
+    return Words(hashes, text, begin, end, first, lambda a, b: _prints(sums, down, a, b))

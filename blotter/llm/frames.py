@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.session import shared_dir
+from blotter.session import new_run_dir
 
 #: Bytes of text that a task holds in Python at once; one longer text is still taken whole.
 SLICE_BYTES = 8 << 20
@@ -19,9 +19,10 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """The same rows, stored in the cluster's shared checkpoint folder."""
-    shared_dir(frame.sparkSession)
-    return frame.checkpoint()
+    """The same rows, stored as a table in the cluster's shared checkpoint folder."""
+    folder = new_run_dir(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text_column: int = 1) -> Iterator[pa.RecordBatch]:

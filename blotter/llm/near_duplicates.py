@@ -6,9 +6,9 @@ text.  Two texts share a sketch if they hold the same shingles in the same
 order, which follows edit similarity more closely than set overlap does.
 
 Documents that share a sketch are not paired with each other.  Each group
-has a leader, and its members are aligned with the leader; those that don't
-match go on to a further round with a leader of their own, until no group has
-two members left.  Exact copies count as one text from the start.
+has a leader, and its members are aligned with the leader; those that end up
+in another class go on to a further round with leaders of their own, four
+times as many, until no group has two members left.  Exact copies count as one text from the start.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import cut_lineage, text_slices
@@ -145,7 +145,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Texts are alike if their shingles of five words, in order, are alike to
     ``threshold``; classes are what such links connect.  ``links`` counts the
-    document's links found to leaders of other texts.  Texts of fewer than
+    links found between the document's text and others.  Texts of fewer than
     five words, empty and null ones (which count as empty) only match exact
     copies.  Every row has its result, also rows that repeat.
     """
@@ -158,19 +158,28 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = cut_lineage(members.join(alone, ["function", "sketch"]))
     candidates = members.select("doc_id").distinct()
     texts = cut_lineage(documents.join(candidates, "doc_id").dropDuplicates(["doc_id"]))
-    found = None
+    found, classes, leading = None, None, 1
     while not members.isEmpty():
-        # Each function picks leaders in an order of its own, so a document meets several.
-        rank = F.struct(F.xxhash64("doc_id", "function"), F.col("doc_id"))
-        leaders = members.groupBy("function", "sketch").agg(F.min(rank)["doc_id"].alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-        followers = cut_lineage(members.join(leaders, ["function", "sketch"]).where("doc_id != leader"))
-        alike = cut_lineage(_aligned(followers.select("leader", "doc_id").distinct(), texts, threshold))
-        found = alike if found is None else found.union(alike)
-        members = cut_lineage(followers.join(alike, ["leader", "doc_id"], "left_anti").drop("leader"))
+        # Each function ranks documents in an order of its own, so a document meets several leaders.
+        rank = Window.partitionBy("function", "sketch").orderBy(F.xxhash64("doc_id", "function"), "doc_id")
+        first = members.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= leading)
+        leaders = first.select("function", "sketch", F.col("doc_id").alias("leader"), "rank")
+        facing = cut_lineage(members.join(leaders, ["function", "sketch"]).where("doc_id != leader"))
+        pairs = facing.select(F.greatest("leader", "doc_id").alias("doc_id"), F.least("leader", "doc_id").alias("leader")).distinct()
+        alike = _aligned(pairs, texts, threshold)
+        found = cut_lineage(alike if found is None else found.union(alike))
+        classes = connected(found.select(F.col("leader").alias("left"), F.col("doc_id").alias("right")))
+        # Leaders have met their whole group; others stay while some leader is of another class.
+        led = classes.select(F.col("doc_id").alias("leader"), F.col("class_id").alias("led"))
+        apart = facing.join(classes, "doc_id", "left").join(led, "leader", "left").where(~F.coalesce(F.col("class_id") == F.col("led"), F.lit(False)))
+        left = apart.select("function", "sketch", "doc_id").distinct().join(first, ["function", "sketch", "doc_id"], "left_anti")
+        sizes = left.groupBy("function", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        members = cut_lineage(left.join(sizes, ["function", "sketch"]))
+        leading *= 4
     if found is None:
-        found = copies.sparkSession.createDataFrame([], "leader long, doc_id long")
-    found = cut_lineage(found.distinct())
-    classes = connected(found.select(F.col("leader").alias("left"), F.col("doc_id").alias("right")))
-    links = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
+        found = documents.sparkSession.createDataFrame([], "leader long, doc_id long")
+        classes = documents.sparkSession.createDataFrame([], "doc_id long, class_id long")
+    ends = found.select("doc_id").union(found.select("leader"))
+    links = ends.groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
     known = copies.join(classes.withColumnRenamed("doc_id", "first"), "first", "left").join(links.withColumnRenamed("doc_id", "first"), "first", "left")
     return sketched.select("doc_id", "copy").join(known, "copy").select("doc_id", F.coalesce("class_id", "first").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))

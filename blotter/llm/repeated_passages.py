@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import packed_text, text_slices
+from blotter.llm.frames import cut_lineage, packed_text, text_slices
 from blotter.llm.suffix_array import common_prefixes, suffix_array
 from blotter.llm.words import mixed
 
@@ -96,16 +96,18 @@ def first_windows(ids: np.ndarray, starts: np.ndarray, contents: list[bytes], le
     order = suffix_array(data, length)
     order = order[fits[order]]
     group = np.cumsum(common_prefixes(data, order, length) < length)
-    stretch = np.searchsorted(begin, order, "right") - 1
-    doc, place = ids[stretch], starts[stretch] + inside[order]
-    earliest = np.lexsort((place, doc, group))
-    earliest = earliest[np.append(True, group[earliest][1:] != group[earliest][:-1])]
-    doc, place = doc[earliest], place[earliest]
-    along = np.lexsort((place, doc))
-    doc, place = doc[along], place[along]
-    edge = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)))
-    past = np.append(edge[1:], len(doc)) - 1
-    return zip(doc[edge].tolist(), place[edge].tolist(), (place[past] + 1).tolist(), strict=True)
+    # All windows stay but those that equal an earlier one.
+    tied = np.flatnonzero(np.bincount(group)[group] > 1)
+    stretch = np.searchsorted(begin, order[tied], "right") - 1
+    again = np.lexsort((starts[stretch] + inside[order[tied]], ids[stretch], group[tied]))
+    ordered = group[tied][again]
+    keep = fits
+    keep[order[tied][again[1:]][ordered[1:] == ordered[:-1]]] = False
+    edges = np.flatnonzero(np.diff(keep.astype(np.int8), prepend=0, append=0))
+    first, past = edges[::2], edges[1::2]  # no run goes on into the next stretch, whose end is too short for a window
+    stretch = np.searchsorted(begin, first, "right") - 1
+    place = starts[stretch] + inside[first]
+    return zip(ids[stretch].tolist(), place.tolist(), (place + past - first).tolist(), strict=True)
 
 
 def _firsts(contents: DataFrame, length: int) -> DataFrame:
@@ -117,7 +119,7 @@ def _firsts(contents: DataFrame, length: int) -> DataFrame:
 
         def kept() -> pa.RecordBatch:
             _, ids, starts, texts = zip(*held, strict=True)
-            columns = list(zip(*first_windows(np.array(ids), np.array(starts), list(texts), length), strict=True))
+            columns = list(zip(*first_windows(np.array(ids), np.array(starts), list(texts), length), strict=True)) or [[], [], []]
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "past"])
 
         for batch in batches:
@@ -147,7 +149,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     anchors = _anchors(documents, length)
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    marks = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("run", "anchor")).alias("runs"))
+    marks = cut_lineage(anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("run", "anchor")).alias("runs")))
     contents = _contents(documents.join(marks, "doc_id").select("doc_id", "text", "runs"), length)
     distinct = contents.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     firsts = _firsts(distinct.select("anchor", "first.doc_id", "first.start", "content").repartition("anchor").sortWithinPartitions("anchor"), length)

@@ -5,19 +5,22 @@ from __future__ import annotations
 import numpy as np
 
 
-def _keys(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place on, as numbers that sort like them.  ``data`` must have room behind its end."""
-    words = np.ndarray((len(data) - 7,), ">u8", data, 0, (1,))
-    return words[at].astype(np.uint64)
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number that sorts like them; zeros follow the end."""
+    keys = np.append(data.astype(np.uint64), np.zeros(8, np.uint64))
+    for width in (1, 2, 4):
+        keys[:-width] = (keys[:-width] << np.uint64(8 * width)) | keys[width:]
+    return keys
 
 
-def _sorted_directly(padded: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+def _sorted_directly(eight: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes in order of their first ``depth`` bytes, eight bytes at a time; only ties are looked at again."""
-    order = suffixes[np.argsort(_keys(padded, suffixes), kind="stable")]
+    keys = eight[suffixes]
+    order = np.argsort(keys)
+    keys, order = keys[order], suffixes[order]
     group = np.zeros(len(order), np.int64)
-    keys = _keys(padded, order)
     group[1:] = np.cumsum(keys[1:] != keys[:-1])
-    size = len(padded) - depth - 8
+    past = len(eight) - 1
     for offset in range(8, depth, 8):
         same = np.zeros(len(order), bool)
         same[1:] = group[1:] == group[:-1]
@@ -25,7 +28,7 @@ def _sorted_directly(padded: np.ndarray, suffixes: np.ndarray, depth: int) -> np
         tied = np.flatnonzero(same)
         if not len(tied):
             break
-        keys = _keys(padded, np.minimum(order[tied] + offset, size))
+        keys = eight[np.minimum(order[tied] + offset, past)]
         again = np.lexsort((keys, group[tied]))
         order[tied] = order[tied][again]
         keys, before = keys[again], group[tied]
@@ -48,13 +51,12 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     size = len(data)
     if not size:
         return np.empty(0, np.int64)
-    padded = np.concatenate([data, np.zeros(depth + 16, np.uint8)])
     differs = np.append(data[1:] != data[:-1], True)
     ends = np.flatnonzero(differs)
     end = ends[np.cumsum(differs) - differs]  # where each run of equal bytes ends
     following = np.append(data[1:], 0)[end]
     smaller = (data < following) & (end < size - 1)
-    direct = _sorted_directly(padded, np.flatnonzero(smaller), depth)
+    direct = _sorted_directly(eight_bytes(data), np.flatnonzero(smaller), depth)
     bounds = np.searchsorted(data[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[data[-1]].append(np.array([size - 1]))
@@ -81,11 +83,12 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """Bytes that each suffix in ``order`` shares with the one before it, up to ``depth``; 0 for the first."""
-    padded = np.concatenate([data, np.zeros(depth + 16, np.uint8)])
+    eight = eight_bytes(data)
+    past = len(eight) - 1
     shared = np.zeros(len(order), np.int64)
     open_at = np.arange(1, len(order))
     for offset in range(0, depth, 8):
-        left, right = _keys(padded, order[open_at - 1] + offset), _keys(padded, order[open_at] + offset)
+        left, right = (eight[np.minimum(order[at] + offset, past)] for at in (open_at - 1, open_at))
         apart = left ^ right
         done = apart != 0
         ended = open_at[done]

@@ -15,7 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import cut_lineage, packed_text, text_slices
@@ -115,20 +116,28 @@ def _firsts(contents: DataFrame, length: int) -> DataFrame:
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        volume = 0
+        volume, before = 0, None
 
         def kept() -> pa.RecordBatch:
-            _, ids, starts, texts = zip(*held, strict=True)
+            ids, starts, texts = zip(*held, strict=True)
             columns = list(zip(*first_windows(np.array(ids), np.array(starts), list(texts), length), strict=True)) or [[], [], []]
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "past"])
 
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if volume >= ARRAY_BYTES and row[0] != held[-1][0]:
+            # A content alone under its anchor equals no other, so all its windows are first ones.
+            alone = batch.column(4).to_numpy() == 1
+            single = batch.filter(pa.array(alone))
+            if single.num_rows:
+                start = single.column(2).to_numpy()
+                past = start + pc.binary_length(single.column(3)).to_numpy() - length + 1
+                yield pa.RecordBatch.from_arrays([single.column(1), single.column(2), pa.array(past.astype(np.int64))], ["doc_id", "first", "past"])
+            for anchor, *row in zip(*(c.to_pylist() for c in batch.filter(pa.array(~alone)).columns[:4]), strict=True):
+                if volume >= ARRAY_BYTES and anchor != before:
                     yield kept()
                     held, volume = [], 0
                 held.append(row)
-                volume += len(row[3])
+                volume += len(row[2])
+                before = anchor
         if held:
             yield kept()
 
@@ -152,7 +161,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     marks = cut_lineage(anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("run", "anchor")).alias("runs")))
     contents = _contents(documents.join(marks, "doc_id").select("doc_id", "text", "runs"), length)
     distinct = contents.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    firsts = _firsts(distinct.select("anchor", "first.doc_id", "first.start", "content").repartition("anchor").sortWithinPartitions("anchor"), length)
+    same = Window.partitionBy("anchor")
+    firsts = _firsts(distinct.select("anchor", "first.doc_id", "first.start", "content", F.count(F.lit(1)).over(same).alias("contents")), length)
     keeps = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias("keeps"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Column-level rules: field splitting, timestamps, flags, rounding, text."""
 
-from blotter.functions.csv_fields import SPLIT_LOOKAHEAD, field, quote_count, split_fields
+from blotter.functions.csv_fields import field, quote_count, split_fields
 from blotter.functions.timestamps import (
     day_start,
     hour_of_day,
@@ -14,7 +14,6 @@ from blotter.functions.timestamps import (
 from blotter.functions.values import contains_text, double_text, percentage, text_is_true
 
 __all__ = [
-    "SPLIT_LOOKAHEAD",
     "contains_text",
     "day_start",
     "double_text",

@@ -26,11 +26,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The split rule in its look-ahead form: a comma followed by an even number
-# of double quotes up to the end of the line.  Used by tests as the
-# definition that the scan below must reproduce.
-SPLIT_LOOKAHEAD = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 # One field (runs of non-comma, non-quote characters or complete quoted
 # runs) and the comma that ends it.  The two alternatives start with
 # different characters, so possessive quantifiers lose no match and spare

@@ -17,10 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year hour:minute:second AM|PM, single spaces, nothing around it.
-TWELVE_HOUR_SHAPE = r"^\d{1,2}/\d{1,2}/\d{1,4} \d{1,2}:\d{1,2}:\d{1,2} [AaPp][Mm]$"
+TWELVE_HOUR_SHAPE = r"^\d{1,2}/\d{1,2}/\d{1,4} \d{1,2}:\d{1,2}:\d{1,2} [AaPp][Mm]\z"
 
 # year-month-day hour:minute:second on a 24-hour clock.
-TWENTY_FOUR_HOUR_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
+TWENTY_FOUR_HOUR_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 
 SECONDS_PER_DAY = 86400
 

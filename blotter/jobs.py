@@ -131,8 +131,14 @@ def _topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _await(queries) -> None:
-    for query in queries:
-        query.awaitTermination()
+    """Wait until all streams have ended; if one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 def ingest_messages(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -166,7 +172,7 @@ def _run_report(spark: SparkSession, args: argparse.Namespace, records: DataFram
         report_from_ingested(spark, run, codes, arrival, usable)
         return
     ingesting = start(records, run.ingest_table, run.checkpoint("ingest"), _trigger(args), spread=args.spread)
-    updates = district_report.window_updates(ingested_stream(spark, run), codes, arrival, usable)
+    updates = district_report.window_updates(ingested_stream(spark, run, arrival), codes, arrival, usable)
     reporting = district_report.start_district_report(updates, run.report, run.checkpoint("report"), _trigger(args))
     _await([ingesting, reporting])
 

@@ -7,12 +7,12 @@ first, since all times in the data are UTC.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import hour_of_day, in_dst_gap, utc_wall_time
+from blotter.functions import day_start, hour_of_day, in_dst_gap, utc_day, utc_wall_time
 from blotter.functions.values import contains_text
 from blotter.operators import counters, enrich, panes, windows
 from blotter.plans import reports, tables
@@ -112,8 +112,6 @@ HOURLY_REPORT_STATEMENT = """
 SELECT hour(occurred_at) AS hour, count(*) AS total
 FROM {incidents}
 GROUP BY hour(occurred_at)
-ORDER BY total DESC, hour
-LIMIT 24
 """
 
 
@@ -123,7 +121,7 @@ def hourly_counts_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     The same counts as :func:`hourly_counts`, for users who keep their
     reports in SQL: the parsed incidents are passed to ``spark.sql`` as a
     named DataFrame argument, so the statement runs through the same
-    optimizer and the same plan.  Limiting to 24 rows never drops an hour.
+    optimizer and the same plan.
     """
     incidents = incident_csv_ingest(spark, tables_dir)
     return spark.sql(HOURLY_REPORT_STATEMENT, incidents=incidents)
@@ -400,22 +398,22 @@ def batch_district_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def district_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per district and window, how each rate moved since the window a day earlier.
 
-    Each row of the window statistics is joined to the same district's
-    window that started one day before; ``previous_total`` and the four
-    ``change_*`` columns are null when that window had no incident.
+    Each row of the window statistics is compared with the same district's
+    row before it; ``previous_total`` and the four ``change_*`` columns are
+    null unless that window started exactly one day earlier.
     Changes are taken in whole hundredths of a percent, so they are exact
-    (66.67 - 33.33 gives 33.34).  A district has one row per window, so the
-    join grows with the calendar, not with the data.
+    (66.67 - 33.33 gives 33.34).  A district has one row per window, so what
+    is sorted grows with the calendar, not with the data.
     """
     stats = batch_district_report(spark, tables_dir)
     rates = ["pct_arrests", "pct_domestic", "pct_index", "pct_narcotics"]
-    previous = stats.select(
-        (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_start"),
-        "district",
-        F.col("total").alias("previous_total"),
-        *[F.col(rate).alias(f"_previous_{rate}") for rate in rates],
+    order = Window.partitionBy("district").orderBy("window_start")
+    day_before = F.lag("window_start").over(order) == F.col("window_start") - F.expr("INTERVAL 1 DAY")
+    joined = stats.select(
+        "*",
+        F.when(day_before, F.lag("total").over(order)).alias("previous_total"),
+        *[F.when(day_before, F.lag(rate).over(order)).alias(f"_previous_{rate}") for rate in rates],
     )
-    joined = stats.join(previous, on=["window_start", "district"], how="left")
 
     def hundredths(column: Column) -> Column:
         return F.round(column * 100).cast("bigint")
@@ -456,6 +454,10 @@ def late_dropped_assignments(
     enriched = enriched_messages(spark, tables_dir).select(
         "kafka_partition", "kafka_offset", "district", "occurred_at", "broker_ts"
     )
+    # An incident's first window to end is that of its own day, so only those
+    # that arrived after that day and the lateness can be late for any.
+    day_end = day_start(F.date_add(utc_day(F.col("occurred_at")), 1))
+    enriched = enriched.where(~windows.counted_in_window(F.col("broker_ts"), day_end, lateness))
     assigned = windows.assign_windows(enriched)
     late = ~windows.counted_in_window(F.col("broker_ts"), F.col("window_end"), lateness)
     return assigned.where(late).select(
@@ -479,8 +481,11 @@ def as_of_district_stats(
 
     Messages that arrived by ``as_of`` count as arriving at ``as_of``; a
     window is reported when it has closed by then and did not end more than
-    ``lateness`` before.  ``as_of`` defaults to the latest arrival.
+    ``lateness`` before.  ``as_of`` defaults to the latest arrival; without a
+    time zone it is read as UTC.
     """
+    if as_of is not None and as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=timezone.utc)
     enriched = enriched_messages(spark, tables_dir)
     clock = F.lit(as_of).cast("timestamp") if as_of is not None else latest_arrival(spark, tables_dir)
     arrived = enriched.where(F.col("broker_ts") <= clock)

@@ -29,9 +29,9 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
 
     Parsing and decoding are CPU-bound and run where the rows are read.
     Parquet splits at row groups, so a file written as one large row group
-    is read by one task however big it is.  When a scan yields fewer
-    partitions than the default parallelism, rows are dealt round-robin
-    over that many partitions before parsing.  Large inputs already have
+    is read by one task however big it is.  When a scan yields at most a
+    quarter of the default parallelism in partitions, rows are dealt
+    round-robin over that many partitions before parsing.  Large inputs already have
     more splits than cores, and are left as they are.
     """
     try:
@@ -41,7 +41,7 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
         # Sessions without access to the underlying RDD (Spark Connect)
         # keep the scan as it is.
         return df
-    if splits < parallelism:
+    if splits * 4 <= parallelism:
         return df.repartition(parallelism)
     return df
 

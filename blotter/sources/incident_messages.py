@@ -102,6 +102,11 @@ def _text_value(value: Column, kind: Column) -> Column:
     return F.when(_present(kind) & ~_is_container(kind), F.try_variant_get(value, "$", "string"))
 
 
+# Epoch milliseconds of the years 1 to 9999.  Dates outside them would overflow
+# timestamps or the windows built on them, so such messages are rejected.
+DATE_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode every message; rejected ones get a ``reason``, decoded ones a null one.
 
@@ -188,7 +193,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.explode(
             F.array(
                 F.when(F.col("_date_parts").isNotNull(), timestamp_from_24h_parts(F.col("_date_parts"))).when(
-                    F.col("_date_millis").isNotNull(), F.timestamp_millis(F.col("_date_millis"))
+                    F.col("_date_millis").between(*DATE_MILLIS), F.timestamp_millis(F.col("_date_millis"))
                 )
             )
         ).alias("_date"),

@@ -33,6 +33,12 @@ class OffenseCodes:
 
     table: DataFrame
     rows: int
+    kept: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the stored map, so that the next load reads the lookup anew."""
+        if self.kept is not None:
+            self.kept.unpersist()
 
 
 def parse_offense_code_lines(lines: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def load_offense_codes(lines: DataFrame, materialize: bool = False) -> OffenseCo
         if repeated:
             problems.append(f"{repeated} repeated code line(s)")
         raise InvalidLookup("offense-code lookup rejected: " + "; ".join(problems))
-    return OffenseCodes(parsed.select("iucr", "index_code"), int(check["lines"]))
+    return OffenseCodes(parsed.select("iucr", "index_code"), int(check["lines"]), parsed if materialize else None)
 
 
 def lookup_line_table(spark, path: str) -> DataFrame:

@@ -72,10 +72,13 @@ def ingest_lines(
     query.awaitTermination()
 
 
-def ingested_stream(spark: SparkSession, run: RunFolders) -> DataFrame:
-    """The ingest table read back as a stream (committed files only, each once)."""
-    schema = spark.read.parquet(run.ingest_table).schema
-    return spark.readStream.schema(schema).parquet(run.ingest_table)
+def ingested_stream(spark: SparkSession, run: RunFolders, arrival: str = "broker_ts") -> DataFrame:
+    """The ingest table read back as a stream (committed files only, each once).
+
+    ``arrival`` is the column of arrival times, which tells a table of
+    messages from one of export lines.  The table may still be empty.
+    """
+    return spark.readStream.schema(ingest.table_schema(spark, arrival)).parquet(run.ingest_table)
 
 
 def report_from_ingested(
@@ -87,7 +90,7 @@ def report_from_ingested(
     trigger: dict = ONCE,
 ) -> None:
     """Window statistics over the ingest table, published batch by batch."""
-    updates = district_report.window_updates(ingested_stream(spark, run), codes, arrival, usable)
+    updates = district_report.window_updates(ingested_stream(spark, run, arrival), codes, arrival, usable)
     query = district_report.start_district_report(updates, run.report, run.checkpoint("report"), trigger)
     query.awaitTermination()
 
@@ -113,7 +116,7 @@ def incident_csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFram
         run,
         spread=_cores(spark),
     )
-    return ingest.typed_lines(ingest.read_ingested(spark, run.ingest_table))
+    return ingest.typed_lines(ingest.read_ingested(spark, run.ingest_table, "file_modified"))
 
 
 def _topic_report(spark: SparkSession, tables_dir: str, purpose: str) -> RunFolders:
@@ -127,7 +130,7 @@ def _topic_report(spark: SparkSession, tables_dir: str, purpose: str) -> RunFold
         usable = F.col("outcome") == ingest.DECODED
         report_from_ingested(spark, run, codes, "broker_ts", usable)
     finally:
-        codes.table.unpersist()
+        codes.release()
     return run
 
 
@@ -159,7 +162,7 @@ def stream_district_report_from_files(spark: SparkSession, tables_dir: str) -> D
         usable = F.col("outcome") == ingest.KEPT
         report_from_ingested(spark, run, codes, "file_modified", usable)
     finally:
-        codes.table.unpersist()
+        codes.release()
     return district_report.latest_panes(spark, run.report).select(*WINDOW_STATS_COLUMNS)
 
 
@@ -172,7 +175,7 @@ def counts_from_ingested(spark: SparkSession, run: RunFolders, keyed, trigger: d
     query.awaitTermination()
 
 
-def _topic_counts(spark: SparkSession, tables_dir: str, purpose: str, keyed) -> DataFrame:
+def _topic_counts(spark: SparkSession, tables_dir: str, purpose: str, keyed, schema: str) -> DataFrame:
     run = _folders(spark, purpose)
     ingest_topic(
         spark,
@@ -181,18 +184,18 @@ def _topic_counts(spark: SparkSession, tables_dir: str, purpose: str, keyed) ->
         spread=_cores(spark),
     )
     counts_from_ingested(spark, run, keyed)
-    return running_counts.latest_counts(spark, run.counts)
+    return running_counts.latest_counts(spark, run.counts, schema)
 
 
 def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour-of-day counts kept current while the topic is read."""
-    return _topic_counts(spark, tables_dir, "hourly-counts", running_counts.hour_key).select(
+    return _topic_counts(spark, tables_dir, "hourly-counts", running_counts.hour_key, "hour int, total long").select(
         F.col("hour").cast("int"), "total"
     )
 
 
 def stream_school_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """School-type counts kept current while the topic is read."""
-    return _topic_counts(spark, tables_dir, "school-counts", running_counts.school_key).select(
+    return _topic_counts(spark, tables_dir, "school-counts", running_counts.school_key, "school_type string, total long").select(
         "school_type", "total"
     )

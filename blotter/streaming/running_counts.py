@@ -58,21 +58,22 @@ def start_running_counts(
     return writer.start()
 
 
-def newest_snapshot(spark: SparkSession, path: str) -> str:
-    """Folder of the newest snapshot, found from folder names alone."""
+def newest_snapshot(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest snapshot, found from folder names alone; none before the first."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
     ids = [
         int(status.getPath().getName().split("=", 1)[1])
         for status in fs.listStatus(root)
         if status.isDirectory() and status.getPath().getName().startswith("batch_id=")
     ]
-    if not ids:
-        raise FileNotFoundError(f"no snapshot under {path}")
-    return f"{path}/batch_id={max(ids)}"
+    return f"{path}/batch_id={max(ids)}" if ids else None
 
 
-def latest_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The newest snapshot of a running count."""
-    return spark.read.parquet(newest_snapshot(spark, path))
+def latest_counts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest snapshot of a running count; no rows before the first one."""
+    newest = newest_snapshot(spark, path)
+    return spark.read.parquet(newest) if newest else spark.createDataFrame([], schema)

@@ -52,3 +52,13 @@ def messages_frame(spark: SparkSession, values: list, start: datetime = datetime
         raw = value.encode("utf-8") if isinstance(value, str) else value
         rows.append(("crimes", 0, offset, start, b"k", raw))
     return spark.createDataFrame(rows, INCIDENT_MESSAGES)
+
+
+def fields_of(line: str) -> list[str]:
+    """The split rule by its definition: a comma ends a field if an even number of quotes follows it."""
+    fields, start = [], 0
+    for at, letter in enumerate(line):
+        if letter == "," and line.count('"', at) % 2 == 0:
+            fields.append(line[start:at])
+            start = at + 1
+    return [*fields, line[start:]]

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from blotter.functions import SPLIT_LOOKAHEAD, split_fields
+from blotter.functions import split_fields
 from blotter.plans.batch import both_report_counts, count_hours, count_school_types, rank_hours
 from blotter.sources.incident_csv import kept_incidents, parse_incident_lines, rejected_lines
-from tests.conftest import lines_frame
+from tests.conftest import fields_of, lines_frame
 
 HEADER = (
     "ID,Case Number,Date,Block,IUCR,Primary Type,Description,Location Description,"
@@ -36,7 +35,7 @@ GOLDEN_LINES = [
 
 
 def lookahead_split(line: str) -> list[str]:
-    return re.split(SPLIT_LOOKAHEAD, line)
+    return fields_of(line)
 
 
 @settings(max_examples=25, deadline=None)

@@ -11,11 +11,11 @@ from zoneinfo import ZoneInfo
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from blotter.functions import SPLIT_LOOKAHEAD, in_dst_gap
+from blotter.functions import in_dst_gap
 from blotter.plans import batch
 from blotter.plans.batch import count_hours
 from blotter.sources.incident_csv import kept_incidents, parse_incident_lines
-from tests.conftest import lines_frame
+from tests.conftest import fields_of, lines_frame
 
 ZONE = "America/Chicago"
 
@@ -66,7 +66,7 @@ def _brute_kept_wall_times(path: str) -> list[tuple[str, str, datetime]]:
     shape = re.compile(r"(\d{1,2})/(\d{1,2})/(\d{1,4}) (\d{1,2}):(\d{1,2}):(\d{1,2}) ([AaPp][Mm])")
     kept = []
     for row in pq.read_table(path, columns=["source_file", "line"]).to_pylist():
-        fields = re.split(SPLIT_LOOKAHEAD, row["line"])
+        fields = fields_of(row["line"])
         if len(fields) < 15:
             continue
         m = shape.fullmatch(fields[2])

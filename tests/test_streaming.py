@@ -165,7 +165,7 @@ def test_running_counts_survive_restarts(spark, scratch):
         land_topic_file(topic, f"p{part}", records)
         ingest_topic(spark, sources.stored_topic_stream(spark, topic, max_files_per_trigger=1), run)
         counts_from_ingested(spark, run, running_counts.hour_key)
-    got = {r["hour"]: r["total"] for r in running_counts.latest_counts(spark, run.counts).collect()}
+    got = {r["hour"]: r["total"] for r in running_counts.latest_counts(spark, run.counts, "hour int, total long").collect()}
     expected = {r["hour"]: r["total"] for r in count_hours(decoded_incidents(decode_messages(spark.read.parquet(topic)))).collect()}
     assert got == expected and sum(got.values()) == 30
 

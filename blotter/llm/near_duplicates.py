@@ -140,6 +140,13 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _of_other_classes(facing: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows whose ``leader`` and ``doc_id`` aren't known to be of one class."""
+    led = classes.select(F.col("doc_id").alias("leader"), F.col("class_id").alias("led"))
+    both = facing.join(classes, "doc_id", "left").join(led, "leader", "left")
+    return both.where(~F.coalesce(F.col("class_id") == F.col("led"), F.lit(False))).select(*facing.columns)
+
+
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of every document: ``doc_id``, ``class_id`` (the least id in it) and ``links``.
 
@@ -160,19 +167,20 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = cut_lineage(documents.join(candidates, "doc_id").dropDuplicates(["doc_id"]))
     found, classes, leading = None, None, 1
     while not members.isEmpty():
-        # Each function ranks documents in an order of its own, so a document meets several leaders.
-        rank = Window.partitionBy("function", "sketch").orderBy(F.xxhash64("doc_id", "function"), "doc_id")
+        # One order for all functions, so that groups of the same texts have the same leaders.
+        rank = Window.partitionBy("function", "sketch").orderBy(F.xxhash64("doc_id"), "doc_id")
         first = members.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= leading)
         leaders = first.select("function", "sketch", F.col("doc_id").alias("leader"), "rank")
-        facing = cut_lineage(members.join(leaders, ["function", "sketch"]).where("doc_id != leader"))
+        facing = members.join(leaders, ["function", "sketch"]).where("doc_id != leader")
+        if classes is not None:
+            facing = _of_other_classes(facing, classes)
+        facing = cut_lineage(facing)
         pairs = facing.select(F.greatest("leader", "doc_id").alias("doc_id"), F.least("leader", "doc_id").alias("leader")).distinct()
         alike = _aligned(pairs, texts, threshold)
         found = cut_lineage(alike if found is None else found.union(alike))
         classes = connected(found.select(F.col("leader").alias("left"), F.col("doc_id").alias("right")))
         # Leaders have met their whole group; others stay while some leader is of another class.
-        led = classes.select(F.col("doc_id").alias("leader"), F.col("class_id").alias("led"))
-        apart = facing.join(classes, "doc_id", "left").join(led, "leader", "left").where(~F.coalesce(F.col("class_id") == F.col("led"), F.lit(False)))
-        left = apart.select("function", "sketch", "doc_id").distinct().join(first, ["function", "sketch", "doc_id"], "left_anti")
+        left = _of_other_classes(facing, classes).select("function", "sketch", "doc_id").distinct().join(first, ["function", "sketch", "doc_id"], "left_anti")
         sizes = left.groupBy("function", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
         members = cut_lineage(left.join(sizes, ["function", "sketch"]))
         leading *= 4

@@ -104,7 +104,7 @@ def incident_message_stream_ingest(spark: SparkSession, tables_dir: str) -> Data
         run,
         spread=_cores(spark),
     )
-    return ingest.typed_messages(ingest.read_ingested(spark, run.ingest_table))
+    return ingest.typed_messages(ingest.read_ingested(spark, run.ingest_table, "broker_ts"))
 
 
 def incident_csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ labelled with its occurrence in the text, and lists them as they stand in the
 text.  Two texts share a sketch if they hold the same shingles in the same
 order, which follows edit similarity more closely than set overlap does.
 
-Documents that share a sketch are not paired with each other.  Each group
-has a leader, and its members are aligned with the leader; those that end up
-in another class go on to a further round with leaders of their own, four
-times as many, until no group has two members left.  Exact copies count as one text from the start.
+Documents that share a sketch are not paired with each other.  Each group has
+a leader, its most typical text, and the members are aligned with it: copies
+that were changed here and there are closer to what they were made from than
+to each other.  Texts unlike their leaders get deeper sketches, which only
+closer texts share, and face more and more leaders until no group has two
+members left.  Exact copies count as one text from the start.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ from blotter.llm.words import NONE, mixed, words_of
 #: Sketches of a text, and shingles in a sketch.  At a similarity of 0.8 two
 #: texts share none of 16 sketches of 3 shingles about once in 100,000 cases.
 SKETCHES, DEPTH = 16, 3
-#: Shingles that are looked at closely to find the smallest three; fewer than three among them are made up for.
-LIKELY = 24.0
+#: The same for texts unlike the leaders of their groups.  Deeper sketches part
+#: texts of a similarity of 0.5 that shallow ones bring together; at 0.8, two
+#: texts share none of 64 sketches of 9 shingles about once in 10,000 cases.
+CLOSER = (64, 9)
+#: Shingles beyond the depth that are looked at closely to find the smallest; too few among them are made up for.
+LIKELY = 21.0
 
 
 def _labelled(shingles: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -42,28 +48,28 @@ def _labelled(shingles: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mixed(shingles + occurrence * np.uint64(0x9E3779B97F4A7C15))
 
 
-def sketches(column: pa.Array) -> np.ndarray:
-    """``SKETCHES`` fingerprints per text; all 0 for texts of fewer than five words."""
+def sketches(column: pa.Array, functions: int = SKETCHES, depth: int = DEPTH) -> np.ndarray:
+    """``functions`` fingerprints per text, each of ``depth`` shingles; all 0 for texts of fewer than five words."""
     words = words_of(column)
     shingles = words.shingles()
     there = np.flatnonzero(shingles != NONE)
     text = words.text[there]
-    out = np.zeros((len(column), SKETCHES), np.uint64)
+    out = np.zeros((len(column), functions), np.uint64)
     if not len(there):
         return out
     labelled = _labelled(shingles[there], text)
     counts = np.bincount(text, minlength=len(column))
-    share = np.minimum(LIKELY / np.maximum(counts, 1), 1.0)
+    share = np.minimum((LIKELY + depth) / np.maximum(counts, 1), 1.0)
     limits = np.where(share >= 1, float(1 << 63) * 2 - 4096, share * 2.0**64).astype(np.uint64)[text]
-    for function in range(SKETCHES):
+    for function in range(functions):
         values = mixed(labelled ^ mixed(np.array([function + 1], np.uint64)))
         likely = np.flatnonzero(values <= limits)
         found = np.bincount(text[likely], minlength=len(column))
-        if (short := np.flatnonzero((found < DEPTH) & (found < counts))).size:
+        if (short := np.flatnonzero((found < depth) & (found < counts))).size:
             likely = np.union1d(likely, np.flatnonzero(np.isin(text, short)))
         order = likely[np.lexsort((values[likely], text[likely]))]
         starts = np.searchsorted(text[order], np.arange(len(column)))
-        least = order[np.arange(len(order)) - starts[text[order]] < DEPTH]
+        least = order[np.arange(len(order)) - starts[text[order]] < depth]
         least.sort()  # as they stand in the text
         place = np.arange(len(least)) - np.searchsorted(text[least], text[least])
         part = mixed(labelled[least] + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
@@ -94,22 +100,30 @@ def similarity(left: np.ndarray, right: np.ndarray) -> float:
     return common / max(1, len(left) + len(right) - common)
 
 
-def _sketched(documents: DataFrame) -> DataFrame:
+def _sketched(documents: DataFrame, functions: int = SKETCHES, depth: int = DEPTH) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = sketches(batch.column(1)).view(np.int64)
-            ends = pa.array(np.arange(0, found.size + 1, SKETCHES, dtype=np.int32))
+            found = sketches(batch.column(1), functions, depth).view(np.int64)
+            ends = pa.array(np.arange(0, found.size + 1, functions, dtype=np.int32))
             yield pa.record_batch({"doc_id": batch.column(0), "copy": batch.column(2), "sketches": pa.ListArray.from_arrays(ends, pa.array(found.ravel()))})
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return documents.select(F.col("doc_id").cast("long"), text, F.md5(text)).mapInArrow(sketch, "doc_id long, copy string, sketches array<long>")
 
 
+def _shared(sketched: DataFrame) -> DataFrame:
+    """Every text's sketches that others share, and how typical the text is: the sizes of its groups, added up."""
+    members = sketched.select("doc_id", F.posexplode("sketches").alias("function", "sketch")).where("sketch != 0")
+    sizes = members.groupBy("function", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    typical = F.sum("n").over(Window.partitionBy("doc_id"))
+    return cut_lineage(members.join(sizes, ["function", "sketch"]).withColumn("typical", typical).drop("n"))
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs of ``leader`` and ``doc_id`` whose texts are similar enough."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2):
+        for batch in text_slices(text_slices(batches, 2), 3):
             sides = []
             for column in (2, 3):
                 words = words_of(batch.column(column))
@@ -160,30 +174,32 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     sketched = cut_lineage(_sketched(documents))
     copies = cut_lineage(sketched.groupBy("copy").agg(F.min("doc_id").alias("first")))
     originals = sketched.join(copies.select(F.col("first").alias("doc_id"), "copy"), ["doc_id", "copy"]).dropDuplicates(["doc_id"])
-    members = originals.select("doc_id", F.posexplode("sketches").alias("function", "sketch")).where("sketch != 0")
-    alone = members.groupBy("function", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = cut_lineage(members.join(alone, ["function", "sketch"]))
-    candidates = members.select("doc_id").distinct()
-    texts = cut_lineage(documents.join(candidates, "doc_id").dropDuplicates(["doc_id"]))
+    members = _shared(originals)
+    texts = cut_lineage(documents.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]))
     found, classes, leading = None, None, 1
     while not members.isEmpty():
         # One order for all functions, so that groups of the same texts have the same leaders.
-        rank = Window.partitionBy("function", "sketch").orderBy(F.xxhash64("doc_id"), "doc_id")
+        rank = Window.partitionBy("function", "sketch").orderBy(F.desc("typical"), "doc_id")
         first = members.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= leading)
-        leaders = first.select("function", "sketch", F.col("doc_id").alias("leader"), "rank")
+        leaders = first.select("function", "sketch", F.col("doc_id").alias("leader"))
         facing = members.join(leaders, ["function", "sketch"]).where("doc_id != leader")
         if classes is not None:
             facing = _of_other_classes(facing, classes)
         facing = cut_lineage(facing)
         pairs = facing.select(F.greatest("leader", "doc_id").alias("doc_id"), F.least("leader", "doc_id").alias("leader")).distinct()
-        alike = _aligned(pairs, texts, threshold)
-        found = cut_lineage(alike if found is None else found.union(alike))
-        classes = connected(found.select(F.col("leader").alias("left"), F.col("doc_id").alias("right")))
+        alike = cut_lineage(_aligned(pairs, texts, threshold))
+        if classes is None or not alike.isEmpty():
+            found = alike if found is None else found.union(alike)
+            classes = connected(found.select(F.col("leader").alias("left"), F.col("doc_id").alias("right")))
         # Leaders have met their whole group; others stay while some leader is of another class.
-        left = _of_other_classes(facing, classes).select("function", "sketch", "doc_id").distinct().join(first, ["function", "sketch", "doc_id"], "left_anti")
-        sizes = left.groupBy("function", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-        members = cut_lineage(left.join(sizes, ["function", "sketch"]))
-        leading *= 4
+        left = _of_other_classes(facing, classes).select("function", "sketch", "doc_id", "typical").distinct().join(first, ["function", "sketch", "doc_id"], "left_anti")
+        if leading == 1:
+            members = _shared(_sketched(texts.join(left.select("doc_id").distinct(), "doc_id", "left_semi"), *CLOSER))
+            leading = 4
+        else:
+            sizes = left.groupBy("function", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+            members = cut_lineage(left.join(sizes, ["function", "sketch"]))
+            leading *= 8
     if found is None:
         found = documents.sparkSession.createDataFrame([], "leader long, doc_id long")
         classes = documents.sparkSession.createDataFrame([], "doc_id long, class_id long")

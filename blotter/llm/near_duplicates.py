@@ -195,11 +195,11 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         left = _of_other_classes(facing, classes).select("function", "sketch", "doc_id", "typical").distinct().join(first, ["function", "sketch", "doc_id"], "left_anti")
         if leading == 1:
             members = _shared(_sketched(texts.join(left.select("doc_id").distinct(), "doc_id", "left_semi"), *CLOSER))
-            leading = 4
+            leading = 16
         else:
             sizes = left.groupBy("function", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
             members = cut_lineage(left.join(sizes, ["function", "sketch"]))
-            leading *= 8
+            leading *= 16
     if found is None:
         found = documents.sparkSession.createDataFrame([], "leader long, doc_id long")
         classes = documents.sparkSession.createDataFrame([], "doc_id long, class_id long")

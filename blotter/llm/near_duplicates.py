@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import cut_lineage, text_slices
+from blotter.llm.frames import cut_lineage, packed_text, text_slices
 from blotter.llm.words import NONE, mixed, words_of
 
 #: Sketches of a text, and shingles in a sketch.  At a similarity of 0.8 two
@@ -48,28 +48,35 @@ def _labelled(shingles: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mixed(shingles + occurrence * np.uint64(0x9E3779B97F4A7C15))
 
 
-def sketches(column: pa.Array, functions: int = SKETCHES, depth: int = DEPTH) -> np.ndarray:
-    """``functions`` fingerprints per text, each of ``depth`` shingles; all 0 for texts of fewer than five words."""
+def labelled_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The labelled shingles of all texts, in their order, and where each text's begin (and the end)."""
     words = words_of(column)
     shingles = words.shingles()
     there = np.flatnonzero(shingles != NONE)
     text = words.text[there]
-    out = np.zeros((len(column), functions), np.uint64)
-    if not len(there):
+    labelled = _labelled(shingles[there], text) if len(there) else np.empty(0, np.uint64)
+    return labelled, np.searchsorted(text, np.arange(len(column) + 1))
+
+
+def sketches(labelled: np.ndarray, starts: np.ndarray, functions: int = SKETCHES, depth: int = DEPTH) -> np.ndarray:
+    """``functions`` fingerprints per text, each of ``depth`` shingles; all 0 for texts of fewer than five words."""
+    counts = np.diff(starts)
+    texts = len(counts)
+    text = np.repeat(np.arange(texts), counts)
+    out = np.zeros((texts, functions), np.uint64)
+    if not len(labelled):
         return out
-    labelled = _labelled(shingles[there], text)
-    counts = np.bincount(text, minlength=len(column))
     share = np.minimum((LIKELY + depth) / np.maximum(counts, 1), 1.0)
     limits = np.where(share >= 1, float(1 << 63) * 2 - 4096, share * 2.0**64).astype(np.uint64)[text]
     for function in range(functions):
         values = mixed(labelled ^ mixed(np.array([function + 1], np.uint64)))
         likely = np.flatnonzero(values <= limits)
-        found = np.bincount(text[likely], minlength=len(column))
+        found = np.bincount(text[likely], minlength=texts)
         if (short := np.flatnonzero((found < depth) & (found < counts))).size:
             likely = np.union1d(likely, np.flatnonzero(np.isin(text, short)))
         order = likely[np.lexsort((values[likely], text[likely]))]
-        starts = np.searchsorted(text[order], np.arange(len(column)))
-        least = order[np.arange(len(order)) - starts[text[order]] < depth]
+        first = np.searchsorted(text[order], np.arange(texts))
+        least = order[np.arange(len(order)) - first[text[order]] < depth]
         least.sort()  # as they stand in the text
         place = np.arange(len(least)) - np.searchsorted(text[least], text[least])
         part = mixed(labelled[least] + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
@@ -100,43 +107,70 @@ def similarity(left: np.ndarray, right: np.ndarray) -> float:
     return common / max(1, len(left) + len(right) - common)
 
 
-def _sketched(documents: DataFrame, functions: int = SKETCHES, depth: int = DEPTH) -> DataFrame:
+def _sketch_column(labelled: np.ndarray, starts: np.ndarray, functions: int, depth: int) -> pa.Array:
+    found = sketches(labelled, starts, functions, depth).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, functions, dtype=np.int32)), pa.array(found.ravel()))
+
+
+def _sketched(documents: DataFrame) -> DataFrame:
+    """Every document's sketches, number of shingles, and a digest that exact copies share."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = sketches(batch.column(1), functions, depth).view(np.int64)
-            ends = pa.array(np.arange(0, found.size + 1, functions, dtype=np.int32))
-            yield pa.record_batch({"doc_id": batch.column(0), "copy": batch.column(2), "sketches": pa.ListArray.from_arrays(ends, pa.array(found.ravel()))})
+            labelled, starts = labelled_shingles(batch.column(1))
+            columns = [batch.column(0), batch.column(2), pa.array(np.diff(starts)), _sketch_column(labelled, starts, SKETCHES, DEPTH)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "size", "sketches"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return documents.select(F.col("doc_id").cast("long"), text, F.md5(text)).mapInArrow(sketch, "doc_id long, copy string, sketches array<long>")
+    return documents.select(F.col("doc_id").cast("long"), text, F.md5(text)).mapInArrow(sketch, "doc_id long, copy string, size long, sketches array<long>")
+
+
+def _shingled(documents: DataFrame) -> DataFrame:
+    """Every text's labelled shingles, end to end, so that a text that is compared often is read once."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            labelled, starts = labelled_shingles(batch.column(1))
+            data = [labelled[a:b].tobytes() for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], ["doc_id", "shingles"])
+
+    return documents.select("doc_id", "text").mapInArrow(shingle, "doc_id long, shingles binary")
+
+
+def _prints(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`_shingled` stored, as :func:`labelled_shingles` gave it."""
+    data, starts = packed_text(column)
+    return data.view(np.uint64), starts // 8
+
+
+def _sketched_closer(shingled: DataFrame) -> DataFrame:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            labelled, starts = _prints(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(starts)), _sketch_column(labelled, starts, *CLOSER)], ["doc_id", "size", "sketches"])
+
+    return shingled.mapInArrow(sketch, "doc_id long, size long, sketches array<long>")
 
 
 def _shared(sketched: DataFrame) -> DataFrame:
     """Every text's sketches that others share, and how typical the text is: the sizes of its groups, added up."""
-    members = sketched.select("doc_id", F.posexplode("sketches").alias("function", "sketch")).where("sketch != 0")
+    members = sketched.select("doc_id", "size", F.posexplode("sketches").alias("function", "sketch")).where("sketch != 0")
     sizes = members.groupBy("function", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     typical = F.sum("n").over(Window.partitionBy("doc_id"))
     return cut_lineage(members.join(sizes, ["function", "sketch"]).withColumn("typical", typical).drop("n"))
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _aligned(pairs: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
     """The pairs of ``leader`` and ``doc_id`` whose texts are similar enough."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(text_slices(batches, 2), 3):
-            sides = []
-            for column in (2, 3):
-                words = words_of(batch.column(column))
-                shingles = words.shingles()
-                there = shingles != NONE
-                text = words.text[there]
-                sides.append((_labelled(shingles[there], text) if there.any() else shingles[:0], np.searchsorted(text, np.arange(batch.num_rows + 1))))
-            (a, at), (b, bt) = sides
+            (a, at), (b, bt) = _prints(batch.column(2)), _prints(batch.column(3))
             close = [similarity(a[at[i] : at[i + 1]], b[bt[i] : bt[i + 1]]) >= threshold for i in range(batch.num_rows)]
             yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
 
-    both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    return both.select("leader", "doc_id", "text", "leader_text").mapInArrow(align, "leader long, doc_id long")
+    led = shingled.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("leading"))
+    return pairs.join(shingled, "doc_id").join(led, "leader").select("leader", "doc_id", "shingles", "leading").mapInArrow(align, "leader long, doc_id long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -175,26 +209,28 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     copies = cut_lineage(sketched.groupBy("copy").agg(F.min("doc_id").alias("first")))
     originals = sketched.join(copies.select(F.col("first").alias("doc_id"), "copy"), ["doc_id", "copy"]).dropDuplicates(["doc_id"])
     members = _shared(originals)
-    texts = cut_lineage(documents.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]))
+    shingled = cut_lineage(_shingled(documents.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])))
     found, classes, leading = None, None, 1
     while not members.isEmpty():
         # One order for all functions, so that groups of the same texts have the same leaders.
         rank = Window.partitionBy("function", "sketch").orderBy(F.desc("typical"), "doc_id")
         first = members.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= leading)
-        leaders = first.select("function", "sketch", F.col("doc_id").alias("leader"))
+        leaders = first.select("function", "sketch", F.col("doc_id").alias("leader"), F.col("size").alias("leader_size"))
         facing = members.join(leaders, ["function", "sketch"]).where("doc_id != leader")
         if classes is not None:
             facing = _of_other_classes(facing, classes)
         facing = cut_lineage(facing)
-        pairs = facing.select(F.greatest("leader", "doc_id").alias("doc_id"), F.least("leader", "doc_id").alias("leader")).distinct()
-        alike = cut_lineage(_aligned(pairs, texts, threshold))
+        # Texts of too different lengths can't be alike.
+        fits = F.least("size", "leader_size") >= threshold * F.greatest("size", "leader_size")
+        pairs = facing.where(fits).select(F.greatest("leader", "doc_id").alias("doc_id"), F.least("leader", "doc_id").alias("leader")).distinct()
+        alike = cut_lineage(_aligned(pairs, shingled, threshold))
         if classes is None or not alike.isEmpty():
             found = alike if found is None else found.union(alike)
             classes = connected(found.select(F.col("leader").alias("left"), F.col("doc_id").alias("right")))
         # Leaders have met their whole group; others stay while some leader is of another class.
-        left = _of_other_classes(facing, classes).select("function", "sketch", "doc_id", "typical").distinct().join(first, ["function", "sketch", "doc_id"], "left_anti")
+        left = _of_other_classes(facing, classes).select("function", "sketch", "doc_id", "size", "typical").distinct().join(first, ["function", "sketch", "doc_id"], "left_anti")
         if leading == 1:
-            members = _shared(_sketched(texts.join(left.select("doc_id").distinct(), "doc_id", "left_semi"), *CLOSER))
+            members = _shared(cut_lineage(_sketched_closer(shingled.join(left.select("doc_id").distinct(), "doc_id", "left_semi"))))
             leading = 16
         else:
             sizes = left.groupBy("function", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")

@@ -4,9 +4,10 @@ Suffixes of the whole corpus can't be sorted in one place.  Each window of
 ``length`` bytes is therefore filed under its anchor, the byte string within
 it that a random order puts first, so equal windows always meet.  Stretches
 of text whose anchor stands nowhere else hold nothing repeated and stay where
-they are.  The others are sent once per distinct content, with their earliest
-place, and sorted in a suffix array, where neighbours with a long enough
-common prefix are equal windows.
+they are.  Where an anchor always stands in the same content, fingerprints
+tell its earliest place.  Other contents are sent once each, from their
+earliest place, and sorted in a suffix array, where neighbours with a long
+enough common prefix are equal windows.
 """
 
 from __future__ import annotations
@@ -15,13 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import cut_lineage, packed_text, text_slices
 from blotter.llm.suffix_array import common_prefixes, suffix_array
-from blotter.llm.words import mixed
+from blotter.llm.words import fingerprints, mixed
 
 #: Bytes in an anchor.
 ANCHOR = 16
@@ -30,12 +30,12 @@ ARRAY_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 26) - 1)
 
 
-def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: where they start, how many windows, and the anchor's fingerprint."""
+def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: where they start, how many windows, and fingerprints of the anchor and of all their bytes."""
     windows = len(data) - length + 1
     if windows <= 0:
         none = np.empty(0, np.int64)
-        return none, none, none
+        return none, none, none, none
     grams = len(data) - ANCHOR + 1
     words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), 0, (1,))
     prints = mixed(words[:grams] ^ mixed(words[8 : 8 + grams]))
@@ -49,7 +49,7 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     counts = np.diff(starts, append=windows)
     place = starts + ((least[starts] - starts.astype(np.uint64)) & _PLACE).astype(np.int64)
-    return starts, counts, prints[place].view(np.int64)
+    return starts, counts, prints[place].view(np.int64), fingerprints(data, starts, starts + counts + length - 1).view(np.int64)
 
 
 def _texts(batch: pa.RecordBatch, column: int) -> Iterator[np.ndarray]:
@@ -57,19 +57,19 @@ def _texts(batch: pa.RecordBatch, column: int) -> Iterator[np.ndarray]:
     return (data[a:b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True))
 
 
-def _anchors(documents: DataFrame, length: int) -> DataFrame:
+def _runs(documents: DataFrame, length: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             parts = [stretches(text, length) for text in _texts(batch, 1)]
-            starts, counts, anchors = (np.concatenate(x) for x in zip(*parts, strict=True))
+            starts, counts, anchors, contents = (np.concatenate(x) for x in zip(*parts, strict=True))
             ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])))
-            yield pa.RecordBatch.from_arrays([ids, pa.array((starts << 32) | counts), pa.array(anchors)], ["doc_id", "run", "anchor"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array((starts << 32) | counts), pa.array(anchors), pa.array(contents)], ["doc_id", "run", "anchor", "content"])
 
-    return documents.mapInArrow(found, "doc_id long, run long, anchor long")
+    return documents.mapInArrow(found, "doc_id long, run long, anchor long, content long")
 
 
 def _contents(marked: DataFrame, length: int) -> DataFrame:
-    """The bytes of every stretch that may be repeated."""
+    """The bytes of every stretch in ``runs``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -124,14 +124,7 @@ def _firsts(contents: DataFrame, length: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "past"])
 
         for batch in batches:
-            # A content alone under its anchor equals no other, so all its windows are first ones.
-            alone = batch.column(4).to_numpy() == 1
-            single = batch.filter(pa.array(alone))
-            if single.num_rows:
-                start = single.column(2).to_numpy()
-                past = start + pc.binary_length(single.column(3)).to_numpy() - length + 1
-                yield pa.RecordBatch.from_arrays([single.column(1), single.column(2), pa.array(past.astype(np.int64))], ["doc_id", "first", "past"])
-            for anchor, *row in zip(*(c.to_pylist() for c in batch.filter(pa.array(~alone)).columns[:4]), strict=True):
+            for anchor, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if volume >= ARRAY_BYTES and anchor != before:
                     yield kept()
                     held, volume = [], 0
@@ -156,14 +149,18 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     whole, so that what is kept is text.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    anchors = _anchors(documents, length)
-    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    marks = cut_lineage(anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("run", "anchor")).alias("runs")))
-    contents = _contents(documents.join(marks, "doc_id").select("doc_id", "text", "runs"), length)
-    distinct = contents.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    same = Window.partitionBy("anchor")
-    firsts = _firsts(distinct.select("anchor", "first.doc_id", "first.start", "content", F.count(F.lit(1)).over(same).alias("contents")), length)
+    runs = _runs(documents, length)
+    same = F.min("content") == F.max("content")
+    repeated = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), same.alias("same")).where("n > 1").drop("n")
+    marked = cut_lineage(runs.join(repeated, "anchor"))
+    earliest = marked.groupBy("anchor", "content", "same").agg(F.min(F.struct("doc_id", "run")).alias("at")).select("anchor", "same", "at.*")
+    mixed_runs = earliest.where("not same").groupBy("doc_id").agg(F.collect_list(F.struct("run", "anchor")).alias("runs"))
+    contents = _contents(documents.join(mixed_runs, "doc_id").select("doc_id", "text", "runs"), length)
+    start = F.shiftright("run", 32)
+    whole = earliest.where("same").select("doc_id", start.alias("first"), (start + F.col("run").bitwiseAND(0xFFFFFFFF)).alias("past"))
+    firsts = _firsts(contents.repartition("anchor").sortWithinPartitions("anchor"), length).union(whole)
     keeps = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias("keeps"))
+    marks = marked.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -183,18 +180,14 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     return every.mapInArrow(cut, "doc_id long, kept binary, removed array<struct<start:long,past:long>>")
 
 
-def _removed(size: int, runs: list[dict], keeps: list[dict], length: int) -> np.ndarray:
+def _removed(size: int, runs: list[int], keeps: list[dict], length: int) -> np.ndarray:
     """Which bytes go: those covered by a window of ``runs`` that isn't in ``keeps``."""
     steps = np.zeros(size + 1, np.int64)
-    for run in runs:
-        start, count = run["run"] >> 32, run["run"] & 0xFFFFFFFF
-        steps[start] += 1
-        steps[start + count] -= 1
-    for keep in keeps:
-        steps[keep["first"]] -= 1
-        steps[keep["past"]] += 1
-    starts = np.flatnonzero(np.cumsum(steps[:size]) > 0)
-    cover = np.zeros(size + 1, np.int64)
-    np.add.at(cover, starts, 1)
-    np.add.at(cover, starts + length, -1)
-    return np.cumsum(cover[:size]) > 0
+    run = np.array(runs, np.int64)
+    np.add.at(steps, run >> 32, 1)
+    np.add.at(steps, (run >> 32) + (run & 0xFFFFFFFF), -1)
+    np.add.at(steps, [keep["first"] for keep in keeps] or run[:0], -1)
+    np.add.at(steps, [keep["past"] for keep in keeps] or run[:0], 1)
+    begun = np.cumsum(np.cumsum(steps[:size]) > 0)
+    begun[length:] -= begun[:-length].copy()
+    return begun > 0

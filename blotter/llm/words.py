@@ -54,6 +54,17 @@ def _prints(sums: np.ndarray, down: np.ndarray, begin: np.ndarray, end: np.ndarr
     return mixed((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
 
 
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums that give the fingerprint of any part of the data, and what levels them."""
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], dtype=np.uint64)]), down
+
+
+def fingerprints(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Fingerprints of the bytes between each begin and end."""
+    return _prints(*_sums(data), begin, end)
+
+
 @dataclass
 class Words:
     """Every word's fingerprint, text number and place in the bytes; ``first[i]`` is the first word of text i."""
@@ -100,9 +111,7 @@ def words_of(column: pa.Array, of: np.ndarray = LETTERS) -> Words:
     if not len(begin):
         none = np.empty(0, np.int64)
         return Words(none.astype(np.uint64), none, none, none, np.zeros(len(starts), np.int64))
-    size = 1 << max(20, int(len(data)).bit_length())
-    up, down = _powers(size)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * up[: len(data)], dtype=np.uint64)])
+    sums, down = _sums(letters)
     hashes = _prints(sums, down, begin, end)
     first = np.searchsorted(begin, starts)
     text = np.searchsorted(starts, begin, "right") - 1

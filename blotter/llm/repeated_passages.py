@@ -153,7 +153,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     same = F.min("content") == F.max("content")
     repeated = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), same.alias("same")).where("n > 1").drop("n")
     marked = cut_lineage(runs.join(repeated, "anchor"))
-    earliest = marked.groupBy("anchor", "content", "same").agg(F.min(F.struct("doc_id", "run")).alias("at")).select("anchor", "same", "at.*")
+    earliest = marked.groupBy("anchor", "content", "same").agg(F.min(F.struct("doc_id", "run")).alias("at"))
+    earliest = cut_lineage(earliest.select("anchor", "same", "at.*"))
     mixed_runs = earliest.where("not same").groupBy("doc_id").agg(F.collect_list(F.struct("run", "anchor")).alias("runs"))
     contents = _contents(documents.join(mixed_runs, "doc_id").select("doc_id", "text", "runs"), length)
     start = F.shiftright("run", 32)

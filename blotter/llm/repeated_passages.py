@@ -76,7 +76,7 @@ def _contents(marked: DataFrame, length: int) -> DataFrame:
             anchors, ids, starts, contents = [], [], [], []
             for doc_id, text, runs in zip(batch.column(0).to_pylist(), _texts(batch, 1), batch.column(2).to_pylist(), strict=True):
                 whole = text.tobytes()
-                for run in runs:
+                for run in runs or []:
                     start, count = run["run"] >> 32, run["run"] & 0xFFFFFFFF
                     anchors.append(run["anchor"])
                     ids.append(doc_id)
@@ -156,7 +156,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     earliest = marked.groupBy("anchor", "content", "same").agg(F.min(F.struct("doc_id", "run")).alias("at"))
     earliest = cut_lineage(earliest.select("anchor", "same", "at.*"))
     mixed_runs = earliest.where("not same").groupBy("doc_id").agg(F.collect_list(F.struct("run", "anchor")).alias("runs"))
-    contents = _contents(documents.join(mixed_runs, "doc_id").select("doc_id", "text", "runs"), length)
+    # A left join, as at the end, so that the texts are shuffled once for both.
+    contents = _contents(documents.join(mixed_runs, "doc_id", "left").select("doc_id", "text", "runs"), length)
     start = F.shiftright("run", 32)
     whole = earliest.where("same").select("doc_id", start.alias("first"), (start + F.col("run").bitwiseAND(0xFFFFFFFF)).alias("past"))
     firsts = _firsts(contents.repartition("anchor").sortWithinPartitions("anchor"), length).union(whole)

@@ -181,8 +181,8 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """Log10 probabilities of whole texts: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    ``base_score`` is that of single words with one added to each count.  A
-    null or empty text is its end alone.  Words that were not counted share
+    ``base_score`` is that of single words with one added to each count, also
+    to the count of 0 that all unknown words share.  A null or empty text is its end alone.  Words that were not counted share
     what is spread evenly.
     """
 
@@ -198,7 +198,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             found, at = _distinct(_pairs(before, tokens))
             direct = pairs.look_up(found, (0.0,))[0][at]
             chance = direct + history_open * (share + model.uniform)
-            base = np.log10((count + 1) / ((model.tokens + 1) * (model.distinct + 1)))
+            base = np.log10((count + 1) / (model.tokens + model.distinct + 1))
             add = lambda values: np.add.reduceat(values, starts[:-1])
             yield pa.record_batch(
                 {

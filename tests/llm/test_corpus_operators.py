@@ -175,6 +175,15 @@ def test_page_texts(spark):
     assert [row["text"] for row in rows][1:] == ["", ""]
 
 
+def test_base_score_adds_one_to_each_count(spark):
+    documents = spark.createDataFrame([(1, "a a b"), (2, "c")], "doc_id long, text string")
+    # Six tokens (a, a, b, end, c, end) of four kinds: a divisor of 6 + 4 + 1.
+    model = language_model.fit(documents)
+    scores = {row["doc_id"]: row["base_score"] for row in language_model.score(documents.union(spark.createDataFrame([(3, "new")], documents.schema)), model).collect()}
+    expected = {1: 3 * 3 * 2 * 3 / 11**4, 2: 2 * 3 / 11**2, 3: 1 * 3 / 11**2}
+    assert scores == pytest.approx({i: np.log10(chance) for i, chance in expected.items()})
+
+
 def test_word_model_prefers_what_it_has_read(spark, documents, nothing):
     model = language_model.fit(documents.where("doc_id < 6"))
     rows = {row["doc_id"]: row for row in language_model.score(documents, model).collect()}

@@ -7,7 +7,10 @@ of text whose anchor stands nowhere else hold nothing repeated and stay where
 they are.  Where an anchor always stands in the same content, fingerprints
 tell its earliest place.  Other contents are sent once each, from their
 earliest place, and sorted in a suffix array, where neighbours with a long
-enough common prefix are equal windows.
+enough common prefix are equal windows.  An anchor with more contents than one
+array should hold, as at the edge of a passage that many documents share, has
+its windows told apart one by one by their fingerprints instead, which spreads
+them over all tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from blotter.llm.words import fingerprints, mixed
 
 #: Bytes in an anchor.
 ANCHOR = 16
-#: Bytes of text in one suffix array; the stretches of one anchor stay together.
+#: Bytes of text in one suffix array, up to twice as many with the last anchor's; the stretches of one anchor stay together.
 ARRAY_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 26) - 1)
 
@@ -87,6 +90,25 @@ def _contents(marked: DataFrame, length: int) -> DataFrame:
     return marked.mapInArrow(cut, "anchor long, doc_id long, start long, content binary")
 
 
+def _single_windows(marked: DataFrame, length: int) -> DataFrame:
+    """Every window of the stretches in ``runs``, with the fingerprint of its bytes."""
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            for doc_id, text, runs in zip(batch.column(0).to_pylist(), _texts(batch, 1), batch.column(2).to_pylist(), strict=True):
+                if not runs:
+                    continue
+                run = np.array([r["run"] for r in runs], np.int64)
+                counts = run & 0xFFFFFFFF
+                inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                starts = np.repeat(run >> 32, counts) + inside
+                anchors = np.repeat(np.array([r["anchor"] for r in runs], np.int64), counts)
+                windows = fingerprints(text, starts, starts + length).view(np.int64)
+                yield pa.record_batch({"anchor": pa.array(anchors), "window": pa.array(windows), "doc_id": pa.array(np.full(len(starts), doc_id, np.int64)), "first": pa.array(starts)})
+
+    return marked.mapInArrow(told, "anchor long, window long, doc_id long, first long")
+
+
 def first_windows(ids: np.ndarray, starts: np.ndarray, contents: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
     """Of the windows in these stretches, those that stand nowhere earlier: document, first and past-last start."""
     data = np.frombuffer(b"".join(contents), np.uint8)
@@ -137,7 +159,7 @@ def _firsts(contents: DataFrame, length: int) -> DataFrame:
     return contents.mapInArrow(searched, "doc_id long, first long, past long")
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bool = False, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """Cut every byte that a string of ``length`` bytes covers which also starts earlier in the corpus.
 
     Earlier means in a document of a smaller id, or before in the same one.
@@ -146,7 +168,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     ``removed`` (the maximal runs cut, each with ``start`` and ``past``).
     Null texts count as empty.  Ids must be distinct.  With
     ``whole_characters``, a character that would lose some of its bytes goes
-    whole, so that what is kept is text.
+    whole, so that what is kept is text.  Anchors with more than
+    ``array_bytes`` of contents don't go into a suffix array.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     runs = _runs(documents, length)
@@ -155,12 +178,19 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     marked = cut_lineage(runs.join(repeated, "anchor"))
     earliest = marked.groupBy("anchor", "content", "same").agg(F.min(F.struct("doc_id", "run")).alias("at"))
     earliest = cut_lineage(earliest.select("anchor", "same", "at.*"))
-    mixed_runs = earliest.where("not same").groupBy("doc_id").agg(F.collect_list(F.struct("run", "anchor")).alias("runs"))
-    # A left join, as at the end, so that the texts are shuffled once for both.
-    contents = _contents(documents.join(mixed_runs, "doc_id", "left").select("doc_id", "text", "runs"), length)
+    size = F.col("run").bitwiseAND(0xFFFFFFFF) + length - 1
+    large = earliest.where("not same").groupBy("anchor").agg(F.sum(size).alias("size")).where(F.col("size") > array_bytes).select("anchor", F.lit(True).alias("large"))
+    mixed_runs = earliest.where("not same").join(large, "anchor", "left").groupBy("doc_id")
+    run = F.struct("run", "anchor")
+    mixed_runs = mixed_runs.agg(F.collect_list(F.when(F.col("large").isNull(), run)).alias("runs"), F.collect_list(F.when(F.col("large"), run)).alias("single"))
+    # A left join, as at the end, so that the texts are shuffled once for all.
+    sought = documents.join(mixed_runs, "doc_id", "left")
+    contents = _contents(sought.select("doc_id", "text", "runs"), length)
+    windows = _single_windows(sought.select("doc_id", "text", "single"), length)
+    single = windows.groupBy("anchor", "window").agg(F.min(F.struct("doc_id", "first")).alias("at")).select("at.doc_id", "at.first", (F.col("at.first") + 1).alias("past"))
     start = F.shiftright("run", 32)
     whole = earliest.where("same").select("doc_id", start.alias("first"), (start + F.col("run").bitwiseAND(0xFFFFFFFF)).alias("past"))
-    firsts = _firsts(contents.repartition("anchor").sortWithinPartitions("anchor"), length).union(whole)
+    firsts = _firsts(contents.repartition("anchor").sortWithinPartitions("anchor"), length).union(whole).union(single)
     keeps = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias("keeps"))
     marks = marked.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 

@@ -117,6 +117,23 @@ def test_repeats_are_cut_once_they_stood_before(documents, nothing):
     assert remove_repeats(nothing).collect() == []
 
 
+def test_repeats_are_found_at_anchors_with_many_surroundings(spark):
+    """One passage in all texts, each time between other words; no suffix array may hold its edges."""
+    passage = words(70, 60)
+    texts = [f"{words(100 + i, 30)} {passage} {words(300 + i, 30)}" for i in range(40)]
+    seen: set[bytes] = set()
+    expected = {}
+    for i, text in enumerate(texts):
+        data, gone = text.encode(), set()
+        for start in range(len(data) - 99):
+            if (window := data[start : start + 100]) in seen:
+                gone.update(range(start, start + 100))
+            seen.add(window)
+        expected[i] = bytes(b for at, b in enumerate(data) if at not in gone)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row["doc_id"]: bytes(row["kept"]) for row in remove_repeats(frame, array_bytes=1000).collect()} == expected
+
+
 def test_near_duplicates(documents, nothing):
     found = {row["doc_id"]: row["class_id"] for row in near_duplicates(documents).collect()}
     assert found == {i: {1: 0, 2: 0, 4: 3}.get(i, i) for i in range(len(TEXTS))}

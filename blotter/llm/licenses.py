@@ -47,8 +47,10 @@ NOTICES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
-#: Share of a notice's word pairs that a span must cover.
-COVERAGE = 0.9
+#: Words that tell licenses apart; a span must hold them, with the words beside them, as the notice does.
+NAMES = frozenset("apache mit gnu lesser general cc by sa nc attribution mozilla 0 2 3 4".split())
+#: For each so many word pairs of a notice, one word may be changed, added or left out, which costs two pairs at most.
+PAIRS_PER_CHANGE = 10
 #: Diagonals this close belong to one span.
 NEIGHBOURS = 2
 
@@ -58,8 +60,10 @@ def _templates(spark: SparkSession) -> DataFrame:
     rows = []
     for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
         pairs = words_of(pa.array([text])).shingles(2)[:-1].view(np.int64).tolist()
-        rows += [(pair, number, place, 1 << place, len(pairs), label, number < len(PHRASES)) for place, pair in enumerate(pairs)]
-    return spark.createDataFrame(rows, "pair long, template int, place int, bit long, pairs int, label string, phrase boolean")
+        words = text.split()
+        named = sum(1 << place for place in range(len(pairs)) if not NAMES.isdisjoint(words[place : place + 2]))
+        rows += [(pair, number, place, 1 << place, len(pairs), named, label, number < len(PHRASES)) for place, pair in enumerate(pairs)]
+    return spark.createDataFrame(rows, "pair long, template int, place int, bit long, pairs int, named long, label string, phrase boolean")
 
 
 def _word_pairs(documents: DataFrame) -> DataFrame:
@@ -103,12 +107,14 @@ def find_licenses(documents: DataFrame) -> DataFrame:
         F.max("n_words").alias("n_words"),
         F.bit_or("bit").alias("covered"),
         F.first("pairs").alias("pairs"),
+        F.first("named").alias("named"),
         F.first("label").alias("label"),
         F.first("phrase").alias("phrase"),
     )
-    # A phrase needs all its pairs on one diagonal; a notice needs three votes to be looked at further.
-    votes = F.bit_count("covered")
-    enough = F.when(F.col("phrase"), votes == F.col("pairs")).otherwise(votes >= F.least(F.lit(3), F.col("pairs")))
+    # A phrase needs all its pairs on one diagonal; a change near an end of a notice leaves few votes on that side.
+    enough = ~F.col("phrase") | (F.bit_count("covered") == F.col("pairs"))
+    whole = F.col("pairs") - F.bit_count("covered") <= 2 * F.floor(F.col("pairs") / PAIRS_PER_CHANGE)
+    named = F.col("covered").bitwiseAND(F.col("named")) == F.col("named")
     order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOURS)
     spans = (
@@ -116,9 +122,9 @@ def find_licenses(documents: DataFrame) -> DataFrame:
         .withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
         .withColumn("span", F.sum("apart").over(order))
         .groupBy("doc_id", "template", "span")
-        .agg(*(F.first(c).alias(c) for c in ("pairs", "label", "phrase")), F.max("n_words").alias("n_words"), F.min("diagonal").alias("start"), F.bit_or("covered").alias("covered"))
+        .agg(*(F.first(c).alias(c) for c in ("pairs", "named", "label", "phrase")), F.max("n_words").alias("n_words"), F.min("diagonal").alias("start"), F.bit_or("covered").alias("covered"))
         .withColumn("share", F.bit_count("covered") / F.col("pairs"))
-        .where(F.col("template").isNull() | (F.col("share") >= COVERAGE))
+        .where(F.col("template").isNull() | (whole & named))
     )
     base = F.when(F.col("phrase"), F.col("start"))
 

@@ -13,7 +13,7 @@ from blotter.llm import language_model
 from blotter.llm.byte_bpe import byte_bpe
 from blotter.llm.decontaminate import find_items
 from blotter.llm.inner_products import greatest_products
-from blotter.llm.licenses import find_licenses
+from blotter.llm.licenses import NAMES, NOTICES, find_licenses
 from blotter.llm.main_text import extract_main_text, main_text
 from blotter.llm.near_duplicates import near_duplicates
 from blotter.llm.packing import pack_documents, plan_sequences
@@ -156,6 +156,31 @@ def test_licenses(documents, nothing):
     assert find_licenses(nothing).collect() == []
 
 
+def test_notices_may_differ_in_a_word(spark):
+    rows, expected = [], []
+    for notice, label in NOTICES.items():
+        text = notice.split()
+        if len(text) <= 10:
+            continue
+        for at in range(1, len(text) - 1):
+            if NAMES.isdisjoint(text[at - 1 : at + 2]):
+                for middle in (["other"], [text[at], "other"], []):
+                    rows.append((len(rows), " ".join(["so", *text[:at], *middle, *text[at + 1 :], "so"])))
+                    expected.append(label)
+    others = [
+        "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license",
+        "this source code form is subject to the terms of the eclipse public license",
+        "licensed under a creative commons attribution sharealike 4 0 international license",
+        "licensed under the gnu general public license version 3",
+    ]
+    rows += [(len(rows) + i, text) for i, text in enumerate(others)]
+    expected += ["isc", "", "", "", "gpl,gpl-3.0"]
+    found = {row["doc_id"]: row["labels"] for row in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    wrong = [(text, found[i], label) for (i, text), label in zip(rows, expected, strict=True) if label not in found[i].split(",") and found[i] != label]
+    assert wrong == []
+
+
 def test_inner_products(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-50, 50, (60, 6))

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from blotter.llm.frames import cut_lineage, text_slices
 from blotter.llm.words import mixed, words_of
 
-#: Labelled rows that examples are drawn from, and terms kept; both bound the index.
-EXAMPLES, TERMS = 20_000, 512
+#: Labelled rows that become examples, which bounds the index.
+EXAMPLES = 20_000
 #: Examples that vote, examples in a block, and the weight of the rate without terms.
 NEIGHBOURS, BLOCK, PRIOR = 15, 128, 0.5
 #: Bytes of the word beginnings that are terms as well.
@@ -96,7 +96,7 @@ class BlockIndex:
 
 
 def _vocabulary(examples: DataFrame) -> np.ndarray:
-    """The terms that stand most clearly more often in toxic examples."""
+    """The terms that stand in several toxic examples, and in no more others."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -109,12 +109,8 @@ def _vocabulary(examples: DataFrame) -> np.ndarray:
             label = toxic[text[once]]
             yield pa.record_batch({"term": pa.array(found), "bad": pa.array(np.bincount(at, label, len(found)).astype(np.int64)), "n": pa.array(np.bincount(at, minlength=len(found)))})
 
-    sizes = examples.agg(F.count(F.lit(1)), F.sum("toxic")).first()
-    rate = (sizes[1] or 0) / max(1, sizes[0])
-    expected = F.col("n") * rate
-    surprise = (F.col("bad") - expected) / F.sqrt(expected + 1)
     counts = examples.mapInArrow(counted, "term long, bad long, n long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    telling = counts.where((F.col("bad") >= 4) & (F.col("bad") >= 0.5 * F.col("n"))).orderBy(surprise.desc(), "term").limit(TERMS)
+    telling = counts.where((F.col("bad") >= 4) & (F.col("bad") >= 0.5 * F.col("n")))
     return np.sort(np.array([row["term"] for row in telling.collect()], np.int64))
 
 

@@ -206,6 +206,15 @@ def test_toxicity(spark, nothing):
     assert len(score_toxicity(documents, labels.limit(0)).collect()) == len(rows)
 
 
+def test_every_telling_word_counts(spark):
+    """Made-up texts: each of many harmless stand-in words marks four toxic examples and one text without a label."""
+    marks = [f"{a}{b}{c}q" for a in "bcdfghjk" for b in "aeiouy" for c in "lmnprstvwxz"][:520]
+    rows = [(i, f"{marks[i % 520]} and so on") for i in range(5 * 520)] + [(i, "and so on") for i in range(5000, 9000)]
+    labels = [(i, int(i < 5000)) for i, _ in rows if not 4 * 520 <= i < 5000]
+    scores = score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert scores.where("doc_id >= 2080 and doc_id < 5000 and score < 0.5").count() == 0
+
+
 def test_page_texts(spark):
     # A made-up page with what surrounds an article.
     page = (

@@ -9,8 +9,10 @@ Documents that share a sketch are not paired with each other.  Each group has
 a leader, its most typical text, and the members are aligned with it: copies
 that were changed here and there are closer to what they were made from than
 to each other.  Texts unlike their leaders get deeper sketches, which only
-closer texts share, and face more and more leaders until no group has two
-members left.  Exact copies count as one text from the start.
+closer texts share, and face more and more leaders.  A group is done once its
+members are of one class or have all been leaders, so members that already have
+a class still meet the texts that don't belong to it.  Exact copies count as
+one text from the start.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ SKETCHES, DEPTH = 16, 3
 #: texts of a similarity of 0.5 that shallow ones bring together; at 0.8, two
 #: texts share none of 64 sketches of 9 shingles about once in 10,000 cases.
 CLOSER = (64, 9)
+#: Up to this many shingles, texts keep to the shallow sketches: nine shingles
+#: are so many of a short text's that nearly any change is among them.
+FEW = 100
 #: Shingles beyond the depth that are looked at closely to find the smallest; too few among them are made up for.
 LIKELY = 21.0
 
@@ -188,11 +193,24 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _of_other_classes(facing: DataFrame, classes: DataFrame) -> DataFrame:
-    """The rows whose ``leader`` and ``doc_id`` aren't known to be of one class."""
-    led = classes.select(F.col("doc_id").alias("leader"), F.col("class_id").alias("led"))
-    both = facing.join(classes, "doc_id", "left").join(led, "leader", "left")
-    return both.where(~F.coalesce(F.col("class_id") == F.col("led"), F.lit(False))).select(*facing.columns)
+def _divided(members: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """The groups that hold more than one class, with each member's class and its rank as a leader.
+
+    Texts of small classes lead first, so that a large class doesn't have to
+    be gone through to find the few texts that may still belong to it.
+    """
+    members = members.select("function", "sketch", "doc_id", "size", "typical")
+    if classes is None:
+        known = members.withColumn("class_id", F.col("doc_id")).withColumn("others", F.lit(1))
+    else:
+        sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("others"))
+        known = members.join(classes.join(sizes, "class_id"), "doc_id", "left")
+        known = known.withColumn("class_id", F.coalesce("class_id", "doc_id")).withColumn("others", F.coalesce("others", F.lit(1)))
+    group = Window.partitionBy("function", "sketch")
+    # One order for all functions, so that groups of the same texts have the same leaders.
+    rank = F.row_number().over(group.orderBy("others", F.desc("typical"), "doc_id"))
+    several = F.min("class_id").over(group) != F.max("class_id").over(group)
+    return cut_lineage(known.withColumn("rank", rank).withColumn("several", several).where("several").drop("several", "others"))
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -211,31 +229,26 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = _shared(originals)
     shingled = cut_lineage(_shingled(documents.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])))
     found, classes, leading = None, None, 1
+    members = _divided(members, classes)
     while not members.isEmpty():
-        # One order for all functions, so that groups of the same texts have the same leaders.
-        rank = Window.partitionBy("function", "sketch").orderBy(F.desc("typical"), "doc_id")
-        first = members.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= leading)
-        leaders = first.select("function", "sketch", F.col("doc_id").alias("leader"), F.col("size").alias("leader_size"))
-        facing = members.join(leaders, ["function", "sketch"]).where("doc_id != leader")
-        if classes is not None:
-            facing = _of_other_classes(facing, classes)
-        facing = cut_lineage(facing)
+        leaders = members.where(F.col("rank") <= leading).select("function", "sketch", F.col("doc_id").alias("leader"), F.col("size").alias("leader_size"), F.col("class_id").alias("led"))
         # Texts of too different lengths can't be alike.
         fits = F.least("size", "leader_size") >= threshold * F.greatest("size", "leader_size")
-        pairs = facing.where(fits).select(F.greatest("leader", "doc_id").alias("doc_id"), F.least("leader", "doc_id").alias("leader")).distinct()
+        facing = members.join(leaders, ["function", "sketch"]).where(fits & (F.col("class_id") != F.col("led")))
+        pairs = facing.select(F.greatest("leader", "doc_id").alias("doc_id"), F.least("leader", "doc_id").alias("leader")).distinct()
         alike = cut_lineage(_aligned(pairs, shingled, threshold))
         if classes is None or not alike.isEmpty():
             found = alike if found is None else found.union(alike)
             classes = connected(found.select(F.col("leader").alias("left"), F.col("doc_id").alias("right")))
-        # Leaders have met their whole group; others stay while some leader is of another class.
-        left = _of_other_classes(facing, classes).select("function", "sketch", "doc_id", "size", "typical").distinct().join(first, ["function", "sketch", "doc_id"], "left_anti")
+        # Leaders have met their whole group.
+        left = _divided(members.where(F.col("rank") > leading), classes)
         if leading == 1:
-            members = _shared(cut_lineage(_sketched_closer(shingled.join(left.select("doc_id").distinct(), "doc_id", "left_semi"))))
-            leading = 16
-        else:
-            sizes = left.groupBy("function", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-            members = cut_lineage(left.join(sizes, ["function", "sketch"]))
-            leading *= 16
+            # Texts that fit one of few shingles get both kinds of sketches.
+            longer = shingled.join(left.where(F.col("size") >= threshold * FEW).select("doc_id").distinct(), "doc_id", "left_semi")
+            closer = _shared(cut_lineage(_sketched_closer(longer))).withColumn("function", F.col("function") + SKETCHES)
+            left = _divided(left.where(F.col("size") <= FEW).select(*closer.columns).union(closer), classes)
+        members = left
+        leading *= 16
     if found is None:
         found = documents.sparkSession.createDataFrame([], "leader long, doc_id long")
         classes = documents.sparkSession.createDataFrame([], "doc_id long, class_id long")

@@ -4,9 +4,9 @@ The standard library's parser streams a page's events, from which come its
 lines: the text of one block each, with the number of tags in it.  The ratio
 of text to tags is high in running text and low in menus and link lists.
 Smoothed over neighbouring lines, it is split into a high and a low cluster;
-the high lines show which part of the page holds the article.  That part is
-then returned whole, so short paragraphs in it stay, without the elements in
-it that are marked as something else.
+the smallest part of the page that holds all high lines is the article.  It is
+returned whole, so short paragraphs in it stay, without the elements in it that
+are marked as something else and have little text for their tags.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from blotter.llm.frames import text_slices
 
 #: Elements that never hold main text.
-LEFT_OUT = frozenset("nav header footer aside form script style noscript template iframe svg button select textarea head title dialog menu object canvas".split())
+LEFT_OUT = frozenset("nav header footer aside script style noscript template iframe svg button select textarea head title dialog menu object canvas".split())
 #: Elements inside a line of text; all others begin a new one.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,6 +34,8 @@ MARKED = re.compile(
 )
 #: Elements that close an open element of the same kind before them.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
+#: Elements that hold one block of an article, never all of it.
+TEXT_PARTS = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption".split())
 _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 #: Spread of the smoothing, in lines.
 SPREAD = 1.0
@@ -45,6 +47,8 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, number, left out
         self.parents: list[int] = [-1]
         self.tags: list[str] = [""]
+        self.marked: list[int] = []  # forms, and elements whose class, id or role says that they are something else
+        self.sizes: list[int] = [1]  # tags that begin in each element itself, its own among them
         self.lines: list[tuple[str, int, int]] = []  # text, tags, element
         self.parts: list[str] = []
         self.count = 0
@@ -64,6 +68,7 @@ class _Lines(HTMLParser):
             self.flush()
         self.count += 1
         if tag in EMPTY:
+            self.sizes[self.open[-1][1] if self.open else 0] += 1
             return
         if tag in _CLOSES:
             while self.open and (self.open[-1][0] in INLINE and any(t in _CLOSES[tag] for t, _, _ in self.open[-8:]) or self.open[-1][0] in _CLOSES[tag]):
@@ -73,7 +78,10 @@ class _Lines(HTMLParser):
         self.parents.append(self.open[-1][1] if self.open else 0)
         self.tags.append(tag)
         hidden = any(name == "hidden" for name, _ in attrs)
-        self.open.append((tag, len(self.tags) - 1, left_out or tag in LEFT_OUT or hidden or bool(marks and tag not in ("body", "html", "main") and MARKED.search(marks))))
+        self.sizes.append(1)
+        if tag == "form" or marks and tag not in ("body", "html", "main", "article") and MARKED.search(marks):
+            self.marked.append(len(self.tags) - 1)
+        self.open.append((tag, len(self.tags) - 1, left_out or tag in LEFT_OUT or hidden))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -87,22 +95,49 @@ class _Lines(HTMLParser):
             self.parts.append(data)
 
 
-def _dense(lines: list[tuple[str, int, int]]) -> np.ndarray:
-    """Which lines lie in the cluster of high smoothed ratios."""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
-    reach = np.arange(-int(3 * SPREAD), int(3 * SPREAD) + 1)
-    kernel = np.exp(-(reach**2) / (2 * SPREAD**2))
-    smooth = np.convolve(ratios, kernel / kernel.sum(), "full")[len(reach) // 2 :][: len(ratios)]
-    threshold = smooth.mean()
+def _threshold(values: np.ndarray) -> float:
+    """Where the high cluster of the values begins."""
+    threshold = values.mean()
     for _ in range(20):
-        high = smooth >= threshold
+        high = values >= threshold
         if high.all() or not high.any():
             break
-        middle = (smooth[high].mean() + smooth[~high].mean()) / 2
+        middle = (values[high].mean() + values[~high].mean()) / 2
         if abs(middle - threshold) < 1e-6:
             break
         threshold = middle
-    return smooth >= min(threshold, smooth.max())
+    return min(threshold, values.max())
+
+
+def _ratios(lines: list[tuple[str, int, int]]) -> np.ndarray:
+    return np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+
+
+def _dense(lines: list[tuple[str, int, int]]) -> np.ndarray:
+    """Which lines lie in the cluster of high smoothed ratios."""
+    ratios = _ratios(lines)
+    reach = np.arange(-int(3 * SPREAD), int(3 * SPREAD) + 1)
+    kernel = np.exp(-(reach**2) / (2 * SPREAD**2))
+    smooth = np.convolve(ratios, kernel / kernel.sum(), "full")[len(reach) // 2 :][: len(ratios)]
+    return smooth >= _threshold(smooth)
+
+
+def _without_marked(parser: _Lines) -> list[tuple[str, int, int]]:
+    """The lines outside marked elements whose ratio of text to tags is low."""
+    if not parser.marked:
+        return parser.lines
+    text, tags = [0] * len(parser.tags), parser.sizes.copy()
+    for line, _, element in parser.lines:
+        text[element] += len(line)
+    for element in range(len(tags) - 1, 0, -1):  # parts come after what they are in
+        text[parser.parents[element]] += text[element]
+        tags[parser.parents[element]] += tags[element] if text[element] else 0
+    low = _threshold(_ratios(parser.lines))
+    gone = [False] * len(tags)
+    marked = {element for element in parser.marked if text[element] < low * tags[element] and text[element] < text[0] / 2}
+    for element in range(1, len(tags)):
+        gone[element] = gone[parser.parents[element]] or element in marked
+    return [line for line in parser.lines if not gone[line[2]]]
 
 
 def main_text(html: str) -> str:
@@ -111,23 +146,22 @@ def main_text(html: str) -> str:
     parser.feed(_CUT_TAG.sub("", html))
     parser.close()
     parser.flush()
-    if not parser.lines:
+    lines = _without_marked(parser) if parser.lines else []
+    if not lines:
         return ""
     weight = [0] * len(parser.tags)
-    dense = _dense(parser.lines)
-    for (text, _, element), counts in zip(parser.lines, dense.tolist(), strict=True):
+    ratios = _ratios(lines)
+    high = _dense(lines) | (ratios >= _threshold(ratios))  # smoothing lowers paragraphs beside short lines
+    for (text, _, element), counts in zip(lines, high.tolist(), strict=True):
+        counts = counts or parser.tags[element] == "h1"
         while counts and element >= 0:
             weight[element] += len(text)
             element = parser.parents[element]
     articles = [i for i, tag in enumerate(parser.tags) if tag in ("article", "main") and weight[i]]
-    if articles:
-        region = max(articles, key=lambda i: (weight[i], i))
-    else:  # go down while one part holds nearly all of it
-        region = 0
-        while inner := [i for i in range(region + 1, len(parser.tags)) if parser.parents[i] == region and weight[i] >= 0.8 * weight[region] and parser.tags[i] in ("html", "body", "div", "section", "table", "tbody", "tr", "td")]:
-            region = inner[0]
+    # Parts come after what they are in, so the last one with all high lines is the smallest.
+    region = max(articles, key=lambda i: (weight[i], i)) if articles else max(i for i, held in enumerate(weight) if held == weight[0] and parser.tags[i] not in TEXT_PARTS)
     kept = []
-    for text, _, element in parser.lines:
+    for text, _, element in lines:
         while element > region:
             element = parser.parents[element]
         if element == region:

@@ -226,6 +226,16 @@ def test_page_texts(spark):
     assert [row["text"] for row in rows][1:] == ["", ""]
 
 
+def test_pages_without_an_article_element_keep_all_of_it():
+    """Made-up pages, whose layout stands in class names or in a form around everything."""
+    opening, body = words(50, 40), [words(51 + i, 60) for i in range(4)]
+    inner = f"<h1>Title</h1><p>{opening}</p><div class='text'>{''.join(f'<p>{p}</p>' for p in body)}</div>"
+    expected = "\n".join(["Title", opening, *body])
+    menu = "<div class='menu'><a href='a'>One</a><a href='b'>Two</a></div>"
+    for page in (f"<div>{inner}</div>", f"<div class='content has-sidebar'>{inner}</div>", f"<form>{menu}<div>{inner}</div></form>"):
+        assert main_text(f"<html><body>{menu}{page}<footer>Imprint</footer></body></html>") == expected
+
+
 def test_base_score_adds_one_to_each_count(spark):
     documents = spark.createDataFrame([(1, "a a b"), (2, "c")], "doc_id long, text string")
     # Six tokens (a, a, b, end, c, end) of four kinds: a divisor of 6 + 4 + 1.

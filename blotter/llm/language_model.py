@@ -1,13 +1,12 @@
 """An interpolated modified Kneser-Ney word model over the whole corpus.
 
-Word pairs are counted in Spark.  The model is a set of sorted arrays of
+Runs of three words are counted in Spark.  The model is a set of sorted arrays of
 fingerprints in a folder that all machines share; workers map the files into
 memory, so a machine holds one copy and only of the parts it reads, and look
 words up by binary search.
 
-Pairs seen once are counted for every statistic, but not stored: their share
-of the probability goes to the shorter history, and the probabilities after a
-history still sum to one.
+Runs of three words count as often as they stand; pairs and single words by how
+many different words stand before them.  Each order has discounts of its own.
 """
 
 from __future__ import annotations
@@ -21,10 +20,10 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import text_slices
+from blotter.llm.frames import cut_lineage, text_slices
 from blotter.llm.words import NOT_BLANK, mixed, words_of
 from blotter.session import new_run_dir
 
@@ -50,11 +49,29 @@ def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return (before >> _HALF << _HALF) | (tokens >> _HALF)
 
 
-def _counted(documents: DataFrame, pairs: bool) -> DataFrame:
+def _triples(before: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token with the two before it (starts, where there are none) as one fingerprint, and the two pairs in it."""
+    further = np.empty_like(before)
+    further[1:] = before[:-1]
+    further[starts[:-1]] = START
+    history, last = _pairs(further, before), _pairs(before, tokens)
+    return mixed(history ^ mixed(last)), history, last
+
+
+def _counted_triples(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            tokens, before, _ = tokens_of(batch.column(1))
-            found, counts = np.unique(_pairs(before, tokens) if pairs else tokens, return_counts=True)
+            key, history, last = _triples(*(tokens_of(batch.column(1))[i] for i in (1, 0, 2)))
+            found, at, counts = np.unique(key, return_index=True, return_counts=True)
+            yield pa.record_batch({"key": pa.array(found.view(np.int64)), "history": pa.array(history[at].view(np.int64)), "last": pa.array(last[at].view(np.int64)), "n": pa.array(counts)})
+
+    return documents.mapInArrow(count, "key long, history long, last long, n long").groupBy("key", "history", "last").agg(F.sum("n").alias("n"))
+
+
+def _counted(documents: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            found, counts = np.unique(tokens_of(batch.column(1))[0], return_counts=True)
             yield pa.record_batch({"key": pa.array(found.view(np.int64)), "n": pa.array(counts)})
 
     return documents.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -79,12 +96,19 @@ def shared_folder(documents: DataFrame) -> str:
 
 
 def _discounts(counts: dict[int, int]) -> list[float]:
-    """What a count of 1, of 2 and of 3 or more gives up, from how many pairs have counts of 1 to 4."""
+    """What a count of 1, of 2 and of 3 or more gives up, from how many runs of words have counts of 1 to 4."""
     one, two, three, four = (max(1, counts.get(n, 0)) for n in (1, 2, 3, 4))
     share = one / (one + 2 * two)
     return [min(max(n - (n + 1) * share * b / a, 0.05), n - 0.05) for n, a, b in ((1, one, two), (2, two, three), (3, three, four))]
 
 
+def _given_up(counted: DataFrame) -> Column:
+    """What each row's count ``n`` gives up."""
+    sizes = {row["size"]: row["count"] for row in counted.groupBy(F.least("n", F.lit(5)).alias("size")).count().collect()}
+    first, second, more = _discounts(sizes)
+    return F.when(F.col("n") == 1, first).when(F.col("n") == 2, second).otherwise(more)
+
+
 def _write(frame: DataFrame, folder: str, name: str) -> None:
     """Store a frame, sorted by its first column, as arrays; a part that runs again replaces its own files."""
     kinds = [np.uint64, *[np.float64] * (len(frame.columns) - 1)]
@@ -111,33 +135,29 @@ def fit(documents: DataFrame, folder: str | None = None) -> Model:
     folder = folder or shared_folder(documents)
     os.makedirs(folder, exist_ok=True)
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    spark = documents.sparkSession
-    counted = f"{folder}/pairs-{uuid.uuid4().hex}"
-    _counted(documents, pairs=True).write.option("compression", "zstd").parquet(counted)
-    pairs = spark.read.parquet(counted)
-    sizes = {row["size"]: row["count"] for row in pairs.groupBy(F.least("n", F.lit(5)).alias("size")).count().collect()}
-    first, second, more = _discounts(sizes)
-    types = sum(sizes.values())
-    given_up = F.when(F.col("n") == 1, F.lit(1.0)).when(F.col("n") == 2, second).otherwise(more)
+    triples = cut_lineage(_counted_triples(documents))
+    given_up = _given_up(triples)
+    histories = triples.groupBy("history").agg((F.sum(given_up) / F.sum("n")).alias("open"), F.sum("n").alias("total"))
+    _write(histories.select("history", "open"), folder, "histories")
+    _write(triples.join(histories, "history").select("key", ((F.col("n") - given_up) / F.col("total")).alias("share")), folder, "triples")
+
+    pairs = cut_lineage(triples.groupBy(F.col("last").alias("key")).agg(F.count(F.lit(1)).alias("n")))
+    given_up = _given_up(pairs)
     history, token = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF)
     after = pairs.groupBy(history.alias("half")).agg((F.sum(given_up) / F.sum("n")).alias("open"), F.sum("n").alias("total"))
-    before = pairs.groupBy(token.alias("half")).agg(F.count(F.lit(1)).alias("types"))
-    words = _counted(documents, pairs=False).withColumn("half", F.shiftrightunsigned("key", 32))
+    _write(pairs.withColumn("half", history).join(after, "half").select("key", ((F.col("n") - given_up) / F.col("total")).alias("share")), folder, "pairs")
+    _write(after.where(F.col("half") == START >> 32).select(F.col("half").alias("key"), "open"), folder, "start")
+
+    before = cut_lineage(pairs.groupBy(token.alias("half")).agg(F.count(F.lit(1)).alias("n")))
+    given_up = _given_up(before)
+    types, spread = before.agg(F.sum("n"), F.sum(given_up)).first()
+    words = _counted(documents).withColumn("half", F.shiftrightunsigned("key", 32))
     totals = words.agg(F.sum("n"), F.count(F.lit(1))).first()
     tokens, distinct = totals[0] or 0, totals[1]
-    # The shorter history: in how many pairs a word stands, discounted, with the rest spread evenly.
-    share = (F.col("types") - F.lit(first)) / max(1, types)
-    stored = (
-        words.join(before, "half", "left")
-        .join(after, "half", "left")
-        .select("key", "n", F.coalesce(share, F.lit(0.0)).alias("share"), F.coalesce("open", F.lit(1.0)).alias("open"))
-    )
+    shares = before.select("half", ((F.col("n") - given_up) / (types or 1)).alias("share"))
+    stored = words.join(shares, "half").join(after, "half", "left").select("key", "n", "share", F.coalesce("open", F.lit(1.0)).alias("open"))
     _write(stored, folder, "words")
-    _write(after.where(F.col("half") == START >> 32).select(F.col("half").alias("key"), "open"), folder, "start")
-    often = pairs.where("n > 1").withColumn("half", history).join(after, "half")
-    _write(often.select("key", ((F.col("n") - given_up) / F.col("total")).alias("share")), folder, "pairs")
-    uniform = first * distinct / max(1, types) / (distinct + 1) if types else 1.0
-    return Model(folder, tokens, distinct, uniform)
+    return Model(folder, tokens, distinct, spread / types / (distinct + 1) if types else 1.0)
 
 
 class _Arrays:
@@ -168,9 +188,9 @@ class _Arrays:
 
 
 @lru_cache(maxsize=1)
-def _opened(folder: str) -> tuple[_Arrays, _Arrays, float]:
+def _opened(folder: str) -> tuple[_Arrays, _Arrays, _Arrays, _Arrays, float]:
     start = _Arrays(folder, "start").parts
-    return _Arrays(folder, "words"), _Arrays(folder, "pairs"), float(start[0][1][0]) if start else 1.0
+    return *(_Arrays(folder, name) for name in ("words", "pairs", "histories", "triples")), float(start[0][1][0]) if start else 1.0
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +207,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs, start_open = _opened(model.folder)
+        words, pairs, histories, triples, start_open = _opened(model.folder)
         for batch in text_slices(batches):
             tokens, before, starts = tokens_of(batch.column(1))
             found, at = _distinct(tokens)
@@ -195,9 +215,14 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             history_open = np.empty(len(tokens))
             history_open[1:] = still_open[:-1]
             history_open[starts[:-1]] = start_open
-            found, at = _distinct(_pairs(before, tokens))
-            direct = pairs.look_up(found, (0.0,))[0][at]
-            chance = direct + history_open * (share + model.uniform)
+            key, history, last = _triples(before, tokens, starts)
+
+            def stored(arrays: _Arrays, keys: np.ndarray, default: float) -> np.ndarray:
+                found, at = _distinct(keys)
+                return arrays.look_up(found, (default,))[0][at]
+
+            shorter = stored(pairs, last, 0.0) + history_open * (share + model.uniform)
+            chance = stored(triples, key, 0.0) + stored(histories, history, 1.0) * shorter
             base = np.log10((count + 1) / (model.tokens + model.distinct + 1))
             add = lambda values: np.add.reduceat(values, starts[:-1])
             yield pa.record_batch(

@@ -245,6 +245,15 @@ def test_base_score_adds_one_to_each_count(spark):
     assert scores == pytest.approx({i: np.log10(chance) for i, chance in expected.items()})
 
 
+def test_word_model_knows_what_it_read_once(spark):
+    """Of two texts with the same pairs of words, the one that was read is likelier."""
+    read = [(1, "a b c"), (2, "d b e"), (3, "a c b e"), (4, "d e b c a")]
+    model = language_model.fit(spark.createDataFrame(read, "doc_id long, text string"))
+    rows = language_model.score(spark.createDataFrame([(1, "a b c"), (2, "a b e")], "doc_id long, text string"), model).collect()
+    score = {row["doc_id"]: row["score"] for row in rows}
+    assert score[1] > score[2]
+
+
 def test_word_model_prefers_what_it_has_read(spark, documents, nothing):
     model = language_model.fit(documents.where("doc_id < 6"))
     rows = {row["doc_id"]: row for row in language_model.score(documents, model).collect()}

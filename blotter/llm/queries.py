@@ -13,6 +13,7 @@ from blotter.llm.frames import table
 from blotter.llm.inner_products import greatest_products
 from blotter.llm.licenses import find_licenses
 from blotter.llm.main_text import extract_main_text
+from blotter.llm.merkle import build_manifest, fold, proof_text, row_digest
 from blotter.llm.near_duplicates import near_duplicates
 from blotter.llm.packing import pack_documents
 from blotter.llm.repeated_passages import remove_repeats
@@ -98,3 +99,23 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 1024."""
     counts = count_tokens(table(spark, tables_dir, "documents"), tokenizer_path())
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof that it belongs to the corpus, tried on documents of which every seventh or so has been tampered with."""
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    leaf = row_digest(*fields)
+    tampered = row_digest(*fields[:3], F.col("n_chars") + 1, fields[4])
+    claimed = F.when(_remainder(7) == 0, tampered).otherwise(leaf)
+    documents = table(spark, tables_dir, "documents")
+    manifest = build_manifest(documents, F.col("lang"), F.col("doc_id"), leaf, keep=[F.col("doc_id"), claimed.alias("claimed")])
+    proofs = manifest.proofs().withColumn("folded_root", fold(F.col("claimed"), F.col("proof")))
+    return proofs.select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(proof_text(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.lit(manifest.root)).alias("verified"),
+    )

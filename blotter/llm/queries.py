@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import language_model
+from blotter.llm.collocations import collocations
 from blotter.llm.decontaminate import find_items
 from blotter.llm.frames import table
 from blotter.llm.inner_products import greatest_products
@@ -19,8 +20,10 @@ from blotter.llm.packing import pack_documents
 from blotter.llm.repeated_passages import remove_repeats
 from blotter.llm.token_counts import count_tokens
 from blotter.llm.toxicity import score_toxicity
+from blotter.llm.urls import Rule, judge_urls
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 
 
 def tokenizer_path() -> str:
@@ -119,3 +122,13 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.lit(manifest.root)).alias("verified"),
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, tables_dir, "documents"), least=30, covered=80, top=2000)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep every web page by its address."""
+    return judge_urls(table(spark, tables_dir, "pages"), URL_RULES)

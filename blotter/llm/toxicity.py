@@ -26,6 +26,8 @@ from blotter.llm.words import mixed, words_of
 EXAMPLES = 20_000
 #: Examples that vote, examples in a block, and the weight of the rate without terms.
 NEIGHBOURS, BLOCK, PRIOR = 15, 128, 0.5
+#: Bytes of text whose terms a task holds at once; they take up to 70 times that.
+SLICE = 1 << 20
 #: Bytes of the word beginnings that are terms as well.
 BEGINNINGS = (4, 5, 6)
 
@@ -99,7 +101,7 @@ def _vocabulary(examples: DataFrame) -> np.ndarray:
     """The terms that stand in several toxic examples, and in no more others."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             terms, text = terms_of(batch.column(1))
             toxic = batch.column(2).to_numpy().astype(np.int64)
             order = np.lexsort((text, terms))
@@ -119,7 +121,7 @@ def _idf(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, rows = np.zeros(len(vocabulary), np.int64), 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             totals += np.bincount(_vectors(batch.column(1), vocabulary)[1], minlength=len(vocabulary))
             rows += batch.num_rows
         yield pa.record_batch({"term": pa.array(np.arange(len(vocabulary) + 1)), "n": pa.array(np.append(totals, rows))})
@@ -138,7 +140,7 @@ def _index(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, BlockIn
     idf = _idf(documents, vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             text, term, count = _vectors(batch.column(1), vocabulary)
             ends = pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32))
             yield pa.record_batch({"doc_id": batch.column(0), "toxic": batch.column(2), "terms": pa.ListArray.from_arrays(ends, pa.array(term)), "counts": pa.ListArray.from_arrays(ends, pa.array(count))})
@@ -163,7 +165,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, index, ids = shared.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             text, term, count = _vectors(batch.column(1), vocabulary)
             ends = np.searchsorted(text, np.arange(batch.num_rows + 1))
             scores, evidence = np.full(batch.num_rows, index.quiet_rate), [[] for _ in range(batch.num_rows)]

@@ -13,6 +13,8 @@ the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,6 +87,20 @@ def parse_24h(text: Column) -> Column:
     return timestamp_from_24h_parts(twenty_four_hour_parts(text))
 
 
+def either_form_as_24h(text: Column) -> Column:
+    """A time in 12- or 24-hour form as a 24-hour text, without spaces and then one pair of double quotes around it.
+
+    A text in neither form is only stripped, and fails to parse as it did.
+    """
+    bare = F.regexp_replace(F.trim(text), r'(?s)^"(.*)"\z', "$1")
+    return F.coalesce(F.date_format(parse_12h(bare), "yyyy-MM-dd HH:mm:ss"), bare)
+
+
+def utc(moment: datetime) -> Column:
+    """A time as a literal; without a time zone it is read as UTC."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)).cast("timestamp")
+
+
 def utc_wall_time(ts: Column) -> Column:
     """UTC wall-clock reading of an instant as a zone-less timestamp.
 

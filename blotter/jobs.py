@@ -14,6 +14,13 @@ Jobs
 ``ingest-messages`` / ``ingest-csv``
     Continuous, exactly-once ingest of the topic or of export files landing
     in a folder, into a typed table with a quarantine.
+``recover-messages`` / ``recover-csv``
+    Try the quarantine of an ingest under ``--out`` again, for rows that
+    fail only on the form of their date or on extra JSON keys.  Running it
+    again tries only what was rejected since.
+``backfill-topic``
+    Export files to messages of the topic: into Kafka with
+    ``--kafka-servers``, else into a dump that the jobs on the topic read.
 ``stream-district-report``
     The topic (Kafka, or stored dumps landing in a folder) to per-district
     window statistics, published as windows close and on late data.
@@ -42,8 +49,8 @@ from blotter.plans.batch import PRIVATE, PUBLIC, is_school, rank_hours, school_t
 from blotter.plans.tables import spread_for_parsing
 from blotter.session import use_utc
 from blotter.sources import incident_csv, incident_messages, offense_codes
-from blotter.streaming import district_report, ingest, running_counts, sources
-from blotter.streaming.queries import RunFolders, counts_from_ingested, ingested_stream, report_from_ingested
+from blotter.streaming import ingest, running_counts, sources
+from blotter.streaming.queries import RunFolders, counts_from_ingested, ingested_stream, recover_rejected, report_from_ingested, start_report
 
 
 def _session(name: str) -> SparkSession:
@@ -158,6 +165,41 @@ def ingest_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     _await([query])
 
 
+def recover_messages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Win back messages that an ingest under ``--out`` rejected."""
+    recover_rejected(spark, RunFolders(args.out), "broker_ts")
+
+
+def recover_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Win back export lines that an ingest under ``--out`` rejected."""
+    recover_rejected(spark, RunFolders(args.out), "file_modified")
+
+
+def backfill_topic(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a message for every kept export line, and the rejected lines to a quarantine.
+
+    Lines are parsed once, into a table partitioned by outcome; messages are
+    made from its kept rows.  In a dump, a message arrived when its file did.
+    """
+    parsed_table = f"{args.out}/parsed"
+    ingest.ingested_lines(_lines(spark, args.lines, args.lines_format)).write.partitionBy("outcome").parquet(parsed_table)
+    kept = spark.read.parquet(parsed_table).where(F.col("outcome") == ingest.KEPT)
+    messages = incident_messages.encode_messages(kept, args.topic)
+    if args.kafka_servers:
+        records = messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        records.write.format("kafka").option("kafka.bootstrap.servers", args.kafka_servers).save()
+        return
+    row = F.monotonically_increasing_id()
+    messages.select(
+        "topic",
+        F.shiftright(row, 33).cast("int").alias("kafka_partition"),
+        row.bitwiseAND((1 << 33) - 1).alias("kafka_offset"),
+        F.col("file_modified").alias("broker_ts"),
+        F.col("msg_key").cast("binary"),
+        F.col("msg_value").cast("binary"),
+    ).write.parquet(f"{args.out}/messages")
+
+
 def _ensure_ingest_table(run: RunFolders, records: DataFrame, start, spread: int | None) -> None:
     """Run the ingest over what is available, so the table exists before readers start."""
     query = start(records, run.ingest_table, run.checkpoint("ingest"), ingest.AVAILABLE_NOW, spread=spread)
@@ -169,11 +211,10 @@ def _run_report(spark: SparkSession, args: argparse.Namespace, records: DataFram
     codes = _codes(spark, args.lookup, args.lookup_format, materialize=True)
     _ensure_ingest_table(run, records, start, args.spread)
     if args.once:
-        report_from_ingested(spark, run, codes, arrival, usable)
+        report_from_ingested(spark, run, codes, arrival, usable, max_files_per_trigger=args.max_per_trigger)
         return
     ingesting = start(records, run.ingest_table, run.checkpoint("ingest"), _trigger(args), spread=args.spread)
-    updates = district_report.window_updates(ingested_stream(spark, run, arrival), codes, arrival, usable)
-    reporting = district_report.start_district_report(updates, run.report, run.checkpoint("report"), _trigger(args))
+    reporting = start_report(spark, run, codes, arrival, usable, _trigger(args), args.max_per_trigger)
     _await([ingesting, reporting])
 
 
@@ -223,6 +264,9 @@ JOBS = {
     "batch-district-report": batch_district_report,
     "ingest-messages": ingest_messages,
     "ingest-csv": ingest_csv,
+    "recover-messages": recover_messages,
+    "recover-csv": recover_csv,
+    "backfill-topic": backfill_topic,
     "stream-district-report": stream_district_report,
     "stream-district-report-from-files": stream_district_report_from_files,
     "stream-hourly-counts": stream_hourly_counts,

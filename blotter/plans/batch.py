@@ -319,6 +319,11 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.groupBy("district", band.alias("delay_band")).agg(F.count(F.lit(1)).alias("incidents"))
 
 
+def topic_backfill(spark: SparkSession, tables_dir: str, topic: str = "crimes") -> DataFrame:
+    """A topic message for every kept export line, so that jobs on the topic can run over exported history."""
+    return incident_messages.encode_messages(incident_csv_ingest(spark, tables_dir), topic).select("topic", "msg_key", "msg_value")
+
+
 # --- Code lookup and enrichment ------------------------------------------------
 
 

@@ -492,6 +492,161 @@ SELECT DISTINCT id, messages, first_broker_ts, last_broker_ts, first_arrest, las
 FROM ordered WHERE arrest_values > 1 OR domestic_values > 1"""
 
 
+# -- Reports that count each incident once ------------------------------------------------
+
+_NEWEST_LINES = f"""{_CSV_PARSED},
+newest AS (
+  SELECT * FROM csv_kept QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_modified DESC, line DESC) = 1
+)"""
+
+YEAR_OVER_YEAR_REPORT_SQL = f"""WITH {_NEWEST_LINES},
+last_day AS (SELECT max(occurred_at)::DATE AS d, (max(occurred_at)::DATE - INTERVAL 1 YEAR)::DATE AS e FROM newest),
+periods AS (
+  SELECT '7 days' AS period, d - 6 AS a, d AS b, e - 6 AS c, e FROM last_day
+  UNION ALL SELECT '28 days', d - 27, d, e - 27, e FROM last_day
+  UNION ALL SELECT 'year to date', date_trunc('year', d)::DATE, d, date_trunc('year', e)::DATE, e FROM last_day
+),
+counted AS (
+  SELECT district, upper(primary_type) AS primary_type, period,
+         count_if(occurred_at::DATE BETWEEN a AND b)::BIGINT AS incidents,
+         count_if(occurred_at::DATE BETWEEN c AND e)::BIGINT AS year_earlier
+  FROM newest CROSS JOIN periods GROUP BY ALL
+)
+SELECT *, CASE WHEN year_earlier > 0
+               THEN floor((incidents - year_earlier)::DOUBLE / year_earlier * 10000 + 0.5) / 100 END AS pct_change
+FROM counted WHERE incidents + year_earlier > 0"""
+
+INCIDENT_HOTSPOTS_SQL = f"""WITH {_NEWEST_LINES},
+places AS (
+  SELECT s.f[16] AS x, s.f[17] AS y FROM newest JOIN csv_split s USING (line_no)
+  WHERE regexp_full_match(s.f[16], '[0-9]{{1,9}}') AND regexp_full_match(s.f[17], '[0-9]{{1,9}}')
+),
+cells AS (SELECT x::BIGINT // 1000 AS cell_x, y::BIGINT // 1000 AS cell_y, count(*) AS incidents FROM places GROUP BY 1, 2),
+stats AS (SELECT count(*) AS n, avg(incidents) AS m, stddev_pop(incidents) AS s FROM cells),
+around AS (
+  SELECT a.cell_x, a.cell_y, any_value(a.incidents) AS incidents, sum(b.incidents)::DOUBLE AS total, count(*)::DOUBLE AS w
+  FROM cells a JOIN cells b ON b.cell_x BETWEEN a.cell_x - 1 AND a.cell_x + 1 AND b.cell_y BETWEEN a.cell_y - 1 AND a.cell_y + 1
+  GROUP BY 1, 2
+),
+scored AS (
+  SELECT cell_x, cell_y, incidents, (total - m * w) / nullif(s * sqrt((n * w - w * w) / nullif(n - 1, 0)), 0) AS score FROM around, stats
+)
+SELECT * FROM scored WHERE score >= 2.58"""
+
+LATE_REPORT_FORECAST_SQL = f"""WITH {_CSV_PARSED},
+oldest AS (
+  SELECT district, date_trunc('month', occurred_at)::DATE AS month,
+         datediff('month', occurred_at, timezone('UTC', file_modified)) AS delay
+  FROM csv_kept QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_modified, line DESC) = 1
+),
+aged AS (
+  SELECT *, datediff('month', month, (SELECT max(timezone('UTC', file_modified)) FROM incident_lines)) AS age
+  FROM oldest WHERE delay BETWEEN 0 AND 12
+),
+factors AS (
+  SELECT k, count_if(delay <= k + 1)::DOUBLE / nullif(count_if(delay <= k), 0) AS f
+  FROM range(12) t(k) LEFT JOIN aged ON age > k GROUP BY k
+),
+recent AS (SELECT month, district, age, count(*) AS reported FROM aged WHERE age BETWEEN 0 AND 11 GROUP BY ALL)
+SELECT month, district, reported,
+       (SELECT CASE WHEN count(f) = count(*) THEN reported * product(f) END FROM factors WHERE k >= age) AS expected
+FROM recent"""
+
+TOPIC_BACKFILL_SQL = f"""WITH {_CSV_PARSED}
+SELECT 'crimes' AS topic, id AS msg_key,
+       json_object('ID', id, 'Case_Number', case_number, 'Date', strftime(occurred_at, '%Y-%m-%d %H:%M:%S'), 'Block', block,
+                   'IUCR', iucr, 'Primary_Type', primary_type, 'Description', description, 'Location_Description', location_description,
+                   'Arrest', arrest, 'Domestic', domestic, 'Beat', beat, 'District', district, 'Ward', ward,
+                   'Community_Area', community_area, 'FBI_Code', fbi_code)::VARCHAR AS msg_value
+FROM csv_kept"""
+
+# -- Reports on messages ------------------------------------------------------------------
+
+
+def _outliers(measure: str, counter: str) -> str:
+    return f"""SELECT window_start, window_end, district, '{measure}' AS measure, total, {counter} AS part,
+       sum({counter}) OVER city AS city_part, sum(total) OVER city AS city_total
+  FROM counted WINDOW city AS (PARTITION BY window_start)"""
+
+
+DISTRICT_RATE_OUTLIERS_SQL = f"""WITH {_ENRICHED},
+{_WINDOWED.format(source="enriched")},
+counted AS (SELECT window_start, window_end, district, {_COUNTERS} FROM windowed GROUP BY 1, 2, 3),
+judged AS (
+  {_outliers("arrests", "arrests")}
+  UNION ALL {_outliers("domestic", "domestics")}
+  UNION ALL {_outliers("index", "index_offences")}
+  UNION ALL {_outliers("narcotics", "narcotics")}
+),
+scored AS (
+  SELECT *, part::DOUBLE / total AS p, city_part::DOUBLE / city_total AS q,
+         (p - q) / nullif(sqrt(q * (1 - q) / total), 0) AS score
+  FROM judged
+)
+SELECT window_start, window_end, district, measure, total, floor(p * 10000 + 0.5) / 100 AS pct, floor(q * 10000 + 0.5) / 100 AS city_pct, score
+FROM scored WHERE abs(score) > 3.09"""
+
+ARREST_CLEARANCE_CURVE_SQL = f"""WITH {_MESSAGES_DECODED},
+incidents AS (
+  SELECT id, upper(arg_min(primary_type, (broker_ts, kafka_partition, kafka_offset))) AS primary_type,
+         min(broker_ts) AS start, min(broker_ts) FILTER (arrest) AS cleared_at
+  FROM msg_ok WHERE id IS NOT NULL GROUP BY id
+),
+lasting AS (
+  SELECT primary_type, cleared_at,
+         ((epoch_us(coalesce(cleared_at, {_CLOCK})) - epoch_us(start)) // 86400000000)::INT AS day
+  FROM incidents
+),
+steps AS (
+  SELECT a.primary_type, a.day, a.arrests, (SELECT count(*) FROM lasting b WHERE b.primary_type = a.primary_type AND b.day >= a.day) AS at_risk
+  FROM (SELECT primary_type, day, count(cleared_at) AS arrests FROM lasting GROUP BY 1, 2) a WHERE arrests > 0
+)
+SELECT primary_type, day, at_risk, arrests,
+       1 - product(1 - arrests::DOUBLE / at_risk) OVER (PARTITION BY primary_type ORDER BY day) AS cleared
+FROM steps"""
+
+
+def _clean(column: str) -> str:
+    return f"nullif(regexp_replace({column}, '^[\\x09-\\x0D ]+|[\\x09-\\x0D ]+$', '', 'g'), '')"
+
+
+def _unquoted(column: str) -> str:
+    return f"CASE WHEN length({column}) > 1 AND {column}[1] = '\"' AND {column}[-1] = '\"' THEN replace({column}[2:-2], '\"\"', '\"') ELSE {column} END"
+
+
+def _filled(text: str, length: int) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[0-9]+') AND length({text}) < {length} THEN lpad({text}, {length}, '0') ELSE {text} END"
+
+
+def _master_columns(read) -> str:
+    columns = {c: _clean(read(c)) for _, c in _TEXT_COLUMNS}
+    columns["primary_type"] = f"upper({columns['primary_type']})"
+    columns["district"], columns["iucr"] = _filled(columns["district"], 3), _filled(columns["iucr"], 4)
+    return ", ".join(f"{text} AS {c}" for c, text in columns.items())
+
+
+INCIDENT_MASTER_SQL = f"""WITH {_CSV_PARSED}, {_MESSAGES_DECODED.strip()},
+versions AS (
+  SELECT 'incident_lines' AS source, timezone('UTC', file_modified) AS updated_at, false AS deleted, -1 AS part, -1 AS place, line,
+         occurred_at, arrest, domestic, {_master_columns(_unquoted)}
+  FROM csv_kept
+  UNION ALL
+  SELECT 'incident_messages', broker_ts, false, kafka_partition, kafka_offset, '', occurred_at, arrest, domestic, {_master_columns(str)}
+  FROM msg_ok
+  UNION ALL
+  SELECT 'incident_messages', timezone('UTC', broker_ts), true, kafka_partition, kafka_offset, '', NULL, NULL, NULL,
+         {_clean("decode(msg_key)")}, {", ".join(["NULL"] * (len(_TEXT_COLUMNS) - 1))}
+  FROM incident_messages WHERE msg_value IS NULL
+),
+latest AS (
+  SELECT * FROM versions WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, source DESC, part DESC, place DESC, line DESC) = 1
+)
+SELECT id, source, updated_at, case_number, occurred_at, block, iucr, primary_type, description, location_description,
+       arrest, domestic, beat, district, ward, community_area, fbi_code
+FROM latest WHERE NOT deleted"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name, for queries whose result SQL can state."""
     return {
@@ -539,4 +694,11 @@ def reference_sql() -> dict[str, str]:
         "latest_message_versions": LATEST_MESSAGE_VERSIONS_SQL,
         "district_trend": DISTRICT_TREND_SQL,
         "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
+        "year_over_year_report": YEAR_OVER_YEAR_REPORT_SQL,
+        "incident_hotspots": INCIDENT_HOTSPOTS_SQL,
+        "late_report_forecast": LATE_REPORT_FORECAST_SQL,
+        "topic_backfill": TOPIC_BACKFILL_SQL,
+        "district_rate_outliers": DISTRICT_RATE_OUTLIERS_SQL,
+        "arrest_clearance_curve": ARREST_CLEARANCE_CURVE_SQL,
+        "incident_master": INCIDENT_MASTER_SQL,
     }

@@ -58,9 +58,28 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark reads."""
+    storage, folder = _file_system(spark, path)
+    return storage.exists(folder)
+
+
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder in one step, so that readers see all of its files or none."""
+    storage, folder = _file_system(spark, path)
+    moved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    storage.mkdirs(moved.getParent())
+    if not storage.rename(folder, moved):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored table, or no rows if nothing has been written to ``path`` yet."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)

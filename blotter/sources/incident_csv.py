@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import field, split_fields, text_is_true
-from blotter.functions.timestamps import timestamp_from_12h_parts, twelve_hour_parts, wall_time_in_zone
+from blotter.functions.timestamps import (
+    either_form_as_24h,
+    timestamp_from_12h_parts,
+    timestamp_from_24h_parts,
+    twelve_hour_parts,
+    twenty_four_hour_parts,
+    wall_time_in_zone,
+)
 from blotter.schemas import CSV_INCIDENT_COLUMNS, INCIDENT_LINES
 
 MIN_FIELDS = 15
@@ -59,13 +66,14 @@ def _typed_column(name: str, fields: Column) -> Column:
     return field(fields, TEXT_FIELD_INDEX[name]).alias(name)
 
 
-def parse_incident_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+def parse_incident_lines(lines: DataFrame, zone: str = "UTC", any_date_form: bool = False) -> DataFrame:
     """Parse every line; rejected lines get a ``reason``, kept lines a null one.
 
     ``lines`` has the columns ``source_file``, ``file_modified`` and
     ``line``.  ``zone`` is the time zone the written wall times are read in;
     a wall time that does not exist there (skipped by a daylight-saving
-    jump) rejects the line as ``bad_date``.
+    jump) rejects the line as ``bad_date``.  With ``any_date_form``, dates may
+    also be in the topic's 24-hour form and have spaces or quotes around them.
     The result has ``source_file``, ``file_modified``, ``line``, ``reason``
     and the typed incident columns, which are only meaningful for kept
     lines.
@@ -76,15 +84,18 @@ def parse_incident_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
         "line",
         F.explode(F.array(split_fields(F.col("line")))).alias("fields"),
     )
-    parted = split.select(
-        "*", F.explode(F.array(twelve_hour_parts(field(F.col("fields"), DATE_FIELD)))).alias("_date_parts")
-    )
+    date_text = field(F.col("fields"), DATE_FIELD)
+    if any_date_form:
+        parts, timestamp = twenty_four_hour_parts(either_form_as_24h(date_text)), timestamp_from_24h_parts
+    else:
+        parts, timestamp = twelve_hour_parts(date_text), timestamp_from_12h_parts
+    parted = split.select("*", F.explode(F.array(parts)).alias("_date_parts"))
     read_as_utc = parted.select(
         "source_file",
         "file_modified",
         "line",
         "fields",
-        F.explode(F.array(timestamp_from_12h_parts(F.col("_date_parts")))).alias("occurred_at"),
+        F.explode(F.array(timestamp(F.col("_date_parts")))).alias("occurred_at"),
     )
     dated = read_as_utc
     if zone.upper() not in ("UTC", "Z", "ETC/UTC", "GMT"):

@@ -23,6 +23,10 @@ value's JSON kind.  JSON readers stop after the first complete value and
 ignore what follows, so the text is wrapped as ``[value, sentinel]``: it
 parses to exactly that two-element array only when the value is a single
 JSON value with nothing after it.
+
+``VARIANT`` keeps numbers by value, not as written: ``1.10`` reads back as
+``1.1``.  Where that can matter, the number's characters are taken from the
+message itself.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.timestamps import timestamp_from_24h_parts, twenty_four_hour_parts
+from blotter.functions.timestamps import either_form_as_24h, timestamp_from_24h_parts, twenty_four_hour_parts
 from blotter.schemas import INCIDENT_FIELDS, INCIDENT_MESSAGES, MESSAGE_INCIDENT_COLUMNS
 
 REASON_MALFORMED = "malformed"
@@ -87,19 +91,53 @@ def _date_kinds(kind: Column) -> list[tuple[str, Column, str]]:
     return [("text", kind == "STRING", "string"), ("millis", kind.isin(_INTEGER_KINDS), "bigint")]
 
 
-def _boolean_from_raw(prefix: str) -> Column:
+def _boolean_from_raw(prefix: str, written: Column) -> Column:
     """A flag from its extracted forms: JSON boolean, ``true``/``false`` text, or integer."""
     text = F.col(f"{prefix}_text")
+    # An integer beyond 64 bits is not 0.
+    wide_integer = written.rlike(r"^-?\d+$") & F.col(f"{prefix}_int").isNull()
     return (
         F.when(F.col(f"{prefix}_bool").isNotNull(), F.col(f"{prefix}_bool"))
         .when(text == "true", F.lit(True))
         .when(text == "false", F.lit(False))
         .when(F.col(f"{prefix}_int").isNotNull(), F.col(f"{prefix}_int") != 0)
+        .when(text.isNull() & wide_integer, F.lit(True))
     )
 
 
-def _text_value(value: Column, kind: Column) -> Column:
-    return F.when(_present(kind) & ~_is_container(kind), F.try_variant_get(value, "$", "string"))
+def _is_wide_number(kind: Column) -> Column:
+    """A number with a fraction or exponent, or an integer beyond 64 bits."""
+    return kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+
+
+def _may_be_rewritten(value: Column, kind: Column) -> Column:
+    """The value is a number whose text may differ from what its variant gives (``-0`` reads as ``0``)."""
+    zero = kind.isin(_INTEGER_KINDS) & (F.try_variant_get(value, "$", "bigint") == 0)
+    return F.coalesce(_is_wide_number(kind) | zero, F.lit(False))
+
+
+# A control character, which stands nowhere in valid JSON text.
+_MARK = "\u0001"
+
+
+def _texts_as_written(text: Column) -> Column:
+    """Map from key to value of an object, numbers as they are written.
+
+    Numbers are put in quotes before parsing.  Escapes are blanked first, so
+    that every quote begins or ends a string; only numbers are read here, so
+    it doesn't matter what strings become.
+    """
+    plain = F.regexp_replace(text, r"(?s)\\.", "__")
+    string_or_number = r'("[^"]*+")|(-?\d[\d.eE+-]*+)'
+    # Behind a string stand two marks, around a number one on each side.
+    marked = F.regexp_replace(plain, string_or_number, f"$1{_MARK}$2{_MARK}")
+    quoted = F.translate(F.replace(marked, F.lit(_MARK * 2), F.lit("")), _MARK, '"')
+    return F.from_json(quoted, "map<string,string>")
+
+
+def _text_value(value: Column, kind: Column, written: Column) -> Column:
+    text = F.coalesce(F.when(~kind.isin("STRING", "BOOLEAN"), written), F.try_variant_get(value, "$", "string"))
+    return F.when(_present(kind) & ~_is_container(kind), text)
 
 
 # Epoch milliseconds of the years 1 to 9999.  Dates outside them would overflow
@@ -107,12 +145,15 @@ def _text_value(value: Column, kind: Column) -> Column:
 DATE_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, any_date_form: bool = False, extra_keys: bool = False) -> DataFrame:
     """Decode every message; rejected ones get a ``reason``, decoded ones a null one.
 
     ``messages`` has the topic-table columns ``kafka_partition``,
     ``kafka_offset``, ``broker_ts``, ``msg_key`` and ``msg_value``.  The
     result keeps them and adds ``reason`` and the typed incident columns.
+    With ``any_date_form``, date texts may also be in the exports' 12-hour
+    form and have spaces or quotes around them; with ``extra_keys``, keys
+    outside the fifteen are ignored.
     """
     text = F.col("msg_value").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.lit(_SENTINEL_JSON), F.lit("]")))
@@ -154,10 +195,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     kind = {key: F.col(f"_k_{key}") for key in JSON_KEYS}
     value = {key: obj.getItem(key) for key in JSON_KEYS}
-    kind_columns = [kind[key] for key in JSON_KEYS]
+    rewritten = F.lit(False)
+    for key in JSON_KEYS:
+        if key != "Date":
+            rewritten = rewritten | _may_be_rewritten(value[key], kind[key])
+    written = F.when(rewritten, _texts_as_written(F.col("msg_value").cast("string")))
+    kind_columns = [*(kind[key] for key in JSON_KEYS), F.col("_written")]
     # Each step below is its own generator, so that a value read in several
     # places is extracted, split or parsed once per message.
-    raw = kinded.select(
+    raw = kinded.select("*", F.explode(F.array(written)).alias("_written")).select(
         *keep,
         *kind_columns,
         F.inline(
@@ -173,6 +219,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             )
         ),
     )
+    date_text = either_form_as_24h(F.col("_date_text")) if any_date_form else F.col("_date_text")
     parted = raw.select(
         *keep,
         *kind_columns,
@@ -180,8 +227,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.inline(
             F.array(
                 F.struct(
-                    twenty_four_hour_parts(F.col("_date_text")).alias("_date_parts"),
-                    *[_boolean_from_raw(f"_raw_{key}").alias(f"_flag_{key}") for key in BOOLEAN_KEYS],
+                    twenty_four_hour_parts(date_text).alias("_date_parts"),
+                    *[_boolean_from_raw(f"_raw_{key}", F.col("_written")[key]).alias(f"_flag_{key}") for key in BOOLEAN_KEYS],
                 )
             )
         ),
@@ -204,7 +251,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # A key outside the fifteen exists when the object has more keys than
     # the known ones it holds (an object's keys are unique).
     known_keys = sum(F.when(kind[key].isNotNull(), 1).otherwise(0) for key in JSON_KEYS)
-    unknown = F.size(obj) > known_keys
+    unknown = F.lit(False) if extra_keys else F.size(obj) > known_keys
     container = F.lit(False)
     for key in JSON_KEYS:
         container = container | F.coalesce(_is_container(kind[key]), F.lit(False))
@@ -231,7 +278,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         elif key in BOOLEAN_KEYS:
             columns.append(flags[key].alias(name))
         else:
-            columns.append(_text_value(value[key], kind[key]).alias(name))
+            columns.append(_text_value(value[key], kind[key], F.col("_written")[key]).alias(name))
     return converted.select(
         "kafka_partition",
         "kafka_offset",
@@ -267,6 +314,18 @@ def message_table(spark, path: str) -> DataFrame:
     return spark.read.schema(INCIDENT_MESSAGES).parquet(path)
 
 
+def encode_messages(incidents: DataFrame, topic: str = "crimes") -> DataFrame:
+    """Typed incidents as topic records: ``topic``, ``msg_key`` and ``msg_value``, other columns following.
+
+    Decoding a value gives back the incident.  ``Date`` is written to the
+    second, as the incidents have it; a null field is left out.
+    """
+    values = [
+        (F.date_format(name, "yyyy-MM-dd HH:mm:ss") if key == "Date" else F.col(name)).alias(key) for name, key, _ in INCIDENT_FIELDS
+    ]
+    return incidents.select(F.lit(topic).alias("topic"), F.col("id").alias("msg_key"), F.to_json(F.struct(*values)).alias("msg_value"), "*")
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to the topic-table names.
 

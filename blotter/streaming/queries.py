@@ -1,26 +1,32 @@
 """Streaming jobs run to completion over stored tables, returning what they wrote.
 
 Each function treats a stored table as the stream's source (the topic dump
-or the export lines), runs the real streaming queries with the
-``availableNow`` trigger under a fresh folder in the shared checkpoint
-location, and returns the job's published result as a batch frame.  The
-same building blocks run continuously against Kafka or a landing folder in
-:mod:`blotter.jobs`.
+or the export lines), runs the real streaming queries under a fresh folder
+in the shared checkpoint location until all is read, and returns the job's
+published result as a batch frame.  District reports replay the records as
+they arrived (:mod:`blotter.streaming.replay`), so that windows are
+published when they close and again on late data.  The same building blocks
+run continuously against Kafka or a landing folder in :mod:`blotter.jobs`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from blotter.functions.timestamps import utc
 from blotter.plans import tables
-from blotter.plans.batch import load_codes
-from blotter.schemas import WINDOW_STATS_COLUMNS
+from blotter.plans.batch import latest_arrival, load_codes
+from blotter.schemas import INCIDENT_COLUMNS, RATE_COLUMNS, WINDOW_STATS_COLUMNS
 from blotter.session import new_run_dir, use_utc
+from blotter.sources import incident_csv, incident_messages
 from blotter.sources.offense_codes import OffenseCodes
 from blotter.streaming import district_report, ingest, running_counts, sources
+from blotter.streaming.replay import AT_ONCE, Replay, step_start
 
 ONCE = ingest.AVAILABLE_NOW
 
@@ -35,6 +41,10 @@ class RunFolders:
     def ingest_table(self) -> str:
         return f"{self.root}/ingested"
 
+    @property
+    def recovered(self) -> str:
+        return f"{self.root}/recovered"
+
     @property
     def report(self) -> district_report.ReportPaths:
         return district_report.ReportPaths(f"{self.root}/report")
@@ -72,13 +82,35 @@ def ingest_lines(
     query.awaitTermination()
 
 
-def ingested_stream(spark: SparkSession, run: RunFolders, arrival: str = "broker_ts") -> DataFrame:
+def ingested_stream(
+    spark: SparkSession, run: RunFolders, arrival: str = "broker_ts", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The ingest table read back as a stream (committed files only, each once).
 
     ``arrival`` is the column of arrival times, which tells a table of
     messages from one of export lines.  The table may still be empty.
+    ``max_files_per_trigger`` cuts a backlog into several micro-batches.
     """
-    return spark.readStream.schema(ingest.table_schema(spark, arrival)).parquet(run.ingest_table)
+    reader = spark.readStream.schema(ingest.table_schema(spark, arrival))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(run.ingest_table)
+
+
+def start_report(
+    spark: SparkSession,
+    run: RunFolders,
+    codes: OffenseCodes,
+    arrival: str,
+    usable: Column,
+    trigger: dict,
+    max_files_per_trigger: int | None = None,
+    with_lines: bool = True,
+) -> StreamingQuery:
+    """Start the window statistics over the run's ingest table."""
+    report = district_report.WindowReport(run.report, codes, arrival, usable, with_lines=with_lines)
+    records = ingested_stream(spark, run, arrival, max_files_per_trigger)
+    return district_report.start_district_report(records, report, run.checkpoint("report"), trigger)
 
 
 def report_from_ingested(
@@ -88,11 +120,10 @@ def report_from_ingested(
     arrival: str,
     usable: Column,
     trigger: dict = ONCE,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Window statistics over the ingest table, published batch by batch."""
-    updates = district_report.window_updates(ingested_stream(spark, run, arrival), codes, arrival, usable)
-    query = district_report.start_district_report(updates, run.report, run.checkpoint("report"), trigger)
-    query.awaitTermination()
+    """Window statistics over the ingest table, published batch by batch until it is read."""
+    start_report(spark, run, codes, arrival, usable, trigger, max_files_per_trigger).awaitTermination()
 
 
 def incident_message_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,48 +150,121 @@ def incident_csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     return ingest.typed_lines(ingest.read_ingested(spark, run.ingest_table, "file_modified"))
 
 
-def _topic_report(spark: SparkSession, tables_dir: str, purpose: str) -> RunFolders:
+def recover_rejected(spark: SparkSession, run: RunFolders, arrival: str, trigger: dict = ONCE) -> None:
+    """Try the run's rejected rows again, each once however often this runs, into its table of recovered rows."""
+    ingest.start_recovery(spark, run.ingest_table, run.recovered, run.checkpoint("recovery"), arrival, trigger).awaitTermination()
+
+
+def quarantine_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines and messages won back: they failed only on the form of their date or on extra JSON keys."""
+    lines, messages = _folders(spark, "csv-recovery"), _folders(spark, "message-recovery")
+    stored = {name: tables.table_path(tables_dir, name) for name in ("incident_lines", "incident_messages")}
+    ingest_lines(spark, sources.stored_lines_stream(spark, stored["incident_lines"]), lines, spread=_cores(spark))
+    ingest_topic(spark, sources.stored_topic_stream(spark, stored["incident_messages"]), messages, spread=_cores(spark))
+    recovered = []
+    for source, run, arrival, kept in (
+        ("incident_lines", lines, "file_modified", ingest.KEPT),
+        ("incident_messages", messages, "broker_ts", ingest.DECODED),
+    ):
+        recover_rejected(spark, run, arrival)
+        rows = ingest.read_ingested(spark, run.recovered, arrival).where(F.col("outcome") == kept)
+        recovered.append(rows.select(F.lit(source).alias("source"), *INCIDENT_COLUMNS))
+    return recovered[0].union(recovered[1])
+
+
+def replayed_topic_report(
+    spark: SparkSession, tables_dir: str, purpose: str, cuts: list[datetime] | str = "year", with_lines: bool = False
+) -> tuple[RunFolders, list[int]]:
+    """Run the district job over the topic as it arrived, one micro-batch for each step between ``cuts``.
+
+    Returns the run's folders and the start of every batch's step, in epoch
+    microseconds.
+    """
     run = _folders(spark, purpose)
     # The lookup is validated and kept before any stream starts; an unusable
     # lookup fails the job here.
     codes = load_codes(spark, tables_dir, materialize=True)
     try:
-        topic = sources.stored_topic_stream(spark, tables.table_path(tables_dir, "incident_messages"))
-        ingest_topic(spark, topic, run, spread=_cores(spark))
-        usable = F.col("outcome") == ingest.DECODED
-        report_from_ingested(spark, run, codes, "broker_ts", usable)
+        topic = incident_messages.message_table(spark, tables.table_path(tables_dir, "incident_messages"))
+        replay = Replay(topic, step_start(F.col("broker_ts"), cuts), f"{run.root}/topic")
+        replay.run(
+            lambda: ingest.start_message_ingest(
+                sources.stored_topic_stream(spark, replay.landing), run.ingest_table, run.checkpoint("ingest"), AT_ONCE, spread=_cores(spark)
+            ),
+            lambda: start_report(spark, run, codes, "broker_ts", F.col("outcome") == ingest.DECODED, AT_ONCE, with_lines=with_lines),
+        )
     finally:
         codes.release()
-    return run
+    return run, replay.steps
 
 
 def stream_district_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final statistics of every window the topic stream has closed."""
-    run = _topic_report(spark, tables_dir, "district-report")
+    run, _ = replayed_topic_report(spark, tables_dir, "district-report", with_lines=True)
     return district_report.latest_panes(spark, run.report).select(*WINDOW_STATS_COLUMNS)
 
 
 def district_window_report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The upserted statistics table after the whole topic, open windows included."""
-    run = _topic_report(spark, tables_dir, "district-table")
+    run, _ = replayed_topic_report(spark, tables_dir, "district-table")
     return district_report.current_table(spark, run.report).select(*WINDOW_STATS_COLUMNS)
 
 
 def update_mode_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of every window's statistics, in micro-batch order."""
-    run = _topic_report(spark, tables_dir, "district-changes")
+    run, _ = replayed_topic_report(spark, tables_dir, "district-changes")
     return district_report.change_log(spark, run.report)
 
 
+def stream_pane_history(spark: SparkSession, tables_dir: str, cuts: list[datetime] | str = "quarter") -> DataFrame:
+    """Every pane that the district job publishes when the topic arrives in the steps between ``cuts``."""
+    run, _ = replayed_topic_report(spark, tables_dir, "pane-history", cuts)
+    return district_report.pane_history(spark, run.report).select("batch_id", "clock", *WINDOW_STATS_COLUMNS)
+
+
+def stream_state_sizes(spark: SparkSession, tables_dir: str, cuts: list[datetime] | str = "quarter") -> DataFrame:
+    """How many windows and districts the district job holds after each batch, and how many it let go."""
+    run, _ = replayed_topic_report(spark, tables_dir, "state-sizes", cuts)
+    return district_report.state_sizes(spark, run.report)
+
+
+def district_figure_revisions(
+    spark: SparkSession, tables_dir: str, published: datetime | None = None, cuts: list[datetime] | str = "quarter"
+) -> DataFrame:
+    """Published district figures that late data has changed since.
+
+    Compares the statistics table after all messages with its stored version
+    from the last of the ``cuts`` at or before ``published``, by default 365
+    days before the latest arrival.  Only windows closed by then count; one
+    without figures then has an ``old_total`` of 0 and null percentages.
+    """
+    run, steps = replayed_topic_report(spark, tables_dir, "figure-revisions", cuts)
+    day = utc(published) if published else latest_arrival(spark, tables_dir) - F.expr("INTERVAL 365 DAYS")
+    cut = spark.range(1).select(step_start(day, cuts)).first()[0]
+    old_batch = sum(step < cut for step in steps) - 1
+    figures = ["total", *RATE_COLUMNS]
+    new = district_report.current_table(spark, run.report)
+    if old_batch < 0:
+        return new.select("*", *(F.col(name).alias(f"old_{name}") for name in figures)).where(F.lit(False))
+    old = district_report.current_table(spark, run.report, old_batch)
+    old = old.select(*district_report.KEY, *(F.col(name).alias(f"old_{name}") for name in figures))
+    joined = new.where(F.unix_micros("window_end") <= cut).join(old, district_report.KEY, "left")
+    return joined.withColumn("old_total", F.coalesce("old_total", F.lit(0).cast("bigint"))).where("total <> old_total")
+
+
 def stream_district_report_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final statistics of every window closed by export files landing over time."""
     run = _folders(spark, "district-report-files")
     codes = load_codes(spark, tables_dir, materialize=True)
     try:
-        lines = sources.stored_lines_stream(spark, tables.table_path(tables_dir, "incident_lines"))
-        ingest_lines(spark, lines, run, spread=_cores(spark))
-        usable = F.col("outcome") == ingest.KEPT
-        report_from_ingested(spark, run, codes, "file_modified", usable)
+        lines = incident_csv.line_table(spark, tables.table_path(tables_dir, "incident_lines"))
+        replay = Replay(lines, step_start(F.col("file_modified"), "year"), f"{run.root}/exports")
+        replay.run(
+            lambda: ingest.start_csv_ingest(
+                sources.stored_lines_stream(spark, replay.landing), run.ingest_table, run.checkpoint("ingest"), AT_ONCE, spread=_cores(spark)
+            ),
+            lambda: start_report(spark, run, codes, "file_modified", F.col("outcome") == ingest.KEPT, AT_ONCE),
+        )
     finally:
         codes.release()
     return district_report.latest_panes(spark, run.report).select(*WINDOW_STATS_COLUMNS)

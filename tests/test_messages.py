@@ -76,6 +76,24 @@ def test_accepted_forms_and_coercions(spark):
     assert rows[0]["occurred_at"] == datetime(2022, 1, 10, 0, 0)
 
 
+def test_numbers_keep_their_text(spark):
+    """Numbers in text fields read as they are written, among made-up texts full of quotes, escapes and digits."""
+    numbers = ["11", "11.0", "1.10", "1e3", "-0", "0", "-0.0", "1E+2", "123456789012345678901234567890", "1" * 60, "1.0e400"]
+    tricky = {"Block": 'a "5" \\', "Description": "\\\\", "Location_Description": '7, "Beat": 8' + '\\"' * 20_000}
+    values = [variant(Beat=0, **tricky).replace('"Beat": 0', f'"Beat": {number}') for number in numbers]
+    rows = decode(spark, values)
+    assert [(r["reason"], r["beat"]) for r in rows] == [(None, number) for number in numbers]
+    assert {(r["block"], r["description"], r["location_description"]) for r in rows} == {tuple(tricky.values())}
+
+
+def test_flags_take_integers_of_any_size(spark):
+    cases = {"1": True, "0": False, "-0": False, "-5": True, "9" * 25: True, "9" * 60: True, "1.0": None, "0.0": None, "1e3": None}
+    rows = decode(spark, [variant(Arrest=0).replace('"Arrest": 0', f'"Arrest": {number}') for number in cases])
+    assert [None if r["reason"] == "bad_boolean" else r["arrest"] for r in rows] == list(cases.values())
+    # Wrong numbers stay malformed.
+    assert [r["reason"] for r in decode(spark, [variant(Beat=0).replace('"Beat": 0', f'"Beat": {n}') for n in ("01", "1.", "+1", "1.2.3")])] == ["malformed"] * 4
+
+
 def test_reject_reasons_in_order(spark):
     valid = variant()
     # Made-up corrupted values: truncated, single-quoted, trailing text, invalid UTF-8, wrong kinds.

@@ -8,10 +8,13 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from blotter.operators import counters, enrich, windows
-from blotter.plans.batch import count_hours
+from blotter.plans.batch import count_hours, load_codes
+from blotter.schemas import INCIDENT_MESSAGES
 from blotter.sources.incident_messages import decode_messages, decoded_incidents
 from blotter.sources.offense_codes import load_offense_codes
 from blotter.streaming import district_report, ingest, running_counts, sources
@@ -20,8 +23,11 @@ from blotter.streaming.queries import (
     counts_from_ingested,
     ingest_lines,
     ingest_topic,
+    ingested_stream,
     report_from_ingested,
+    stream_pane_history,
 )
+from blotter.streaming.replay import Replay, step_start
 from tests.conftest import code_lines_frame
 from tests.test_lookup_and_counters import LOOKUP
 
@@ -99,7 +105,7 @@ def test_late_data_panes_and_restarts(spark, scratch):
     for i, (occurred, arrival) in enumerate(steps):
         land_topic_file(topic, f"b{i}", [(i, arrival, message(occurred))])
         run_topic_step(spark, topic, run, codes)
-        seen.append(pane_totals(spark, run) if os.path.exists(run.report.panes) else set())
+        seen.append(pane_totals(spark, run))
 
     assert seen[0] == set()
     assert seen[1] == {("2022-01-09", 0, 1), ("2022-01-10", 0, 1), ("2022-01-11", 0, 2), ("2022-01-12", 0, 2)}
@@ -196,69 +202,127 @@ def test_landed_csv_files_read_once(spark, scratch):
     assert reasons == ["bad_date", "bad_date", "too_few_fields"]
 
 
-class _FailOnce(district_report.PanePublisher):
-    """Publisher that fails one batch after upserting the table, as a crash would."""
+STEPS = ["write_version", "write_lines", "commit"]
 
-    def __init__(self, paths, fail_batch: int):
-        super().__init__(paths)
-        self.fail_batch = fail_batch
-        self.failed = False
 
-    def write_panes(self, panes, batch_id):
-        if batch_id == self.fail_batch and not self.failed:
-            self.failed = True
-            raise RuntimeError("made-up failure after the table upsert")
-        super().write_panes(panes, batch_id)
+class _StopsOnce(district_report.WindowReport):
+    """A report that stops once in one batch, before or after one of its steps, as a crash would."""
+
+    def stop_at(self, batch_id: int, step: str, after: bool):
+        done = getattr(self, step)
+
+        def stop(*args):
+            if args[-1] != batch_id:
+                return done(*args)
+            setattr(self, step, done)
+            if after:
+                done(*args)
+            raise RuntimeError("made-up stop")
+
+        setattr(self, step, stop)
+        return self
 
 
 def _outputs(spark, paths):
     table = sorted(tuple(r) for r in district_report.current_table(spark, paths).collect())
-    panes = sorted(tuple(r) for r in spark.read.schema(district_report.PANES_SCHEMA).parquet(paths.panes).collect())
+    panes = sorted(tuple(r) for r in district_report.pane_history(spark, paths).collect())
     lines = sorted(tuple(r) for r in spark.read.text(paths.lines).collect())
-    return table, panes, lines
+    sizes = sorted(tuple(r) for r in district_report.state_sizes(spark, paths).collect())
+    return table, panes, lines, sizes
 
 
-def test_replayed_batch_leaves_the_same_outputs(spark, scratch):
+def test_a_stop_at_any_step_changes_nothing(spark, scratch):
     codes = load_offense_codes(code_lines_frame(spark, LOOKUP))
-    topic = f"{scratch}/topic"
-    start = datetime(2022, 6, 1)
-    for part in range(3):
-        records = [
-            (part * 20 + n, start + timedelta(days=3 * part, hours=n), message(start + timedelta(days=3 * part, hours=n - 30)))
-            for n in range(20)
-        ]
-        land_topic_file(topic, f"p{part}", records)
+    ingested, start = RunFolders(f"{scratch}/ingested"), datetime(2022, 6, 1)
+    for part in range(2):
+        records = [(part * 9 + n, start + timedelta(days=3 * part, hours=n), message(start + timedelta(days=3 * part, hours=n - 30))) for n in range(9)]
+        land_topic_file(f"{scratch}/topic", f"p{part}", records)
+    ingest_topic(spark, sources.stored_topic_stream(spark, f"{scratch}/topic", max_files_per_trigger=1), ingested)
+    usable = F.col("outcome") == ingest.DECODED
+
+    def run(name: str, stop: tuple | None = None):
+        folders = RunFolders(f"{scratch}/{name}")
+        report = _StopsOnce(folders.report, codes, "broker_ts", usable)
+        if stop:
+            report.stop_at(1, *stop)
+        stopped = 0
+        while True:
+            # New folders for each run, but the same ingested records.
+            records = ingested_stream(spark, ingested, max_files_per_trigger=1)
+            query = district_report.start_district_report(records, report, folders.checkpoint("report"), ingest.AVAILABLE_NOW)
+            try:
+                query.awaitTermination()
+                return stopped, _outputs(spark, folders.report)
+            except StreamingQueryException:
+                # What readers see meanwhile is the last whole version.
+                seen = district_report.current_table(spark, folders.report)
+                whole = stop == ("commit", True)
+                assert seen.exceptAll(district_report.current_table(spark, folders.report, 1 if whole else 0)).count() == 0
+                assert spark.read.parquet(folders.report.commits).count() == (2 if whole else 1)
+                stopped += 1
+
+    _, undisturbed = run("undisturbed")
+    assert all(undisturbed) and len(undisturbed[3]) == 2
+    for step in STEPS:
+        for after in (False, True):
+            assert run(f"{step}-{after}", (step, after)) == (1, undisturbed), (step, after)
+
+
+def test_a_report_refuses_another_checkpoint(spark, scratch):
+    codes = load_offense_codes(code_lines_frame(spark, LOOKUP))
+    run = RunFolders(f"{scratch}/run")
+    land_topic_file(f"{scratch}/topic", "a", [(0, datetime(2022, 1, 2), message(datetime(2022, 1, 1)))])
+    run_topic_step(spark, f"{scratch}/topic", run, codes)
+    report = district_report.WindowReport(run.report, codes, "broker_ts", F.lit(True))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        district_report.start_district_report(ingested_stream(spark, run), report, run.checkpoint("new"), ingest.AVAILABLE_NOW)
 
-    results = []
-    for label, fail_batch in (("clean", None), ("crash", 1)):
-        run = RunFolders(f"{scratch}/{label}")
-        ingest_topic(spark, sources.stored_topic_stream(spark, topic, max_files_per_trigger=1), run)
-        schema = spark.read.parquet(run.ingest_table).schema
-        records = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(run.ingest_table)
-        updates = district_report.window_updates(records, codes, "broker_ts", F.col("outcome") == ingest.DECODED)
-        publisher = _FailOnce(run.report, fail_batch if fail_batch is not None else -1)
-
-        def start_query():
-            return (
-                updates.writeStream.outputMode("update")
-                .foreachBatch(publisher)
-                .option("checkpointLocation", run.checkpoint("report"))
-                .trigger(availableNow=True)
-                .start()
-            )
-
-        try:
-            start_query().awaitTermination()
-        except Exception:
-            assert fail_batch is not None and publisher.failed
-            start_query().awaitTermination()
-        assert publisher.failed == (fail_batch is not None)
-        assert spark.read.schema(district_report.CLOCK_SCHEMA).parquet(run.report.clock).count() == 3
-        results.append(_outputs(spark, run.report))
-
-    clean, crashed = results
-    assert clean[0] and clean[1] and clean[2]
-    assert crashed == clean
+
+def test_windows_leave_the_state_by_the_arrival_clock(spark, scratch):
+    """A mistyped year closes and expires nothing; a straggler still counts in a window that has left."""
+    codes = load_offense_codes(code_lines_frame(spark, LOOKUP))
+    run = RunFolders(f"{scratch}/run")
+    day = datetime(2022, 1, 10)
+    steps = [
+        [(day, day + timedelta(hours=1)), (datetime(2062, 1, 10), day + timedelta(hours=2))],
+        [(day + timedelta(days=360), day + timedelta(days=360))],
+        [(day + timedelta(days=369), day + timedelta(days=369))],  # past the ends of the first windows by 365 days
+        [(day, day + timedelta(days=365, hours=12))],  # arrived before the record above, but is read after it
+    ]
+    for i, records in enumerate(steps):
+        land_topic_file(f"{scratch}/topic", f"b{i}", [(10 * i + n, arrival, message(occurred)) for n, (occurred, arrival) in enumerate(records)])
+        run_topic_step(spark, f"{scratch}/topic", run, codes)
+    sizes = {r["batch_id"]: (r["held"], r["removed"]) for r in district_report.state_sizes(spark, run.report).collect()}
+    # Windows end 1 to 7 days after the start of the incident's day; four are past the clock of day 369.
+    assert sizes[0] == (14, 0) and sizes[1] == (21, 0) and sizes[2] == (21 - 4 + 7, 4)
+    totals = {r["window_end"]: r["total"] for r in district_report.current_table(spark, run.report).where("window_end < '2022-02-01'").collect()}
+    assert totals == {day + timedelta(days=n): 2 for n in range(1, 8)}
+
+
+def test_replay_publishes_what_each_step_closes_and_changes(spark, scratch, data_dir):
+    tables_dir, cuts = f"{data_dir}/sf0.001", [datetime(2022, 9, 1), datetime(2023, 3, 1), datetime(2024, 6, 3, 12)]
+    history = stream_pane_history(spark, tables_dir, cuts).collect()
+
+    messages = spark.read.parquet(f"{tables_dir}/incident_messages.parquet")
+    enriched = enrich.attach_index_code(decoded_incidents(decode_messages(messages)), load_codes(spark, tables_dir)).persist()
+    expected, last = [], {}
+    for batch, cut in enumerate([*cuts, datetime(2100, 1, 1)]):
+        until = F.col("broker_ts") < F.lit(f"{cut}+00:00").cast("timestamp")
+        clock = messages.where(until).agg(F.max("broker_ts")).first()[0]
+        counted = windows.window_counters_with_lateness(enriched.where(until)).where(F.col("window_end") <= F.lit(clock))
+        for row in counters.rates(counted, *district_report.KEY).collect():
+            if last.get(row[:3]) != row["total"]:
+                last[row[:3]] = row["total"]
+                expected.append((batch, clock, *row))
+    enriched.unpersist()
+    assert len({row[0] for row in expected}) == 4
+    assert sorted(map(tuple, history)) == sorted(expected)
+
+
+def test_replay_of_an_empty_table(spark, scratch):
+    replay = Replay(spark.createDataFrame([], INCIDENT_MESSAGES), step_start(F.col("broker_ts"), "quarter"), f"{scratch}/replay")
+    assert replay.steps == []
+    replay.run()
 
 
 def test_file_fed_report_over_landing_files(spark, scratch):

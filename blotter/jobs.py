@@ -18,6 +18,9 @@ Jobs
     Try the quarantine of an ingest under ``--out`` again, for rows that
     fail only on the form of their date or on extra JSON keys.  Running it
     again tries only what was rejected since.
+``merge-messages`` / ``merge-csv``
+    Merge the small files that an ingest under ``--out`` has left since the
+    last merge, while other jobs read the table.
 ``backfill-topic``
     Export files to messages of the topic: into Kafka with
     ``--kafka-servers``, else into a dump that the jobs on the topic read.
@@ -50,7 +53,7 @@ from blotter.plans.tables import spread_for_parsing
 from blotter.session import use_utc
 from blotter.sources import incident_csv, incident_messages, offense_codes
 from blotter.streaming import ingest, running_counts, sources
-from blotter.streaming.queries import RunFolders, counts_from_ingested, ingested_stream, recover_rejected, report_from_ingested, start_report
+from blotter.streaming.queries import RunFolders, counts_from_ingested, ingested_stream, merge_ingested, recover_rejected, report_from_ingested, start_report
 
 
 def _session(name: str) -> SparkSession:
@@ -175,6 +178,16 @@ def recover_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     recover_rejected(spark, RunFolders(args.out), "file_modified")
 
 
+def merge_messages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a topic ingest under ``--out``."""
+    merge_ingested(spark, RunFolders(args.out), "broker_ts")
+
+
+def merge_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of an export ingest under ``--out``."""
+    merge_ingested(spark, RunFolders(args.out), "file_modified")
+
+
 def backfill_topic(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a message for every kept export line, and the rejected lines to a quarantine.
 
@@ -266,6 +279,8 @@ JOBS = {
     "ingest-csv": ingest_csv,
     "recover-messages": recover_messages,
     "recover-csv": recover_csv,
+    "merge-messages": merge_messages,
+    "merge-csv": merge_csv,
     "backfill-topic": backfill_topic,
     "stream-district-report": stream_district_report,
     "stream-district-report-from-files": stream_district_report_from_files,

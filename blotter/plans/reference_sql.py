@@ -652,6 +652,7 @@ def reference_sql() -> dict[str, str]:
     return {
         "incident_csv_ingest": INCIDENT_CSV_INGEST_SQL,
         "incident_csv_stream_ingest": INCIDENT_CSV_INGEST_SQL,
+        "ingest_table_compaction": INCIDENT_CSV_INGEST_SQL,
         "csv_reject_reasons": CSV_REJECT_REASONS_SQL,
         "file_ingest_summary": FILE_INGEST_SUMMARY_SQL,
         "hourly_counts": HOURLY_COUNTS_SQL,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ from blotter.schemas import INCIDENT_COLUMNS, RATE_COLUMNS, WINDOW_STATS_COLUMNS
 from blotter.session import new_run_dir, use_utc
 from blotter.sources import incident_csv, incident_messages
 from blotter.sources.offense_codes import OffenseCodes
-from blotter.streaming import district_report, ingest, running_counts, sources
+from blotter.streaming import district_report, ingest, merging, running_counts, sources
 from blotter.streaming.replay import AT_ONCE, Replay, step_start
 
 ONCE = ingest.AVAILABLE_NOW
@@ -45,6 +45,10 @@ class RunFolders:
     def recovered(self) -> str:
         return f"{self.root}/recovered"
 
+    @property
+    def merged(self) -> str:
+        return f"{self.root}/merged"
+
     @property
     def report(self) -> district_report.ReportPaths:
         return district_report.ReportPaths(f"{self.root}/report")
@@ -172,6 +176,26 @@ def quarantine_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovered[0].union(recovered[1])
 
 
+def merge_ingested(spark: SparkSession, run: RunFolders, arrival: str, trigger: dict = ONCE) -> None:
+    """Merge the small files that the run's ingest has left since the last merge."""
+    merging.start_merge(spark, run.ingest_table, merging.MergeWriter(run.merged), run.checkpoint("merge"), arrival, trigger).awaitTermination()
+
+
+def ingest_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed incidents of export files that were ingested one by one and then merged."""
+    run = _folders(spark, "csv-merge")
+    lines = incident_csv.line_table(spark, tables.table_path(tables_dir, "incident_lines"))
+    # One row per export file, so numbering them in one task is bounded.
+    order = Window.orderBy("file_modified", "source_file")
+    files = lines.groupBy("source_file").agg(F.min("file_modified").alias("file_modified")).select("source_file", F.row_number().over(order).alias("number"))
+    replay = Replay(lines.join(files, "source_file"), F.col("number"), f"{run.root}/exports")
+    replay.run(
+        lambda: ingest.start_csv_ingest(sources.stored_lines_stream(spark, replay.landing), run.ingest_table, run.checkpoint("ingest"), AT_ONCE)
+    )
+    merge_ingested(spark, run, "file_modified")
+    return ingest.typed_lines(merging.read_merged(spark, run.ingest_table, run.merged, "file_modified"))
+
+
 def replayed_topic_report(
     spark: SparkSession, tables_dir: str, purpose: str, cuts: list[datetime] | str = "year", with_lines: bool = False
 ) -> tuple[RunFolders, list[int]]:

@@ -8,12 +8,13 @@ from datetime import datetime, timedelta
 import duckdb
 import pytest
 
-from blotter.plans import batch
+from blotter.plans import analysis, batch
 from blotter.plans.reference_sql import reference_sql
 from blotter.sources.offense_codes import InvalidLookup
 
 TABLES = ["incident_lines", "incident_messages", "offense_code_lines"]
 STREAMING = {
+    "ingest_table_compaction",
     "incident_csv_stream_ingest",
     "incident_message_stream_ingest",
     "stream_hourly_counts",
@@ -33,6 +34,11 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def rounded(rows: collections.Counter) -> collections.Counter:
+    """Without differences in the last digits, which depend on the order of additions."""
+    return collections.Counter({tuple(round(x, 9) if isinstance(x, float) else x for x in row): n for row, n in rows.items()})
+
+
 @pytest.fixture(scope="module")
 def small(data_dir):
     return f"{data_dir}/sf0.001"
@@ -41,9 +47,9 @@ def small(data_dir):
 @pytest.mark.parametrize("name", BATCH_QUERIES + sorted(FINAL_STREAM_RESULTS))
 def test_query_matches_reference_sql(spark, small, name):
     expected = collections.Counter(tuple(r) for r in duck(small).sql(reference_sql()[name]).fetchall())
-    query = FINAL_STREAM_RESULTS.get(name) or getattr(batch, name)
+    query = FINAL_STREAM_RESULTS.get(name) or getattr(batch, name, None) or getattr(analysis, name)
     got = collections.Counter(tuple(r) for r in query(spark, small).collect())
-    assert got == expected
+    assert rounded(got) == rounded(expected)
 
 
 @pytest.mark.parametrize("name", ["incident_csv_ingest", "csv_reject_reasons", "incident_message_decode", "message_reject_reasons", "reject_summary"])

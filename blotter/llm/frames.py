@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.session import new_run_dir
 
-#: Bytes of text that a task holds in Python at once; one longer text is still taken whole.
-SLICE_BYTES = 8 << 20
+#: Bytes of text that a task takes apart at once, which takes up to 70 times as much memory; one longer text is still taken whole.
+SLICE_BYTES = 1 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,8 +25,8 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text_column: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text, so that memory doesn't follow the batch size."""
+def text_slices(batches: Iterator[pa.RecordBatch], text_column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text, so that memory doesn't follow the batch size."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -35,7 +35,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_column: int = 1, size: i
         offsets = offsets[column.offset : column.offset + len(column) + 1]
         start = 0
         while start < batch.num_rows:
-            stop = int(np.searchsorted(offsets, int(offsets[start]) + size, "right")) - 1
+            stop = int(np.searchsorted(offsets, int(offsets[start]) + SLICE_BYTES, "right")) - 1
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop

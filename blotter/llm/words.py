@@ -37,12 +37,20 @@ LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 NOT_BLANK = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
 
 
-@lru_cache(maxsize=2)
+#: Bytes up to which the powers are kept for the next texts; those for a longer text are let go.
+_KEPT = 1 << 21
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
     return tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, b, np.uint64)])) for b in (_BASE, inverse))
 
 
+@lru_cache(maxsize=1)
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_KEPT)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly; a bijection."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -56,7 +64,7 @@ def _prints(sums: np.ndarray, down: np.ndarray, begin: np.ndarray, end: np.ndarr
 
 def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Running sums that give the fingerprint of any part of the data, and what levels them."""
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = _kept_powers() if len(data) <= _KEPT else _powers(len(data))
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], dtype=np.uint64)]), down
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -236,6 +237,23 @@ def test_pages_without_an_article_element_keep_all_of_it():
         assert main_text(f"<html><body>{menu}{page}<footer>Imprint</footer></body></html>") == expected
 
 
+def test_long_comments_and_notices_go_but_layout_words_stay():
+    """Made-up pages with one comment longer than the article."""
+    article, comment = words(60, 80), words(61, 300)
+    for around in ("<article><h1>Title</h1><p>{}</p>{}</article>", "<div class='has-comments no-ads'><h1>Title</h1><p>{}</p></div>{}"):
+        for mark in ("class='comments'", "id='user-comments'", "class='post ad'", "class=\"cookie-notice\"", "id='disqus_thread'"):
+            page = around.format(article, f"<div {mark}><p>{comment}</p></div>")
+            assert main_text(f"<html><body><div>{page}</div></body></html>") == f"Title\n{article}", (around, mark)
+
+
+def test_unclosed_elements_take_no_longer_than_their_number():
+    """A made-up broken page with thousands of elements inside each other."""
+    page = "<html><body>" + "".join(f"<div><b><span>{words(i, 6)} </i>" for i in range(8000))
+    start = time.process_time()
+    assert len(main_text(page).split("\n")) > 7000
+    assert time.process_time() - start < 3
+
+
 def test_base_score_adds_one_to_each_count(spark):
     documents = spark.createDataFrame([(1, "a a b"), (2, "c")], "doc_id long, text string")
     # Six tokens (a, a, b, end, c, end) of four kinds: a divisor of 6 + 4 + 1.

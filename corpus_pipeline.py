@@ -36,12 +36,13 @@ def with_ids(stage: Stage) -> Stage:
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        unnamed = "_".join(["unnamed", *docs.columns])  # longer than any column's name, so unlike all of them
         own = (F.lit((1 << 63) - 1) - F.monotonically_increasing_id()).alias("doc_id")
         rest = [name for name in docs.columns if name != "doc_id"]
         # Stored, since the ids could differ when they are made again.
-        bare = cut_lineage(docs.where("doc_id is null").select(own, *rest, F.lit(True).alias("unnamed")))
-        named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), *rest, F.lit(False).alias("unnamed"))
-        given = F.when(~F.col("unnamed"), F.col("doc_id")).cast(docs.schema["doc_id"].dataType).alias("doc_id")
+        bare = cut_lineage(docs.where("doc_id is null").select(own, *rest, F.lit(True).alias(unnamed)))
+        named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), *rest, F.lit(False).alias(unnamed))
+        given = F.when(~F.col(f"`{unnamed}`"), F.col("doc_id")).cast(docs.schema["doc_id"].dataType).alias("doc_id")
         return stage(spark, named.union(bare), sf_dir).withColumn("doc_id", given).select(*docs.columns)
 
     return run_stage

@@ -49,7 +49,9 @@ def test_query_matches_reference_sql(spark, small, name):
     expected = collections.Counter(tuple(r) for r in duck(small).sql(reference_sql()[name]).fetchall())
     query = FINAL_STREAM_RESULTS.get(name) or getattr(batch, name, None) or getattr(analysis, name)
     got = collections.Counter(tuple(r) for r in query(spark, small).collect())
-    assert rounded(got) == rounded(expected)
+    if hasattr(analysis, name) and not hasattr(batch, name):
+        got, expected = rounded(got), rounded(expected)
+    assert got == expected
 
 
 @pytest.mark.parametrize("name", ["incident_csv_ingest", "csv_reject_reasons", "incident_message_decode", "message_reject_reasons", "reject_summary"])

@@ -22,7 +22,7 @@ from blotter.session import path_exists, stored_table
 from blotter.streaming.ingest import AVAILABLE_NOW, table_schema
 
 #: Bytes of small files that one merged file replaces.
-FILE_BYTES = 256 << 20
+FILE_BYTES = 64 << 20
 
 
 class MergeWriter:

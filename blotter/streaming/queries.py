@@ -188,7 +188,9 @@ def ingest_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per export file, so numbering them in one task is bounded.
     order = Window.orderBy("file_modified", "source_file")
     files = lines.groupBy("source_file").agg(F.min("file_modified").alias("file_modified")).select("source_file", F.row_number().over(order).alias("number"))
-    replay = Replay(lines.join(files, "source_file"), F.col("number"), f"{run.root}/exports")
+    # Each export file's lines lie in at most one piece for each core, however many tasks read the table.
+    pieces = lines.join(files, "source_file").repartition("number", F.pmod(F.hash("line"), F.lit(_cores(spark))))
+    replay = Replay(pieces, F.col("number"), f"{run.root}/exports")
     replay.run(
         lambda: ingest.start_csv_ingest(sources.stored_lines_stream(spark, replay.landing), run.ingest_table, run.checkpoint("ingest"), AT_ONCE)
     )

@@ -58,16 +58,20 @@ class Replay:
         """Land each step once all jobs have taken up the one before.
 
         Each job reads the landing folder or what the jobs before it write,
-        and starts when they have written the first step.
+        and starts when they have written the first step.  A step that all
+        have taken up leaves the landing folder, so that looking for new
+        files takes as long at the last step as at the first.
         """
         running: list[StreamingQuery] = []
         try:
             for number, step in enumerate(self.steps):
-                move_folder(self.spark, f"{self.folder}/steps/step={step}", f"{self.folder}/landed/{number:06d}")
+                landed = f"{self.folder}/landed/{number:06d}"
+                move_folder(self.spark, f"{self.folder}/steps/step={step}", landed)
                 for at, job in enumerate(jobs):
                     if at == len(running):
                         running.append(job())
                     running[at].processAllAvailable()
+                move_folder(self.spark, landed, f"{self.folder}/taken/{number:06d}")
         finally:
             for query in running:
                 query.stop()

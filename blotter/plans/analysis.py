@@ -266,7 +266,7 @@ def weekly_demand_forecast(spark: SparkSession, tables_dir: str, start: datetime
 
 def _clean(text: Column) -> Column:
     """Without white space around it; null if nothing is left."""
-    return F.nullif(F.regexp_replace(text, r"^[\t-\r ]+|[\t-\r ]+\z", ""), F.lit(""))
+    return F.nullif(F.btrim(text, F.lit("\t\n\v\f\r ")), F.lit(""))
 
 
 def _unquoted(text: Column) -> Column:

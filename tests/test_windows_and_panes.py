@@ -13,7 +13,6 @@ from blotter.operators import counters, enrich, panes, windows
 from blotter.plans import reports
 from blotter.sources.incident_csv import kept_incidents, parse_incident_lines
 from blotter.sources.offense_codes import load_offense_codes
-from blotter.streaming.district_report import _window_slots
 from tests.conftest import code_lines_frame, lines_frame
 from tests.test_csv_ingest import GOLDEN_LINES
 from tests.test_lookup_and_counters import LOOKUP
@@ -195,8 +194,13 @@ def test_stream_window_slots_match_spark_windows(spark):
     stamps = [datetime(2022, 1, 10, 0, 0), datetime(2022, 1, 10, 23, 59, 59), datetime(22, 3, 4, 5, 6, 7), datetime(1969, 12, 31, 23, 0)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)], "i int, occurred_at timestamp")
     for size, slide, text in [(timedelta(days=7), DAY, ("7 days", "1 day")), (timedelta(hours=5), timedelta(hours=2), ("5 hours", "2 hours"))]:
-        slots = df.select("i", F.inline(_window_slots(F.col("occurred_at"), size, slide)))
+        if slide == DAY:
+            days = df.select("i", windows.utc_day(F.col("occurred_at")).alias("day"))
+            slots = windows.spread_days_over_windows(days, size.days)
+        else:
+            slots = windows.assign_windows(df, size=size, slide=slide)
         ours = sorted((r["i"], r["window_start"], r["window_end"]) for r in slots.collect())
+        assert ours == sorted((i, start, start + size) for i, t in enumerate(stamps) for start in brute_windows(t, size, slide))
         spark_windows = df.select("i", F.window("occurred_at", *text).alias("w"))
         theirs = sorted((r["i"], r["w"]["start"], r["w"]["end"]) for r in spark_windows.collect())
         assert ours == theirs

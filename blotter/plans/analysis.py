@@ -9,6 +9,7 @@ more than once, it is stored by a checkpoint in the shared folder.
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -109,9 +110,12 @@ def incident_hotspots(spark: SparkSession, tables_dir: str, size: int = 1000, li
     valid = placed.where(x.rlike(r"^[0-9]{1,9}\z") & y.rlike(r"^[0-9]{1,9}\z"))
     cell = [F.floor(of.cast("bigint") / size).alias(name) for of, name in ((x, "cell_x"), (y, "cell_y"))]
     cells = _stored(valid.groupBy(*cell).agg(F.count("*").alias("incidents")))
-    n, mean, spread = cells.agg(F.count("*"), F.avg("incidents"), F.stddev_pop("incidents")).first()
-    if n < 2 or not spread:
+    # Whole numbers add up to the same in any order, so scores don't depend on how the cells are stored.
+    count = F.col("incidents").cast("decimal(18,0)")
+    n, total, squares = cells.agg(F.count("*"), F.sum(count), F.sum(count * count)).first()
+    if n < 2 or n * int(squares) == int(total) ** 2:
         return cells.withColumn("score", F.lit(0.0)).where(F.lit(False))
+    mean, spread = int(total) / n, math.sqrt(n * int(squares) - int(total) ** 2) / n
 
     # Every cell tells itself and its neighbours of its incidents.
     steps = F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)))

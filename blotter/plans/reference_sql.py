@@ -522,7 +522,11 @@ places AS (
   WHERE regexp_full_match(s.f[16], '[0-9]{{1,9}}') AND regexp_full_match(s.f[17], '[0-9]{{1,9}}')
 ),
 cells AS (SELECT x::BIGINT // 1000 AS cell_x, y::BIGINT // 1000 AS cell_y, count(*) AS incidents FROM places GROUP BY 1, 2),
-stats AS (SELECT count(*) AS n, avg(incidents) AS m, stddev_pop(incidents) AS s FROM cells),
+stats AS (
+  SELECT count(*) AS n, sum(incidents)::DOUBLE / count(*) AS m,
+         sqrt((count(*) * sum(incidents::HUGEINT * incidents) - sum(incidents) * sum(incidents))::DOUBLE) / count(*) AS s
+  FROM cells
+),
 around AS (
   SELECT a.cell_x, a.cell_y, any_value(a.incidents) AS incidents, sum(b.incidents)::DOUBLE AS total, count(*)::DOUBLE AS w
   FROM cells a JOIN cells b ON b.cell_x BETWEEN a.cell_x - 1 AND a.cell_x + 1 AND b.cell_y BETWEEN a.cell_y - 1 AND a.cell_y + 1

@@ -29,14 +29,19 @@ from blotter.llm.words import fingerprints, mixed
 #: Bytes in an anchor.
 ANCHOR = 16
 #: Bytes of text in one suffix array, up to twice as many with the last anchor's; the stretches of one anchor stay together.
-ARRAY_BYTES = 4 << 20
+ARRAY_BYTES = 1 << 20
 _PLACE = np.uint64((1 << 26) - 1)
 
 
-def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: where they start, how many windows, and fingerprints of the anchor and of all their bytes."""
-    windows = len(data) - length + 1
-    if windows <= 0:
+def stretches(data: np.ndarray, texts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor, which don't cross texts.
+
+    ``texts`` holds where each text starts in ``data`` (and the end).  Returns
+    where runs start, how many windows they have, and fingerprints of the
+    anchor and of all their bytes.
+    """
+    sizes = np.maximum(np.diff(texts) - length + 1, 0)
+    if not sizes.sum():
         none = np.empty(0, np.int64)
         return none, none, none, none
     grams = len(data) - ANCHOR + 1
@@ -49,10 +54,16 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
         width *= 2
     if rest := wanted - width:
         least = np.minimum(least[:-rest], least[rest:])
-    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-    counts = np.diff(starts, append=windows)
+    changes = np.append(True, least[1:] != least[:-1])
+    changes[texts[:-1][sizes > 0]] = True
+    steps = np.zeros(len(data) + 1, np.int8)  # 1 from each text's first window on, 0 from the first that would cross its end
+    steps[texts[:-1][sizes > 0]] = 1
+    steps[(texts[:-1] + sizes)[sizes > 0]] -= 1
+    starts = np.flatnonzero(changes & (np.cumsum(steps[: len(least)], dtype=np.int8) > 0))
+    text = np.searchsorted(texts, starts, "right") - 1
+    past = np.minimum(np.append(starts[1:], len(data)), (texts[:-1] + sizes)[text])
     place = starts + ((least[starts] - starts.astype(np.uint64)) & _PLACE).astype(np.int64)
-    return starts, counts, prints[place].view(np.int64), fingerprints(data, starts, starts + counts + length - 1).view(np.int64)
+    return starts, past - starts, prints[place].view(np.int64), fingerprints(data, starts, past + length - 1).view(np.int64)
 
 
 def _texts(batch: pa.RecordBatch, column: int) -> Iterator[np.ndarray]:
@@ -63,10 +74,11 @@ def _texts(batch: pa.RecordBatch, column: int) -> Iterator[np.ndarray]:
 def _runs(documents: DataFrame, length: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            parts = [stretches(text, length) for text in _texts(batch, 1)]
-            starts, counts, anchors, contents = (np.concatenate(x) for x in zip(*parts, strict=True))
-            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])))
-            yield pa.RecordBatch.from_arrays([ids, pa.array((starts << 32) | counts), pa.array(anchors), pa.array(contents)], ["doc_id", "run", "anchor", "content"])
+            data, texts = packed_text(batch.column(1))
+            starts, counts, anchors, contents = stretches(data, texts, length)
+            text = np.searchsorted(texts, starts, "right") - 1
+            run = ((starts - texts[text]) << 32) | counts
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), pa.array(run), pa.array(anchors), pa.array(contents)], ["doc_id", "run", "anchor", "content"])
 
     return documents.mapInArrow(found, "doc_id long, run long, anchor long, content long")
 
@@ -116,8 +128,7 @@ def first_windows(ids: np.ndarray, starts: np.ndarray, contents: list[bytes], le
     begin = np.cumsum(sizes) - sizes
     inside = np.arange(len(data)) - np.repeat(begin, sizes)
     fits = inside <= np.repeat(sizes - length, sizes)
-    order = suffix_array(data, length)
-    order = order[fits[order]]
+    order = suffix_array(data, length, np.flatnonzero(fits))
     group = np.cumsum(common_prefixes(data, order, length) < length)
     # All windows stay but those that equal an earlier one.
     tied = np.flatnonzero(np.bincount(group)[group] > 1)
@@ -172,11 +183,13 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     ``array_bytes`` of contents don't go into a suffix array.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    runs = _runs(documents, length)
+    # Dealt by anchor with all columns in use on both sides, so that texts are taken apart and shuffled once for the join.
+    runs = _runs(documents, length).repartition("anchor")
+    place = F.struct("doc_id", "run")
     same = F.min("content") == F.max("content")
-    repeated = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), same.alias("same")).where("n > 1").drop("n")
-    marked = cut_lineage(runs.join(repeated, "anchor"))
-    earliest = marked.groupBy("anchor", "content", "same").agg(F.min(F.struct("doc_id", "run")).alias("at"))
+    repeated = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), same.alias("same"), F.min(place).alias("at")).where("n > 1").drop("n")
+    marked = cut_lineage(runs.join(repeated, "anchor").withColumn("first", place == F.col("at")).drop("at"))
+    earliest = marked.where("first or not same").groupBy("anchor", "content", "same").agg(F.min(place).alias("at"))
     earliest = cut_lineage(earliest.select("anchor", "same", "at.*"))
     size = F.col("run").bitwiseAND(0xFFFFFFFF) + length - 1
     large = earliest.where("not same").groupBy("anchor").agg(F.sum(size).alias("size")).where(F.col("size") > array_bytes).select("anchor", F.lit(True).alias("large"))
@@ -191,35 +204,46 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     start = F.shiftright("run", 32)
     whole = earliest.where("same").select("doc_id", start.alias("first"), (start + F.col("run").bitwiseAND(0xFFFFFFFF)).alias("past"))
     firsts = _firsts(contents.repartition("anchor").sortWithinPartitions("anchor"), length).union(whole).union(single)
-    keeps = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias("keeps"))
+    keeps = firsts.groupBy("doc_id").agg(F.collect_list(F.shiftleft("first", 32) + F.col("past") - F.col("first")).alias("keeps"))
     marks = marked.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            kept, removed = [], []
-            for text, runs, firsts in zip(_texts(batch, 1), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                gone = _removed(len(text), runs or [], firsts or [], length)
-                if whole_characters and gone.any():
-                    character = np.cumsum((text & 0xC0) != 0x80) - 1
-                    gone = np.bincount(character, gone)[character] > 0
-                kept.append(text[~gone].tobytes() if gone.any() else text.tobytes())
-                edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).tolist()
-                removed.append([{"start": a, "past": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("past", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(removed, kind)], ["doc_id", "kept", "removed"])
+            data, texts = packed_text(batch.column(1))
+            gone = _removed(texts, _in_texts(batch.column(2), texts), _in_texts(batch.column(3), texts), length)
+            if whole_characters and gone.any():
+                character = np.cumsum((data & 0xC0) != 0x80) - 1
+                gone = np.bincount(character, gone)[character] > 0
+            left = np.concatenate([[0], np.cumsum(~gone)])[texts]
+            kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(left), pa.py_buffer(data[~gone])])
+            # Runs end where texts do.
+            inner = texts[texts < len(data)]
+            begins, ends = gone.copy(), gone.copy()
+            begins[1:] &= ~gone[:-1]
+            begins[inner] = gone[inner]
+            ends[:-1] &= ~gone[1:]
+            ends[inner - 1] = gone[inner - 1]
+            start, past = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+            first = texts[np.searchsorted(texts, start, "right") - 1]
+            removed = pa.StructArray.from_arrays([pa.array(start - first), pa.array(past - first)], ["start", "past"])
+            removed = pa.ListArray.from_arrays(pa.array(np.searchsorted(start, texts).astype(np.int32)), removed)
+            yield pa.RecordBatch.from_arrays([batch.column(0), kept.cast(pa.binary()), removed], ["doc_id", "kept", "removed"])
 
     every = documents.join(marks, "doc_id", "left").join(keeps, "doc_id", "left").select("doc_id", "text", "runs", "keeps")
     return every.mapInArrow(cut, "doc_id long, kept binary, removed array<struct<start:long,past:long>>")
 
 
-def _removed(size: int, runs: list[int], keeps: list[dict], length: int) -> np.ndarray:
+def _in_texts(runs: pa.Array, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of each text begin and end among the bytes of all texts; null means none."""
+    run = runs.flatten().to_numpy()
+    first = np.repeat(texts[:-1], runs.value_lengths().fill_null(0).to_numpy()) + (run >> 32)
+    return first, first + (run & 0xFFFFFFFF)
+
+
+def _removed(texts: np.ndarray, runs: tuple[np.ndarray, np.ndarray], keeps: tuple[np.ndarray, np.ndarray], length: int) -> np.ndarray:
     """Which bytes go: those covered by a window of ``runs`` that isn't in ``keeps``."""
-    steps = np.zeros(size + 1, np.int64)
-    run = np.array(runs, np.int64)
-    np.add.at(steps, run >> 32, 1)
-    np.add.at(steps, (run >> 32) + (run & 0xFFFFFFFF), -1)
-    np.add.at(steps, [keep["first"] for keep in keeps] or run[:0], -1)
-    np.add.at(steps, [keep["past"] for keep in keeps] or run[:0], 1)
+    size = int(texts[-1])
+    steps = sum(sign * np.bincount(at, minlength=size + 1) for sign, at in zip((1, -1, -1, 1), (*runs, *keeps), strict=True))
     begun = np.cumsum(np.cumsum(steps[:size]) > 0)
     begun[length:] -= begun[:-length].copy()
     return begun > 0

@@ -28,29 +28,39 @@ def _sorted_directly(eight: np.ndarray, suffixes: np.ndarray, depth: int) -> np.
         tied = np.flatnonzero(same)
         if not len(tied):
             break
-        keys = eight[np.minimum(order[tied] + offset, past)]
-        again = np.lexsort((keys, group[tied]))
+        keys, within = eight[np.minimum(order[tied] + offset, past)], group[tied]
+        # Groups that are still all alike keep their order.
+        apart = np.zeros(len(order), bool)
+        apart[within[1:][(keys[1:] != keys[:-1]) & (within[1:] == within[:-1])]] = True
+        unsorted = apart[within]
+        tied, keys, within = tied[unsorted], keys[unsorted], within[unsorted]
+        if not len(tied):
+            continue
+        again = np.lexsort((keys, within))
         order[tied] = order[tied][again]
-        keys, before = keys[again], group[tied]
-        new = np.zeros(len(order), np.int64)
-        new[tied[1:]] = (keys[1:] != keys[:-1]) & (before[1:] == before[:-1])
+        keys = keys[again]
         # Numbers of groups only need to rise where a group starts.
-        starts = np.concatenate([[0], (group[1:] != group[:-1]).astype(np.int64)])
-        group = np.cumsum(starts | new)
+        starts = np.zeros(len(order), bool)
+        starts[1:] = group[1:] != group[:-1]
+        starts[tied[1:]] |= (keys[1:] != keys[:-1]) & (within[1:] == within[:-1])
+        group = np.cumsum(starts)
     return order
 
 
-def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """All suffixes of ``data`` in order of their first ``depth`` bytes at least.
+def suffix_array(data: np.ndarray, depth: int, places: np.ndarray | None = None) -> np.ndarray:
+    """All suffixes of ``data``, or those from ``places`` on, in order of their first ``depth`` bytes at least.
 
-    Only suffixes that are smaller than their successor are sorted directly.
-    The others follow from one scan over the buckets of first bytes: when a
-    suffix is reached, the one that starts a byte earlier is the next of its
-    own bucket.  Here, a whole bucket is scanned at a time.
+    Given places are sorted directly.  Of all suffixes, only those that are
+    smaller than their successor are.  The others follow from one scan over
+    the buckets of first bytes: when a suffix is reached, the one that starts
+    a byte earlier is the next of its own bucket.  Here, a whole bucket is
+    scanned at a time.
     """
     size = len(data)
     if not size:
         return np.empty(0, np.int64)
+    if places is not None:
+        return _sorted_directly(eight_bytes(data), places, depth)
     differs = np.append(data[1:] != data[:-1], True)
     ends = np.flatnonzero(differs)
     end = ends[np.cumsum(differs) - differs]  # where each run of equal bytes ends

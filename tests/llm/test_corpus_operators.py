@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from blotter.llm.licenses import NAMES, NOTICES, find_licenses
 from blotter.llm.main_text import extract_main_text, main_text
 from blotter.llm.near_duplicates import near_duplicates
 from blotter.llm.packing import pack_documents, plan_sequences
-from blotter.llm.repeated_passages import remove_repeats
+from blotter.llm.repeated_passages import first_windows, remove_repeats
 from blotter.llm.suffix_array import common_prefixes, suffix_array
 from blotter.llm.token_counts import count_tokens
 from blotter.llm.toxicity import score_toxicity
@@ -102,6 +103,27 @@ def test_suffix_arrays():
             assert all((shared[i] == 8) >= (text[order[i - 1] :][:8] == text[order[i] :][:8] and size - max(order[i - 1], order[i]) >= 8) for i in range(1, size))
 
 
+def test_chosen_suffixes_are_sorted_like_all():
+    text = (words(6, 40) + words(7, 40)[:150]) * 3
+    data = np.frombuffer(text.encode(), np.uint8)
+    places = np.arange(0, len(data) - 60, 3)
+    order = suffix_array(data, 60, places)
+    found = [text[i : i + 60] for i in order]
+    assert sorted(order.tolist()) == places.tolist() and found == sorted(found)
+
+
+def test_memory_for_repeats_is_bounded():
+    """What is held while windows are told apart, against the text's size; most of a short stretch starts no window."""
+    contents = [words(seed, 40)[:130].encode() for seed in range(2000)]
+    ids, starts = np.arange(len(contents)), np.zeros(len(contents), np.int64)
+    tracemalloc.start()
+    kept = list(first_windows(ids, starts, contents, 100))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert kept == [(i, 0, 31) for i in range(len(contents))]
+    assert peak < 50 * sum(map(len, contents))
+
+
 def test_repeats_are_cut_once_they_stood_before(documents, nothing):
     seen: set[bytes] = set()
     expected = {}

@@ -1,12 +1,13 @@
 """An interpolated modified Kneser-Ney word model over the whole corpus.
 
-Runs of three words are counted in Spark.  The model is a set of sorted arrays of
-fingerprints in a folder that all machines share; workers map the files into
-memory, so a machine holds one copy and only of the parts it reads, and look
-words up by binary search.
-
 Runs of three words count as often as they stand; pairs and single words by how
 many different words stand before them.  Each order has discounts of its own.
+
+Words are numbered first, so a run is three small numbers.  Runs travel sorted
+and compressed, by the thousand, to the part of the model that they belong to.
+The model is a set of sorted columns in a folder that all machines share; it holds
+counts, and nothing twice.  Workers map the files into memory, so a machine
+holds one copy and only of what it reads.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import cut_lineage, text_slices
@@ -29,43 +30,28 @@ from blotter.session import new_run_dir
 
 #: Fingerprints of a text's start, which is only a history, and of its end, which is a token.
 START, END = (int(x) for x in mixed(np.array([11, 13], np.uint64)))
+#: Runs of words that a task sorts at once, and about as many as a part of the model is made from.
+RUNS = 1 << 21
 _HALF = np.uint64(32)
+#: The number of all words that were not counted.
+_UNKNOWN = np.uint64(0xFFFFFFFF)
 
 
-def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token fingerprints of all texts, each text's tokens closed by the end; the history of each; and where texts start."""
+def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Token fingerprints of all texts, each text's tokens closed by the end; and where texts start (and the end)."""
     words = words_of(column, NOT_BLANK)
     starts = words.first + np.arange(len(words.first))
     tokens = np.full(starts[-1], END, np.uint64)
     tokens[np.arange(len(words.hashes)) + words.text] = words.hashes
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[starts[:-1]] = START
-    return tokens, before, starts
-
-
-def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """A history and a token in one number, 32 bits of each fingerprint, so pairs of one history lie together."""
-    return (before >> _HALF << _HALF) | (tokens >> _HALF)
-
-
-def _triples(before: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token with the two before it (starts, where there are none) as one fingerprint, and the two pairs in it."""
-    further = np.empty_like(before)
-    further[1:] = before[:-1]
-    further[starts[:-1]] = START
-    history, last = _pairs(further, before), _pairs(before, tokens)
-    return mixed(history ^ mixed(last)), history, last
+    return tokens, starts
 
 
-def _counted_triples(documents: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            key, history, last = _triples(*(tokens_of(batch.column(1))[i] for i in (1, 0, 2)))
-            found, at, counts = np.unique(key, return_index=True, return_counts=True)
-            yield pa.record_batch({"key": pa.array(found.view(np.int64)), "history": pa.array(history[at].view(np.int64)), "last": pa.array(last[at].view(np.int64)), "n": pa.array(counts)})
-
-    return documents.mapInArrow(count, "key long, history long, last long, n long").groupBy("key", "history", "last").agg(F.sum("n").alias("n"))
+def _moved(values: np.ndarray, starts: np.ndarray, first: object) -> np.ndarray:
+    """What the token before has; ``first`` where a text starts."""
+    out = np.empty_like(values)
+    out[1:] = values[:-1]
+    out[starts[:-1]] = first
+    return out
 
 
 def _counted(documents: DataFrame) -> DataFrame:
@@ -79,12 +65,17 @@ def _counted(documents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted model's folder and the few numbers that hold for all words."""
+    """A fitted model's folder and the few numbers that hold for all words.
+
+    ``runs`` and ``pairs`` are what counts of 1, of 2 and of 3 or more give up.
+    """
 
     folder: str
     tokens: int
     distinct: int
     uniform: float
+    runs: tuple[float, float, float]
+    pairs: tuple[float, float, float]
 
 
 def shared_folder(documents: DataFrame) -> str:
@@ -95,107 +86,297 @@ def shared_folder(documents: DataFrame) -> str:
     return place.path
 
 
-def _discounts(counts: dict[int, int]) -> list[float]:
+def _discounts(counts: list[int | None]) -> tuple[float, float, float]:
     """What a count of 1, of 2 and of 3 or more gives up, from how many runs of words have counts of 1 to 4."""
-    one, two, three, four = (max(1, counts.get(n, 0)) for n in (1, 2, 3, 4))
+    one, two, three, four = (max(1, n or 0) for n in counts)
     share = one / (one + 2 * two)
-    return [min(max(n - (n + 1) * share * b / a, 0.05), n - 0.05) for n, a, b in ((1, one, two), (2, two, three), (3, three, four))]
+    return tuple(min(max(n - (n + 1) * share * b / a, 0.05), n - 0.05) for n, a, b in ((1, one, two), (2, two, three), (3, three, four)))
+
 
+def _given_up(counts: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
+    """What each count gives up; a count of 0 nothing."""
+    return np.array([0.0, *discounts])[np.minimum(counts, 3).astype(np.int64)]
 
-def _given_up(counted: DataFrame) -> Column:
-    """What each row's count ``n`` gives up."""
-    sizes = {row["size"]: row["count"] for row in counted.groupBy(F.least("n", F.lit(5)).alias("size")).count().collect()}
-    first, second, more = _discounts(sizes)
-    return F.when(F.col("n") == 1, first).when(F.col("n") == 2, second).otherwise(more)
+
+def _least(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _store(folder: str, name: str, part: int, **columns: np.ndarray) -> None:
+    """Store columns as one file of the model; a part that runs again replaces its own."""
+    batch = pa.record_batch({column: pa.array(values) for column, values in columns.items()})
+    path = f"{folder}/{name}-{part:020d}.arrow"
+    own = f"{path}.{uuid.uuid4().hex}"
+    with pa.OSFile(own, "wb") as file, pa.ipc.new_file(file, batch.schema) as writer:
+        writer.write_batch(batch)
+    os.replace(own, path)
 
 
 def _write(frame: DataFrame, folder: str, name: str) -> None:
-    """Store a frame, sorted by its first column, as arrays; a part that runs again replaces its own files."""
-    kinds = [np.uint64, *[np.float64] * (len(frame.columns) - 1)]
+    """Store a frame of numbers, sorted by its first column."""
 
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if b.num_rows]
-        if parts:
-            columns = [np.concatenate([p.column(i).to_numpy() for p in parts]) for i in range(len(kinds))]
-            first = int(columns[0][0]) + (1 << 63)  # names sort like keys
-            for column, data in enumerate(columns):
-                data = data.view(np.uint64) if column == 0 else data.astype(np.float32)
-                path = f"{folder}/{name}-{first:020d}.{column}.npy"
-                with open(f"{path}.{uuid.uuid4().hex}", "wb") as file:
-                    np.save(file, data)
-                os.replace(file.name, path)
-        yield pa.record_batch({"rows": pa.array([sum(p.num_rows for p in parts)], pa.int64())})
+        if found := [b for b in batches if b.num_rows]:
+            table = pa.Table.from_batches(found)
+            columns = {column: table[column].to_numpy() for column in table.column_names}
+            columns |= {column: _least(values) for column, values in columns.items() if column != key and values.dtype.kind == "i"}
+            _store(folder, name, int(columns[key][0]) + (1 << 63), **columns)  # names sort like keys
+        yield pa.record_batch({"rows": pa.array([sum(b.num_rows for b in found)], pa.int64())})
 
     key = frame.columns[0]
-    frame.repartitionByRange(key).sortWithinPartitions(key).mapInArrow(stored, "rows long").agg(F.sum("rows")).collect()
+    cut_lineage(frame.repartitionByRange(key).sortWithinPartitions(key).mapInArrow(stored, "rows long"))
 
 
-def fit(documents: DataFrame, folder: str | None = None) -> Model:
-    """Count the whole texts (null: empty) and store the model in ``folder``, by default a new shared one."""
-    folder = folder or shared_folder(documents)
-    os.makedirs(folder, exist_ok=True)
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    triples = cut_lineage(_counted_triples(documents))
-    given_up = _given_up(triples)
-    histories = triples.groupBy("history").agg((F.sum(given_up) / F.sum("n")).alias("open"), F.sum("n").alias("total"))
-    _write(histories.select("history", "open"), folder, "histories")
-    _write(triples.join(histories, "history").select("key", ((F.col("n") - given_up) / F.col("total")).alias("share")), folder, "triples")
-
-    pairs = cut_lineage(triples.groupBy(F.col("last").alias("key")).agg(F.count(F.lit(1)).alias("n")))
-    given_up = _given_up(pairs)
-    history, token = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF)
-    after = pairs.groupBy(history.alias("half")).agg((F.sum(given_up) / F.sum("n")).alias("open"), F.sum("n").alias("total"))
-    _write(pairs.withColumn("half", history).join(after, "half").select("key", ((F.col("n") - given_up) / F.col("total")).alias("share")), folder, "pairs")
-    _write(after.where(F.col("half") == START >> 32).select(F.col("half").alias("key"), "open"), folder, "start")
-
-    before = cut_lineage(pairs.groupBy(token.alias("half")).agg(F.count(F.lit(1)).alias("n")))
-    given_up = _given_up(before)
-    types, spread = before.agg(F.sum("n"), F.sum(given_up)).first()
-    words = _counted(documents).withColumn("half", F.shiftrightunsigned("key", 32))
-    totals = words.agg(F.sum("n"), F.count(F.lit(1))).first()
-    tokens, distinct = totals[0] or 0, totals[1]
-    shares = before.select("half", ((F.col("n") - given_up) / (types or 1)).alias("share"))
-    stored = words.join(shares, "half").join(after, "half", "left").select("key", "n", "share", F.coalesce("open", F.lit(1.0)).alias("open"))
-    _write(stored, folder, "words")
-    return Model(folder, tokens, distinct, spread / types / (distinct + 1) if types else 1.0)
-
-
-class _Arrays:
-    """Sorted arrays in one or more files, mapped into memory."""
+class _Stored:
+    """Columns in one or more files, sorted by the first one and mapped into memory."""
 
     def __init__(self, folder: str, name: str):
-        files = sorted(f for f in os.listdir(folder) if f.startswith(f"{name}-") and f.endswith(".0.npy"))
-        self.first = np.array([int(f[len(name) + 1 : -6]) for f in files], object)
-        self.parts = []
-        for file in files:
-            columns = []
-            while os.path.exists(path := f"{folder}/{file[:-6]}.{len(columns)}.npy"):
-                columns.append(np.load(path, mmap_mode="r"))
-            self.parts.append(columns)
-
-    def look_up(self, keys: np.ndarray, defaults: tuple[float, ...]) -> list[np.ndarray]:
-        """Values of sorted keys (as signed numbers); ``defaults`` where a key is not stored."""
+        self.parts, self.before = [], []
+        rows = 0
+        for file in sorted(f for f in os.listdir(folder) if f.startswith(f"{name}-") and f.endswith(".arrow")):
+            with pa.memory_map(f"{folder}/{file}") as source:
+                table = pa.ipc.open_file(source).read_all()
+            self.parts.append([column.chunk(0).to_numpy() for column in table.columns])
+            self.before.append(rows)
+            rows += table.num_rows
+
+    def find(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each file that has some of the sorted keys: its number, which keys, and their rows in it."""
+        for number, (stored, *_) in enumerate(self.parts):
+            low, high = np.searchsorted(keys, stored[0], "left"), np.searchsorted(keys, stored[-1], "right")
+            if low < high:
+                rows = np.searchsorted(stored, keys[low:high])
+                known = np.flatnonzero(stored[rows] == keys[low:high])
+                yield number, low + known, rows[known]
+
+    def look_up(self, keys: np.ndarray, *defaults: float) -> list[np.ndarray]:
+        """The other columns for sorted keys; ``defaults`` where a key is not stored."""
         out = [np.full(len(keys), d) for d in defaults]
-        signed = keys.view(np.int64)
-        for part in self.parts:
-            stored = part[0].view(np.int64)
-            low, high = np.searchsorted(signed, stored[0], "left"), np.searchsorted(signed, stored[-1], "right")
-            at = np.searchsorted(stored, signed[low:high])
-            known = stored[at] == signed[low:high]
-            for values, column in zip(out, part[1:], strict=True):
-                values[low:high][known] = column[at[known]]
+        for number, known, rows in self.find(keys):
+            for values, column in zip(out, self.parts[number][1:], strict=True):
+                values[known] = column[rows]
         return out
 
 
-@lru_cache(maxsize=1)
-def _opened(folder: str) -> tuple[_Arrays, _Arrays, _Arrays, _Arrays, float]:
-    start = _Arrays(folder, "start").parts
-    return *(_Arrays(folder, name) for name in ("words", "pairs", "histories", "triples")), float(start[0][1][0]) if start else 1.0
+class _Words(_Stored):
+    """The counted words: fingerprint and count."""
+
+    def __init__(self, folder: str):
+        super().__init__(folder, "words")
+
+    def numbers(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every token's number and count."""
+        found, at = np.unique(tokens.view(np.int64), return_inverse=True)
+        numbers, counts = np.full(len(found), _UNKNOWN), np.zeros(len(found))
+        for part, known, rows in self.find(found):
+            numbers[known] = rows + self.before[part]
+            counts[known] = self.parts[part][1][rows]
+        return numbers[at], counts[at]
+
+    def start(self) -> np.uint64:
+        return self.numbers(np.array([START], np.uint64))[0][0]
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(keys.view(np.int64), return_inverse=True)
-    return found.view(np.uint64), at
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two numbers of words in one."""
+    return (first << _HALF) | second
+
+
+def _summed(key: np.ndarray, other: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows, sorted, and how often each stands."""
+    order = np.lexsort((other, key))
+    key, other = key[order], other[order]
+    first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (other[1:] != other[:-1])])[: len(key)])
+    counts = np.diff(np.append(first, len(key))) if counts is None else np.add.reduceat(counts[order], first)
+    return key[first], other[first], counts
+
+
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Sorted numbers, all first bytes before all second ones, since bytes of one place are alike."""
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns]
+    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, rows: int) -> list[np.ndarray]:
+    planes = np.frombuffer(pa.decompress(data, 16 * rows, codec="zstd"), np.uint8).reshape(16, rows)
+    return [np.ascontiguousarray(planes[a:b].T).view(kind).ravel() for a, b, kind in ((0, 8, np.uint64), (8, 12, np.uint32), (12, 16, np.uint32))]
+
+
+def _dealt(documents: DataFrame, folder: str, parts: int, by_history: bool) -> DataFrame:
+    """All runs of three words, counted, in ``parts`` partitions by their first two words or by their last two."""
+
+    def packed(runs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        key, other, counts = _summed(*(np.concatenate(column) for column in zip(*runs, strict=True)))
+        part = ((mixed(key) >> _HALF) * np.uint64(parts)) >> _HALF
+        order = np.argsort(part, kind="stable")
+        ends = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+        rows = [(number, order[a:b]) for number, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if a < b]
+        data = [_packed([key[at], other[at], counts[at].astype(np.uint32)]) for _, at in rows]
+        return pa.record_batch({"part": pa.array([n for n, _ in rows], pa.int32()), "rows": pa.array([len(at) for _, at in rows], pa.int64()), "data": pa.array(data, pa.binary())})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _Words(folder)
+        start, runs, waiting = words.start(), [], 0
+        for batch in text_slices(batches):
+            tokens, starts = tokens_of(batch.column(1))
+            last, _ = words.numbers(tokens)
+            middle = _moved(last, starts, start)
+            first = _moved(middle, starts, start)
+            key, other = (_pairs(first, middle), last) if by_history else (_pairs(middle, last), first)
+            runs.append((key, other.astype(np.uint32)))
+            waiting += len(key)
+            if waiting >= RUNS:
+                yield packed(runs)
+                runs, waiting = [], 0
+        if runs:
+            yield packed(runs)
+
+    return documents.mapInArrow(deal, "part int, rows long, data binary").repartitionById(parts, "part")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[int, list[np.ndarray]] | None:
+    """One part's number, and its runs, sorted by their mixed pair."""
+    part, found = 0, []
+    for batch in batches:
+        for part, rows, data in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            found.append(_unpacked(data, rows))
+    if not found:
+        return None
+    key, other, counts = (np.concatenate(column) for column in zip(*found, strict=True))
+    return part, _summed(mixed(key), other, counts)
+
+
+def _unmixed(values: np.ndarray) -> np.ndarray:
+    """What :func:`mixed` was given."""
+    values = values ^ (values >> np.uint64(31)) ^ (values >> np.uint64(62))
+    values = values * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    values = values ^ (values >> np.uint64(27)) ^ (values >> np.uint64(54))
+    values = values * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return values ^ (values >> np.uint64(30)) ^ (values >> np.uint64(60))
+
+
+_TIMES = ("one", "two", "three", "four")
+_AROUND = ["word", "before", "total", "after", *_TIMES, *(f"runs_{n}" for n in _TIMES)]
+
+
+def _store_runs(runs: DataFrame, folder: str) -> DataFrame:
+    """Store all runs by their last two words; returns what each part knows of what stands around single words.
+
+    ``before`` counts the different words before a word, ``after`` those
+    after it; ``one`` to ``four`` are those of them that have so many different words before the
+    pair, and ``total`` is the sum.  A part's first row also tells how many runs stand once to four times.
+
+    Pairs that stand once are stored with the word before them; all others
+    with where their runs end among the part's runs.
+    """
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (gathered := _gathered(batches)) is None:
+            return
+        part, (key, other, counts) = gathered
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        before = np.diff(np.append(first, len(key)))
+        pairs = key[first]
+        once = (before == 1) & (counts[first] == 1)
+        if once.any():
+            _store(folder, "once", part, pair=pairs[once], first=other[first[once]])
+        if not once.all():
+            kept = np.repeat(~once, before)
+            _store(folder, "pairs", part, pair=pairs[~once], end=_least(np.cumsum(before[~once])))
+            _store(folder, "runs", part, first=other[kept], n=_least(counts[kept]))
+        plain = _unmixed(pairs)
+        words, at = np.unique(np.concatenate([plain >> _HALF, plain & _UNKNOWN]), return_inverse=True)
+        middle, last = at[: len(plain)], at[len(plain) :]
+        add = lambda of, values=None: np.bincount(of, values, len(words)).astype(np.int64)
+        columns = [words.astype(np.int64), add(last), add(middle, before), add(middle), *(add(middle, before == n) for n in (1, 2, 3, 4))]
+        for n in (1, 2, 3, 4):
+            columns.append(np.zeros(len(words), np.int64))
+            columns[-1][0] = np.count_nonzero(counts == n)
+        yield pa.record_batch([pa.array(c) for c in columns], _AROUND)
+
+    return cut_lineage(runs.mapInArrow(store, ", ".join(f"{name} long" for name in _AROUND)))
+
+
+def _store_histories(runs: DataFrame, folder: str, discounts: tuple[float, float, float], start: int) -> None:
+    """Store how often each pair is a history and the share that its runs give up; pairs that stand once are known already."""
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (gathered := _gathered(batches)) is None:
+            return
+        part, (key, _, counts) = gathered
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        total = np.add.reduceat(counts, first)
+        given_up = np.add.reduceat(_given_up(counts, discounts), first)
+        # No word stands before a text's start, so that pair is not among the others.
+        more = (total > 1) | (key[first] == mixed(np.array([start << 32 | start], np.uint64)))
+        if more.any():
+            _store(folder, "histories", part, pair=key[first][more], total=_least(total[more]), open=(given_up / total)[more].astype(np.float32))
+        yield pa.record_batch({"rows": pa.array([int(more.sum())])})
+
+    cut_lineage(runs.mapInArrow(store, "rows long"))
+
+
+def fit(documents: DataFrame, folder: str | None = None) -> Model:
+    """Count the whole texts (null: empty) and store the model in ``folder``, by default a new shared one."""
+    folder = folder or shared_folder(documents)
+    os.makedirs(folder, exist_ok=True)
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    counted = cut_lineage(_counted(documents))
+    tokens, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    start = documents.sparkSession.range(1).select(F.lit(START - (START >> 63 << 64)).alias("key"), F.lit(0).cast("long").alias("n"))
+    _write(counted.union(start), folder, "words")
+
+    parts = tokens // RUNS + 1
+    around = _store_runs(_dealt(documents, folder, parts, by_history=False), folder)
+    sums = around.agg(*(F.sum(name).alias(name) for name in _AROUND)).first()
+    of_pairs, of_runs = _discounts([sums[n] for n in _TIMES]), _discounts([sums[f"runs_{n}"] for n in _TIMES])
+    _store_histories(_dealt(documents, folder, parts, by_history=True), folder, of_runs, int(_Words(folder).start()))
+
+    words = cut_lineage(around.groupBy("word").agg(*(F.sum(name).alias(name) for name in _AROUND[1:6])))
+    of_words = _discounts(words.agg(*(F.count_if(F.col("before") == n) for n in (1, 2, 3, 4))).first())
+    lost = F.when(F.col("before") > 2, of_words[2]).when(F.col("before") == 2, of_words[1]).when(F.col("before") == 1, of_words[0]).otherwise(0.0)
+    types, spread = words.agg(F.sum("before"), F.sum(lost)).first()
+    given_up = of_pairs[0] * F.col("one") + of_pairs[1] * F.col("two") + of_pairs[2] * (F.col("after") - F.col("one") - F.col("two"))
+    open_share = F.when(F.col("total") > 0, given_up / F.col("total")).otherwise(1.0)
+    _write(words.select("word", ((F.col("before") - lost) / (types or 1)).cast("float").alias("share"), open_share.cast("float").alias("open"), "total"), folder, "around")
+    return Model(folder, tokens, distinct, spread / types / (distinct + 1) if types else 1.0, of_runs, of_pairs)
+
+
+@lru_cache(maxsize=1)
+def _opened(folder: str) -> tuple[_Words, _Stored, _Stored, _Stored, _Stored, _Stored]:
+    return _Words(folder), *(_Stored(folder, name) for name in ("around", "once", "pairs", "runs", "histories"))
+
+
+def _place(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands, or would, between its own bounds in sorted stretches."""
+    low, high = low.copy(), high.copy()
+    while (apart := np.flatnonzero(low < high)).size:
+        middle = (low[apart] + high[apart]) // 2
+        less = values[middle] < wanted[apart]
+        low[apart[less]] = middle[less] + 1
+        high[apart[~less]] = middle[~less]
+    return low
+
+
+def _run_counts(folder: str, pairs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of sorted pairs: how often each stands behind ``first``, how many different words it stands behind, and whether it stands once."""
+    _, _, once, more, runs, _ = _opened(folder)
+    counts, before, single = np.zeros(len(pairs)), np.zeros(len(pairs)), np.zeros(len(pairs), bool)
+    for part, known, rows in once.find(pairs):
+        single[known] = True
+        before[known] = 1
+        counts[known] = once.parts[part][1][rows] == first[known]
+    for part, known, rows in more.find(pairs):
+        ends, (others, stored) = more.parts[part][1], runs.parts[part]
+        high = ends[rows].astype(np.int64)
+        low = np.where(rows > 0, ends[rows - 1], 0).astype(np.int64)
+        before[known] = high - low
+        at = _place(others, low, high, first[known])
+        there = at < high
+        there[there] = others[at[there]] == first[known][there]
+        counts[known[there]] = stored[at[there]]
+    return counts, before, single
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -207,22 +388,32 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs, histories, triples, start_open = _opened(model.folder)
+        words, around, _, _, _, histories = _opened(model.folder)
+        start = words.start()
+        start_open, start_total = (x[0] for x in around.look_up(np.array([start], np.int64), 0.0, 1.0, 1.0)[1:])
         for batch in text_slices(batches):
-            tokens, before, starts = tokens_of(batch.column(1))
-            found, at = _distinct(tokens)
-            count, share, still_open = (x[at] for x in words.look_up(found, (0.0, 0.0, 1.0)))
-            history_open = np.empty(len(tokens))
-            history_open[1:] = still_open[:-1]
-            history_open[starts[:-1]] = start_open
-            key, history, last = _triples(before, tokens, starts)
-
-            def stored(arrays: _Arrays, keys: np.ndarray, default: float) -> np.ndarray:
-                found, at = _distinct(keys)
-                return arrays.look_up(found, (default,))[0][at]
-
-            shorter = stored(pairs, last, 0.0) + history_open * (share + model.uniform)
-            chance = stored(triples, key, 0.0) + stored(histories, history, 1.0) * shorter
+            tokens, starts = tokens_of(batch.column(1))
+            last, count = words.numbers(tokens)
+            middle = _moved(last, starts, start)
+            first = _moved(middle, starts, start)
+
+            found, at = np.unique(last.view(np.int64), return_inverse=True)
+            share, still_open, total = (x[at] for x in around.look_up(found, 0.0, 1.0, 1.0))
+            shorter = _moved(still_open, starts, start_open) * (share + model.uniform)
+
+            pairs = mixed(_pairs(middle, last))
+            order = np.argsort(pairs)
+            counts, before, single = (np.empty(len(pairs), kind) for kind in (float, float, bool))
+            counts[order], before[order], single[order] = _run_counts(model.folder, pairs[order], first[order])
+            shorter += (before - _given_up(before, model.pairs)) / _moved(total, starts, start_total)
+
+            history = mixed(_pairs(first, middle))
+            order = np.argsort(history)
+            times, history_open = np.ones(len(pairs)), np.where(_moved(single, starts, False), model.runs[0], 1.0)
+            for part, known, rows in histories.find(history[order]):
+                times[order[known]], history_open[order[known]] = (column[rows] for column in histories.parts[part][1:])
+            chance = (counts - _given_up(counts, model.runs)) / times + history_open * shorter
+
             base = np.log10((count + 1) / (model.tokens + model.distinct + 1))
             add = lambda values: np.add.reduceat(values, starts[:-1])
             yield pa.record_batch(

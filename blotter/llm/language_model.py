@@ -131,19 +131,22 @@ def _write(frame: DataFrame, folder: str, name: str) -> None:
 class _Stored:
     """Columns in one or more files, sorted by the first one and mapped into memory."""
 
-    def __init__(self, folder: str, name: str):
-        self.parts, self.before = [], []
+    def __init__(self, folder: str, name: str, part: int | None = None):
+        """All parts by their numbers, or one."""
+        self.parts, self.before = {}, {}
         rows = 0
-        for file in sorted(f for f in os.listdir(folder) if f.startswith(f"{name}-") and f.endswith(".arrow")):
+        start = f"{name}-" if part is None else f"{name}-{part:020d}"
+        for file in sorted(f for f in os.listdir(folder) if f.startswith(start) and f.endswith(".arrow")):
             with pa.memory_map(f"{folder}/{file}") as source:
                 table = pa.ipc.open_file(source).read_all()
-            self.parts.append([column.chunk(0).to_numpy() for column in table.columns])
-            self.before.append(rows)
+            number = int(file[len(name) + 1 : -6])
+            self.parts[number] = [column.chunk(0).to_numpy() for column in table.columns]
+            self.before[number] = rows
             rows += table.num_rows
 
     def find(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each file that has some of the sorted keys: its number, which keys, and their rows in it."""
-        for number, (stored, *_) in enumerate(self.parts):
+        """For each part that has some of the sorted keys: its number, which keys, and their rows in it."""
+        for number, (stored, *_) in self.parts.items():
             low, high = np.searchsorted(keys, stored[0], "left"), np.searchsorted(keys, stored[-1], "right")
             if low < high:
                 rows = np.searchsorted(stored, keys[low:high])
@@ -185,11 +188,20 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _summed(key: np.ndarray, other: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct rows, sorted, and how often each stands."""
-    order = np.lexsort((other, key))
-    key, other = key[order], other[order]
-    first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (other[1:] != other[:-1])])[: len(key)])
-    counts = np.diff(np.append(first, len(key))) if counts is None else np.add.reduceat(counts[order], first)
-    return key[first], other[first], counts
+    order = np.argsort(key)
+    key = key[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    # The number of the key before the other one gives a single number to sort by.
+    both = _pairs(np.cumsum(new).astype(np.uint64), other[order])
+    if counts is None:
+        both.sort()
+    else:
+        within = np.argsort(both)
+        both, counts = both[within], counts[order][within]
+    first = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]]))
+    counts = np.diff(np.append(first, len(both))) if counts is None else np.add.reduceat(counts, first)
+    both = both[first]
+    return key[new][(both >> _HALF).astype(np.int64) - 1], both.astype(np.uint32), counts
 
 
 def _packed(columns: list[np.ndarray]) -> bytes:
@@ -208,9 +220,9 @@ def _dealt(documents: DataFrame, folder: str, parts: int, by_history: bool) -> D
 
     def packed(runs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         key, other, counts = _summed(*(np.concatenate(column) for column in zip(*runs, strict=True)))
-        part = ((mixed(key) >> _HALF) * np.uint64(parts)) >> _HALF
+        part = _least(((mixed(key) >> _HALF) * np.uint64(parts)) >> _HALF)
         order = np.argsort(part, kind="stable")
-        ends = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+        ends = np.searchsorted(part[order], np.arange(parts + 1))
         rows = [(number, order[a:b]) for number, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if a < b]
         data = [_packed([key[at], other[at], counts[at].astype(np.uint32)]) for _, at in rows]
         return pa.record_batch({"part": pa.array([n for n, _ in rows], pa.int32()), "rows": pa.array([len(at) for _, at in rows], pa.int64()), "data": pa.array(data, pa.binary())})
@@ -299,7 +311,7 @@ def _store_runs(runs: DataFrame, folder: str) -> DataFrame:
 
 
 def _store_histories(runs: DataFrame, folder: str, discounts: tuple[float, float, float], start: int) -> None:
-    """Store how often each pair is a history and the share that its runs give up; pairs that stand once are known already."""
+    """Store how often each of the stored pairs is a history and the share that its runs give up; for pairs that stand once both are known."""
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (gathered := _gathered(batches)) is None:
@@ -308,11 +320,17 @@ def _store_histories(runs: DataFrame, folder: str, discounts: tuple[float, float
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         total = np.add.reduceat(counts, first)
         given_up = np.add.reduceat(_given_up(counts, discounts), first)
+        histories = key[first]
+        for pairs, _ in _Stored(folder, "pairs", part).parts.values():
+            rows = np.minimum(np.searchsorted(pairs, histories), len(pairs) - 1)
+            known = pairs[rows] == histories
+            times, open_share = np.ones(len(pairs), np.int64), np.ones(len(pairs), np.float32)
+            times[rows[known]], open_share[rows[known]] = total[known], (given_up / total)[known]
+            _store(folder, "histories", part, total=_least(times), open=open_share)
         # No word stands before a text's start, so that pair is not among the others.
-        more = (total > 1) | (key[first] == mixed(np.array([start << 32 | start], np.uint64)))
-        if more.any():
-            _store(folder, "histories", part, pair=key[first][more], total=_least(total[more]), open=(given_up / total)[more].astype(np.float32))
-        yield pa.record_batch({"rows": pa.array([int(more.sum())])})
+        for at in np.flatnonzero(histories == mixed(np.array([start << 32 | start], np.uint64))):
+            _store(folder, "start", part, total=total[at : at + 1], open=(given_up / total)[at : at + 1])
+        yield pa.record_batch({"rows": pa.array([len(first)])})
 
     cut_lineage(runs.mapInArrow(store, "rows long"))
 
@@ -344,8 +362,8 @@ def fit(documents: DataFrame, folder: str | None = None) -> Model:
 
 
 @lru_cache(maxsize=1)
-def _opened(folder: str) -> tuple[_Words, _Stored, _Stored, _Stored, _Stored, _Stored]:
-    return _Words(folder), *(_Stored(folder, name) for name in ("around", "once", "pairs", "runs", "histories"))
+def _opened(folder: str) -> tuple[_Words, _Stored, _Stored, _Stored, _Stored, _Stored, _Stored]:
+    return _Words(folder), *(_Stored(folder, name) for name in ("around", "once", "pairs", "runs", "histories", "start"))
 
 
 def _place(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -359,24 +377,32 @@ def _place(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.nda
     return low
 
 
-def _run_counts(folder: str, pairs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of sorted pairs: how often each stands behind ``first``, how many different words it stands behind, and whether it stands once."""
-    _, _, once, more, runs, _ = _opened(folder)
-    counts, before, single = np.zeros(len(pairs)), np.zeros(len(pairs)), np.zeros(len(pairs), bool)
-    for part, known, rows in once.find(pairs):
-        single[known] = True
-        before[known] = 1
-        counts[known] = once.parts[part][1][rows] == first[known]
+def _looked_up(model: Model, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Four rows for sorted pairs: how often each stands behind ``first``, how many different words
+    it stands behind, how often it is a history, and the share that its runs give up."""
+    _, _, once, more, runs, histories, _ = _opened(model.folder)
+    out = np.zeros((4, len(pairs)))
+    out[2:] = 1.0
+    counts, before, times, still_open = out
     for part, known, rows in more.find(pairs):
         ends, (others, stored) = more.parts[part][1], runs.parts[part]
         high = ends[rows].astype(np.int64)
         low = np.where(rows > 0, ends[rows - 1], 0).astype(np.int64)
         before[known] = high - low
-        at = _place(others, low, high, first[known])
+        wanted = first[known]
+        at = _place(others, low, high, wanted)
         there = at < high
-        there[there] = others[at[there]] == first[known][there]
+        there[there] = others[at[there]] == wanted[there]
         counts[known[there]] = stored[at[there]]
-    return counts, before, single
+        if part in histories.parts:
+            times[known], still_open[known] = (column[rows] for column in histories.parts[part])
+    rest = np.flatnonzero(before == 0)
+    for part, known, rows in once.find(pairs[rest]):
+        known = rest[known]
+        before[known] = 1
+        still_open[known] = model.runs[0]
+        counts[known] = once.parts[part][1][rows] == first[known]
+    return out
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -388,7 +414,8 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, around, _, _, _, histories = _opened(model.folder)
+        words, around, *_, at_start = _opened(model.folder)
+        start_times, start_runs_open = next((tuple(column[0] for column in part) for part in at_start.parts.values()), (1, 1.0))
         start = words.start()
         start_open, start_total = (x[0] for x in around.look_up(np.array([start], np.int64), 0.0, 1.0, 1.0)[1:])
         for batch in text_slices(batches):
@@ -403,16 +430,13 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
 
             pairs = mixed(_pairs(middle, last))
             order = np.argsort(pairs)
-            counts, before, single = (np.empty(len(pairs), kind) for kind in (float, float, bool))
-            counts[order], before[order], single[order] = _run_counts(model.folder, pairs[order], first[order])
+            looked_up = np.empty((4, len(pairs)))
+            looked_up[:, order] = _looked_up(model, pairs[order], first[order].astype(np.uint32))
+            counts, before, times, runs_open = looked_up
             shorter += (before - _given_up(before, model.pairs)) / _moved(total, starts, start_total)
-
-            history = mixed(_pairs(first, middle))
-            order = np.argsort(history)
-            times, history_open = np.ones(len(pairs)), np.where(_moved(single, starts, False), model.runs[0], 1.0)
-            for part, known, rows in histories.find(history[order]):
-                times[order[known]], history_open[order[known]] = (column[rows] for column in histories.parts[part][1:])
-            chance = (counts - _given_up(counts, model.runs)) / times + history_open * shorter
+            # The history of a token is the pair that ends before it.
+            times, runs_open = _moved(times, starts, start_times), _moved(runs_open, starts, start_runs_open)
+            chance = (counts - _given_up(counts, model.runs)) / times + runs_open * shorter
 
             base = np.log10((count + 1) / (model.tokens + model.distinct + 1))
             add = lambda values: np.add.reduceat(values, starts[:-1])

@@ -168,14 +168,14 @@ class _Words(_Stored):
     def __init__(self, folder: str):
         super().__init__(folder, "words")
 
-    def numbers(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every token's number and count."""
+    def numbers(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers and counts of all different tokens, those of counted words rising; and which of them each token is."""
         found, at = np.unique(tokens.view(np.int64), return_inverse=True)
         numbers, counts = np.full(len(found), _UNKNOWN), np.zeros(len(found))
         for part, known, rows in self.find(found):
             numbers[known] = rows + self.before[part]
             counts[known] = self.parts[part][1][rows]
-        return numbers[at], counts[at]
+        return numbers, counts, at
 
     def start(self) -> np.uint64:
         return self.numbers(np.array([START], np.uint64))[0][0]
@@ -232,7 +232,8 @@ def _dealt(documents: DataFrame, folder: str, parts: int, by_history: bool) -> D
         start, runs, waiting = words.start(), [], 0
         for batch in text_slices(batches):
             tokens, starts = tokens_of(batch.column(1))
-            last, _ = words.numbers(tokens)
+            numbers, _, at = words.numbers(tokens)
+            last = numbers[at]
             middle = _moved(last, starts, start)
             first = _moved(middle, starts, start)
             key, other = (_pairs(first, middle), last) if by_history else (_pairs(middle, last), first)
@@ -420,12 +421,15 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
         start_open, start_total = (x[0] for x in around.look_up(np.array([start], np.int64), 0.0, 1.0, 1.0)[1:])
         for batch in text_slices(batches):
             tokens, starts = tokens_of(batch.column(1))
-            last, count = words.numbers(tokens)
+            numbers, word_counts, at = words.numbers(tokens)
+            last, count = numbers[at], word_counts[at]
             middle = _moved(last, starts, start)
             first = _moved(middle, starts, start)
 
-            found, at = np.unique(last.view(np.int64), return_inverse=True)
-            share, still_open, total = (x[at] for x in around.look_up(found, 0.0, 1.0, 1.0))
+            known = numbers != _UNKNOWN
+            of_words = np.tile([[0.0], [1.0], [1.0]], len(numbers))
+            of_words[:, known] = around.look_up(numbers[known].view(np.int64), 0.0, 1.0, 1.0)
+            share, still_open, total = of_words[:, at]
             shorter = _moved(still_open, starts, start_open) * (share + model.uniform)
 
             pairs = mixed(_pairs(middle, last))

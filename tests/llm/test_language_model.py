@@ -65,7 +65,7 @@ def test_scores_follow_the_formula(spark, monkeypatch, runs):
     model = language_model.fit(spark.createDataFrame(list(enumerate(read)), "doc_id long, text string"))
     rows = language_model.score(spark.createDataFrame(list(enumerate([*texts, "w1 new w2"])), "doc_id long, text string"), model).collect()
     found = [row["score"] for row in sorted(rows, key=lambda row: row["doc_id"])]
-    assert found == pytest.approx(plain_scores(read, [*texts, "w1 new w2"]), rel=1e-5)
+    assert found == pytest.approx(plain_scores(read, [*texts, "w1 new w2"]), rel=1e-6)
 
 
 def test_model_takes_little_room(spark):

@@ -8,11 +8,15 @@ order, which follows edit similarity more closely than set overlap does.
 Documents that share a sketch are not paired with each other.  Each group has
 a leader, its most typical text, and the members are aligned with it: copies
 that were changed here and there are closer to what they were made from than
-to each other.  Texts unlike their leaders get deeper sketches, which only
-closer texts share, and face more and more leaders.  A group is done once its
-members are of one class or have all been leaders, so members that already have
-a class still meet the texts that don't belong to it.  Exact copies count as
-one text from the start.
+to each other.  Exact copies count as one text from the start.
+
+In groups that are not of one class by then, any two texts of different
+classes may still be alike.  Such texts can differ in a few shingles only, so
+they also share one of their rarest: with the shingles of all texts in one
+order, rare ones first, two alike texts have one in common near the beginning
+of both.  How near follows from their lengths.  Texts with many changes of
+their own begin with those and meet nobody, however large their group is, and
+no link between the others is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import cut_lineage, packed_text, text_slices
@@ -31,13 +35,11 @@ from blotter.llm.words import NONE, mixed, words_of
 #: Sketches of a text, and shingles in a sketch.  At a similarity of 0.8 two
 #: texts share none of 16 sketches of 3 shingles about once in 100,000 cases.
 SKETCHES, DEPTH = 16, 3
-#: The same for texts unlike the leaders of their groups.  Deeper sketches part
-#: texts of a similarity of 0.5 that shallow ones bring together; at 0.8, two
-#: texts share none of 64 sketches of 9 shingles about once in 10,000 cases.
-CLOSER = (64, 9)
-#: Up to this many shingles, texts keep to the shallow sketches: nine shingles
-#: are so many of a short text's that nearly any change is among them.
-FEW = 100
+#: Shingles are counted in this many slots to tell rare ones from common ones, and the counts added up in parts.
+#: Shingles that share a slot only make their texts meet more often.
+SLOTS, PARTS = 1 << 18, 64
+#: Texts meet by length in bands, each about 3 % wide.
+BANDS = 32
 #: Shingles beyond the depth that are looked at closely to find the smallest; too few among them are made up for.
 LIKELY = 21.0
 
@@ -148,13 +150,84 @@ def _prints(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint64), starts // 8
 
 
-def _sketched_closer(shingled: DataFrame) -> DataFrame:
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slots(labelled: np.ndarray) -> np.ndarray:
+    return (labelled % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _slot_counts(shingled: DataFrame) -> np.ndarray:
+    """How many shingles of all texts fall into each slot."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
         for batch in text_slices(batches):
-            labelled, starts = _prints(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(starts)), _sketch_column(labelled, starts, *CLOSER)], ["doc_id", "size", "sketches"])
+            counts += np.bincount(_slots(_prints(batch.column(1))[0]), minlength=SLOTS)
+        parts = [part.tobytes() for part in counts.reshape(PARTS, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def add(part: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(counts.as_py(), np.int64) for counts in part["counts"])
+        return pa.table({"part": part["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "part int, counts binary"
+    parts = {row["part"]: row["counts"] for row in shingled.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()}
+    return np.concatenate([np.frombuffer(parts[part], np.int64) if part in parts else np.zeros(SLOTS // PARTS, np.int64) for part in range(PARTS)])
+
+
+def _rarest(shingled: DataFrame, threshold: float) -> DataFrame:
+    """Every text's rarest shingles, as many as can matter, each with its ``reach``.
 
-    return shingled.mapInArrow(sketch, "doc_id long, size long, sketches array<long>")
+    Of two alike texts, the first shingle in common has a reach of at least
+    the other text's size in both: what follows it must be enough for all that
+    they have to have in common.
+    """
+    counts = _slot_counts(shingled)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            labelled, starts = _prints(batch.column(1))
+            sizes = np.diff(starts)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((labelled, counts[_slots(labelled)], text))
+            size = sizes[text]
+            following = size - (np.arange(len(order)) - starts[text])
+            reach = np.floor(following * (1 + threshold) / threshold - size + 1e-6).astype(np.int64)
+            near = reach >= np.floor(threshold * size)
+            columns = [batch.column(0).take(pa.array(text[near])), pa.array(size[near]), pa.array(labelled[order][near].view(np.int64)), pa.array(reach[near])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "shingle", "reach"])
+
+    return shingled.mapInArrow(select, "doc_id long, size long, shingle long, reach long")
+
+
+def _band(size: Column) -> Column:
+    return F.floor(F.log(F.greatest(size, F.lit(1))) * BANDS).cast("int")
+
+
+def _of_several_classes(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose group holds more than one class, and whether each is outside the group's ``main`` one, the largest."""
+    main = F.max(F.struct("others", "class_id"))["class_id"].alias("main")
+    groups = rows.groupBy(*key).agg(main, F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least < most")
+    return rows.join(groups.select(*key, "main"), key).withColumn("outside", F.col("class_id") != F.col("main")).drop("main")
+
+
+def _meetings(shingled: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of ``leader`` and ``doc_id`` of different classes that may be alike, by the rare shingles they share."""
+    sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("others"))
+    rare = _rarest(shingled, threshold).join(classes.join(sizes, "class_id"), "doc_id", "left")
+    rare = rare.withColumns({"class_id": F.coalesce("class_id", "doc_id"), "others": F.coalesce("others", F.lit(1))})
+    rare = cut_lineage(_of_several_classes(cut_lineage(rare), ["shingle"]).drop("outside"))
+    # The shorter text of a pair looks for longer ones, and the other way round.
+    own, reach = _band(F.col("size")), _band(F.least("reach", F.ceil(F.col("size") / threshold)))
+    shorter = rare.where("reach >= size").select("*", F.lit(True).alias("short"), own.alias("from"), F.explode(F.sequence(own, reach)).alias("to"))
+    least, most = _band(F.floor(F.col("size") * threshold)), _band(F.least("reach", "size"))
+    longer = rare.select("*", F.lit(False).alias("short"), F.explode(F.sequence(least, most)).alias("from"), own.alias("to"))
+    key = ["shingle", "from", "to"]
+    met = cut_lineage(_of_several_classes(shorter.union(longer), key))
+    left = met.where("short").select(*key, *(F.col(name).alias(f"left_{name}") for name in ("doc_id", "size", "reach", "class_id", "outside")))
+    right = met.where("not short").drop("short", "others")
+    # Within the main class nothing is left to find.
+    both = left.where("left_outside").join(right, key).union(left.where("not left_outside").join(right.where("outside"), key))
+    both = both.where("left_class_id != class_id and left_size <= size and size <= left_reach and left_size <= reach")
+    return both.select(F.greatest("left_doc_id", "doc_id").alias("doc_id"), F.least("left_doc_id", "doc_id").alias("leader")).distinct()
 
 
 def _shared(sketched: DataFrame) -> DataFrame:
@@ -193,24 +266,22 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _divided(members: DataFrame, classes: DataFrame | None) -> DataFrame:
-    """The groups that hold more than one class, with each member's class and its rank as a leader.
+def _classes(found: DataFrame) -> DataFrame:
+    return connected(found.select(F.col("leader").alias("left"), F.col("doc_id").alias("right")))
 
-    Texts of small classes lead first, so that a large class doesn't have to
-    be gone through to find the few texts that may still belong to it.
-    """
-    members = members.select("function", "sketch", "doc_id", "size", "typical")
-    if classes is None:
-        known = members.withColumn("class_id", F.col("doc_id")).withColumn("others", F.lit(1))
-    else:
-        sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("others"))
-        known = members.join(classes.join(sizes, "class_id"), "doc_id", "left")
-        known = known.withColumn("class_id", F.coalesce("class_id", "doc_id")).withColumn("others", F.coalesce("others", F.lit(1)))
-    group = Window.partitionBy("function", "sketch")
+
+def _led(members: DataFrame) -> DataFrame:
+    """The groups' members, each with its rank as a leader."""
     # One order for all functions, so that groups of the same texts have the same leaders.
-    rank = F.row_number().over(group.orderBy("others", F.desc("typical"), "doc_id"))
-    several = F.min("class_id").over(group) != F.max("class_id").over(group)
-    return cut_lineage(known.withColumn("rank", rank).withColumn("several", several).where("several").drop("several", "others"))
+    rank = F.row_number().over(Window.partitionBy("function", "sketch").orderBy(F.desc("typical"), "doc_id"))
+    return cut_lineage(members.withColumn("rank", rank))
+
+
+def _apart(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts of groups that hold more than one class."""
+    known = members.select("function", "sketch", "doc_id").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    groups = known.groupBy("function", "sketch").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least < most")
+    return known.join(groups, ["function", "sketch"], "left_semi").select("doc_id").distinct()
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -228,30 +299,20 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     originals = sketched.join(copies.select(F.col("first").alias("doc_id"), "copy"), ["doc_id", "copy"]).dropDuplicates(["doc_id"])
     members = _shared(originals)
     shingled = cut_lineage(_shingled(documents.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])))
-    found, classes, leading = None, None, 1
-    members = _divided(members, classes)
-    while not members.isEmpty():
-        leaders = members.where(F.col("rank") <= leading).select("function", "sketch", F.col("doc_id").alias("leader"), F.col("size").alias("leader_size"), F.col("class_id").alias("led"))
-        # Texts of too different lengths can't be alike.
-        fits = F.least("size", "leader_size") >= threshold * F.greatest("size", "leader_size")
-        facing = members.join(leaders, ["function", "sketch"]).where(fits & (F.col("class_id") != F.col("led")))
-        pairs = facing.select(F.greatest("leader", "doc_id").alias("doc_id"), F.least("leader", "doc_id").alias("leader")).distinct()
-        alike = cut_lineage(_aligned(pairs, shingled, threshold))
-        if classes is None or not alike.isEmpty():
-            found = alike if found is None else found.union(alike)
-            classes = connected(found.select(F.col("leader").alias("left"), F.col("doc_id").alias("right")))
-        # Leaders have met their whole group.
-        left = _divided(members.where(F.col("rank") > leading), classes)
-        if leading == 1:
-            # Texts that fit one of few shingles get both kinds of sketches.
-            longer = shingled.join(left.where(F.col("size") >= threshold * FEW).select("doc_id").distinct(), "doc_id", "left_semi")
-            closer = _shared(cut_lineage(_sketched_closer(longer))).withColumn("function", F.col("function") + SKETCHES)
-            left = _divided(left.where(F.col("size") <= FEW).select(*closer.columns).union(closer), classes)
-        members = left
-        leading *= 16
-    if found is None:
-        found = documents.sparkSession.createDataFrame([], "leader long, doc_id long")
-        classes = documents.sparkSession.createDataFrame([], "doc_id long, class_id long")
+    members = _led(members)
+    leaders = members.where("rank = 1").select("function", "sketch", F.col("doc_id").alias("leader"), F.col("size").alias("leader_size"))
+    # Texts of too different lengths can't be alike.
+    fits = F.least("size", "leader_size") >= threshold * F.greatest("size", "leader_size")
+    facing = members.where("rank > 1").join(leaders, ["function", "sketch"]).where(fits)
+    pairs = facing.select(F.greatest("leader", "doc_id").alias("doc_id"), F.least("leader", "doc_id").alias("leader")).distinct()
+    found = cut_lineage(_aligned(pairs, shingled, threshold))
+    classes = _classes(found)
+    # Leaders have met their whole group.
+    apart = cut_lineage(shingled.join(_apart(members.where("rank > 1"), classes), "doc_id", "left_semi"))
+    further = cut_lineage(_aligned(_meetings(apart, classes, threshold), shingled, threshold))
+    if not further.isEmpty():
+        found = found.union(further)
+        classes = _classes(found)
     ends = found.select("doc_id").union(found.select("leader"))
     links = ends.groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
     known = copies.join(classes.withColumnRenamed("doc_id", "first"), "first", "left").join(links.withColumnRenamed("doc_id", "first"), "first", "left")

@@ -7,6 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from blotter.llm import near_duplicates as near_duplicates_module
 from blotter.llm.near_duplicates import labelled_shingles, near_duplicates, similarity
 
 RNG = random.Random(5)
@@ -60,3 +61,21 @@ def test_families_keep_together(spark, family):
     found = {row["doc_id"]: row["class_id"] for row in near_duplicates(frame).collect()}
     assert all(expected[text] == expected[of] for text, of in found.items())
     assert len(set(found.values())) == len(set(expected))
+
+
+def test_texts_with_many_changes_are_not_compared_with_all_others(spark, monkeypatch):
+    original = [word() for _ in range(300)]
+    texts = [" ".join(edited(original, RNG.randint(0, 1) * RNG.randint(8, 20))) for _ in range(300)]
+    texts += [" ".join(edited(text.split(), 1)) for text in texts[:20]]
+    compared = []
+    align = near_duplicates_module._aligned
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return align(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates_module, "_aligned", counted)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["class_id"] for row in near_duplicates(frame).collect()}
+    assert [found[i] for i in range(len(texts))] == classes_by_all_pairs(texts)
+    assert sum(compared) < 5 * len(texts)
